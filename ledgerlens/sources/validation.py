@@ -145,26 +145,26 @@ def required_columns(files: DataFrame) -> DataFrame:
             .filter(F.size("missing_columns") > 0))
 
 
-def file_status(files: DataFrame, checked_platform: DataFrame | None,
-                checked_bank: DataFrame | None) -> DataFrame:
-    """ingest_check: one row per landed file with its verdict.
-
-    Files of a side whose lines are not given are left out.
-    """
-    sides, summaries = [], []
+def rule_stats(checked_platform: DataFrame | None, checked_bank: DataFrame | None) -> DataFrame:
+    """Per (side, file_id): distinct lines, lines breaking a rule, earliest rule index."""
+    summaries = []
     if checked_platform is not None:
-        sides.append(PLATFORM)
         summaries.append(_rule_summary(checked_platform, PLATFORM))
     if checked_bank is not None:
-        sides.append(BANK)
         summaries.append(_rule_summary(checked_bank, BANK))
     stats = summaries[0]
     for s in summaries[1:]:
         stats = stats.unionByName(s)
+    return stats
+
+
+def status_from_stats(files: DataFrame, stats: DataFrame, sides=(PLATFORM, BANK)) -> DataFrame:
+    """ingest_check rows from per-file rule statistics (files without lines pass the line rules)."""
     f = files.filter(F.col("side").isin(*sides)).select(
         "file_id", "side", "file_name",
         missing_columns(F.col("side"), F.col("header")).alias("missing_columns"))
-    j = f.join(stats, ["side", "file_id"], "left")
+    j = f.join(stats.select("side", "file_id", "line_count", "bad_lines", "first_rule_idx"),
+               ["side", "file_id"], "left")
     line_rule = label_at(LINE_RULES, F.col("first_rule_idx"))
     failed = F.when(F.size("missing_columns") > 0, F.lit(RULE_COLUMNS)).otherwise(line_rule)
     return j.select(
@@ -177,6 +177,16 @@ def file_status(files: DataFrame, checked_platform: DataFrame | None,
     )
 
 
+def file_status(files: DataFrame, checked_platform: DataFrame | None,
+                checked_bank: DataFrame | None) -> DataFrame:
+    """ingest_check: one row per landed file with its verdict.
+
+    Files of a side whose lines are not given are left out.
+    """
+    sides = [s for s, c in ((PLATFORM, checked_platform), (BANK, checked_bank)) if c is not None]
+    return status_from_stats(files, rule_stats(checked_platform, checked_bank), sides)
+
+
 def _small(df: DataFrame, row_bound: int | None) -> DataFrame:
     """Broadcast a file-level table when its row bound is known to be small."""
     if row_bound is not None and row_bound <= FILE_BROADCAST_LIMIT:
