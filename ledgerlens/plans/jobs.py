@@ -29,8 +29,11 @@ from ledgerlens.sources.validation import rejected_lines as _rejected_lines
 from ledgerlens.sources.validation import required_columns as _required_columns
 
 
-def _rec(spark: SparkSession, tables_dir: str, **params) -> Reconciliation:
-    return Reconciliation(read_landed(spark, tables_dir), ReconConfig(**params))
+def _rec(spark: SparkSession, tables_dir: str, materialize: bool = True, **params) -> Reconciliation:
+    """A reconciliation over the tables; materialize=False keeps a single-branch
+    query as one plan instead of checkpointing shared stages."""
+    return Reconciliation(read_landed(spark, tables_dir), ReconConfig(**params),
+                          materialize=materialize)
 
 
 # validation and loading -------------------------------------------------
@@ -135,28 +138,28 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bank payment per transaction_id: the earliest settlement."""
-    return _rec(spark, tables_dir).primary
+    return _rec(spark, tables_dir, materialize=False).primary
 
 
 def match_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ledger row with its primary settlement and a match status."""
-    return M.match_pairs(_rec(spark, tables_dir).pairs)
+    return M.match_pairs(_rec(spark, tables_dir, materialize=False).pairs)
 
 
 def matched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.matched_transactions(_rec(spark, tables_dir).pairs)
+    return M.matched_transactions(_rec(spark, tables_dir, materialize=False).pairs)
 
 
 def unmatched_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.unmatched_platform(_rec(spark, tables_dir).pairs)
+    return M.unmatched_platform(_rec(spark, tables_dir, materialize=False).pairs)
 
 
 def unmatched_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).unmatched_bank
+    return _rec(spark, tables_dir, materialize=False).unmatched_bank
 
 
 def pending_in_period(spark: SparkSession, tables_dir: str, period: str = "2025-01") -> DataFrame:
-    return _rec(spark, tables_dir, period=period).pending
+    return _rec(spark, tables_dir, materialize=False, period=period).pending
 
 
 def match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,17 +169,17 @@ def match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which transactions settled correctly: pairs and gross per status."""
-    return M.status_totals(_rec(spark, tables_dir).pairs)
+    return M.status_totals(_rec(spark, tables_dir, materialize=False).pairs)
 
 
 def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.customer_exposure(_rec(spark, tables_dir).pairs)
+    return A.customer_exposure(_rec(spark, tables_dir, materialize=False).pairs)
 
 
 # detectors -----------------------------------------------------------------
 
 def timing_gaps_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).timing_settled
+    return _rec(spark, tables_dir, materialize=False).timing_settled
 
 
 def timing_gaps_cutoff(spark: SparkSession, tables_dir: str, cutoff_limit: int | None = 1) -> DataFrame:
@@ -192,11 +195,11 @@ def rounding_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).duplicates.drop("settlement_date")
+    return _rec(spark, tables_dir, materialize=False).duplicates.drop("settlement_date")
 
 
 def orphan_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).orphans
+    return _rec(spark, tables_dir, materialize=False).orphans
 
 
 def unmatched_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +351,7 @@ def variance_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matched_report(spark: SparkSession, tables_dir: str, page: int = 0) -> DataFrame:
-    return R.matched_report(M.matched_transactions(_rec(spark, tables_dir).pairs), page)
+    return R.matched_report(M.matched_transactions(_rec(spark, tables_dir, materialize=False).pairs), page)
 
 
 def finding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,7 +391,7 @@ def batch_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settlement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.settlement_lag_profile(_rec(spark, tables_dir).pairs)
+    return A.settlement_lag_profile(_rec(spark, tables_dir, materialize=False).pairs)
 
 
 def open_items_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,14 +399,14 @@ def open_items_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_bank_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_distinct_bank_ids(_rec(spark, tables_dir).bank)
+    return A.approx_distinct_bank_ids(_rec(spark, tables_dir, materialize=False).bank)
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_lag_quantiles(_rec(spark, tables_dir).pairs)
+    return A.approx_lag_quantiles(_rec(spark, tables_dir, materialize=False).pairs)
 
 
 def approx_heavy_bank_ids(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
-    return A.heavy_bank_ids(_rec(spark, tables_dir).bank, min_share)
+    return A.heavy_bank_ids(_rec(spark, tables_dir, materialize=False).bank, min_share)
 
 

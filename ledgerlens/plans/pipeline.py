@@ -1,11 +1,13 @@
 """The reconciliation run: validate, load, match, detect, grade, dedupe,
 filter, number, explain and summarise.
 
-`Reconciliation` composes the operators lazily. With a RunWriter it also
-writes each stage's output (file verdicts, quarantine, cleaned tables, pairs,
-findings, summary) and continues from what it wrote, which cuts the lineage
-at every stage: a lost executor recomputes at most one stage, and every
-detector reads the cleaned tables instead of re-parsing raw text.
+`Reconciliation` composes the operators. With a RunWriter it writes each
+stage's output (file verdicts, quarantine, cleaned tables, pairs, findings,
+summary) and continues from what it wrote. Without one, the stages that many
+branches read (file verdicts, cleaned tables, pairs) are checkpointed to the
+shared checkpoint folder instead. Either way the lineage is cut at every
+stage: a lost executor recomputes at most one stage, and the seven detectors
+read the cleaned tables instead of re-parsing raw text seven times.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from ledgerlens.operators.narrative import explain_findings, resolution_hints
 from ledgerlens.operators.summary import summary
 from ledgerlens.schemas import FINAL_COLUMNS
 from ledgerlens.sources.landed import LandedTables
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.loaders import ingest
 from ledgerlens.sources.store import RunStore, RunWriter
 from ledgerlens.sources.validation import rejected_lines
@@ -44,22 +47,35 @@ class Reconciliation:
     """All intermediate results of one run over a set of landed inputs."""
 
     def __init__(self, landed: LandedTables, cfg: ReconConfig | None = None,
-                 writer: RunWriter | None = None):
+                 writer: RunWriter | None = None, materialize: bool = True):
         self.landed = landed
         self.cfg = cfg or ReconConfig()
         self.writer = writer
+        self.materialize = materialize
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        return self.writer.write(name, df) if self.writer is not None else df
+        """Write a stored run's table; otherwise leave the stage lazy."""
+        if self.writer is not None:
+            return self.writer.write(name, df)
+        return df
+
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        """A stage read by several branches: stored, checkpointed, or left lazy."""
+        if self.writer is not None:
+            return self.writer.write(name, df)
+        if self.materialize:
+            checkpoint_root(df.sparkSession)
+            return df.checkpoint(eager=True)
+        return df
 
     # inputs ------------------------------------------------------------
     @cached_property
     def _ingested(self):
-        return ingest(self.landed)
+        return ingest(self.landed, free_text=False)
 
     @cached_property
     def file_status(self) -> DataFrame:
-        return self._stage("file_status", self._ingested.status)
+        return self._shared("file_status", self._ingested.status)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -69,15 +85,15 @@ class Reconciliation:
 
     @cached_property
     def _cleaned(self):
-        return ingest(self.landed, status=self.file_status)
+        return ingest(self.landed, status=self.file_status, free_text=False)
 
     @cached_property
     def platform(self) -> DataFrame:
-        return self._stage("platform", self._cleaned.platform)
+        return self._shared("platform", self._cleaned.platform)
 
     @cached_property
     def bank(self) -> DataFrame:
-        return self._stage("bank", self._cleaned.bank)
+        return self._shared("bank", self._cleaned.bank)
 
     # matching ----------------------------------------------------------
     @cached_property
@@ -87,7 +103,7 @@ class Reconciliation:
     @cached_property
     def pairs(self) -> DataFrame:
         wide = pair_rows(self.platform, self.primary, self.cfg).select(*PAIR_TABLE_COLUMNS)
-        return self._stage("pairs", wide)
+        return self._shared("pairs", wide)
 
     @cached_property
     def unmatched_bank(self) -> DataFrame:

@@ -43,7 +43,7 @@ class Ingested:
 
 
 def ingest(landed: LandedTables, platform: bool = True, bank: bool = True,
-           status: DataFrame | None = None) -> Ingested:
+           status: DataFrame | None = None, free_text: bool = True) -> Ingested:
     """Validate the landed files of the chosen sides and build their cleaned tables.
 
     The verdict pass reads only the columns the rules need. The cleaned tables
@@ -51,7 +51,8 @@ def ingest(landed: LandedTables, platform: bool = True, bank: bool = True,
     them, so rejected files cost nothing further. Counting landed_files (a
     small table) bounds the file status table, which is then broadcast to
     filter lines instead of shuffling them. A status table computed earlier
-    (for example one already written) can be passed in.
+    (for example one already written) can be passed in. free_text=False leaves
+    out currency, description and narrative, which matching never reads.
     """
     file_rows = landed.files.count()
     cp = checked_platform_lines(landed.ledger_lines, wide=False) if platform else None
@@ -59,9 +60,11 @@ def ingest(landed: LandedTables, platform: bool = True, bank: bool = True,
     if status is None:
         status = file_status(landed.files, cp, cb)
     p = (clean_platform(checked_platform_lines(
-        accepted_lines(landed.ledger_lines, status, PLATFORM, file_rows))) if platform else None)
+        accepted_lines(landed.ledger_lines, status, PLATFORM, file_rows), free_text=free_text))
+        if platform else None)
     b = (clean_bank(checked_bank_lines(
-        accepted_lines(landed.bank_lines, status, BANK, file_rows))) if bank else None)
+        accepted_lines(landed.bank_lines, status, BANK, file_rows), free_text=free_text))
+        if bank else None)
     return Ingested(status, cp, cb, p, b, file_rows)
 
 

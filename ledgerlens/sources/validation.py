@@ -50,10 +50,12 @@ def _sign_ok(type_col: Column, gross: Column) -> Column:
 
 _PLATFORM_RULE_INPUTS = ("file_id", "line_no", "transaction_id", "type", "transaction_date",
                          "gross_amount", "processor_fee", "net_amount", "expected_settlement_date")
-_PLATFORM_PASSTHROUGH = ("customer_id", "status", "currency", "description")
+_PLATFORM_PASSTHROUGH = ("customer_id", "status")
+_PLATFORM_FREE_TEXT = ("currency", "description")
 _BANK_RULE_INPUTS = ("file_id", "line_no", "transaction_id", "settlement_date", "type",
                      "gross_amount", "processor_fee", "net_amount")
-_BANK_PASSTHROUGH = ("settlement_id", "batch_id", "narrative")
+_BANK_PASSTHROUGH = ("settlement_id", "batch_id")
+_BANK_FREE_TEXT = ("narrative",)
 
 
 def _distinct(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -65,15 +67,18 @@ def _distinct(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
                           for c in columns]).distinct()
 
 
-def checked_platform_lines(ledger_lines: DataFrame, wide: bool = True) -> DataFrame:
+def checked_platform_lines(ledger_lines: DataFrame, wide: bool = True,
+                           free_text: bool = True) -> DataFrame:
     """Distinct ledger lines, cleaned and parsed, with each rule's verdict.
 
     String columns are stripped of Unicode white space (case kept), amounts
     parsed to decimal(18,2) and dates to UTC instants. line_rule names the
     first rule the line breaks, or is null. With wide=False only the columns
-    the rules read are kept (for file verdicts).
+    the rules read are kept (for file verdicts); free_text=False drops the
+    free-text columns, which are null then.
     """
-    cols = _PLATFORM_RULE_INPUTS + (_PLATFORM_PASSTHROUGH if wide else ())
+    cols = (_PLATFORM_RULE_INPUTS + (_PLATFORM_PASSTHROUGH if wide else ())
+            + (_PLATFORM_FREE_TEXT if wide and free_text else ()))
     d = _distinct(ledger_lines, cols)
     parsed = d.select(
         F.col("file_id"), F.col("line_no"),
@@ -95,9 +100,11 @@ def checked_platform_lines(ledger_lines: DataFrame, wide: bool = True) -> DataFr
     return parsed.withColumn("line_rule", _line_rule(ids_ok, amounts_ok, signs_ok, dates_ok))
 
 
-def checked_bank_lines(bank_lines: DataFrame, wide: bool = True) -> DataFrame:
+def checked_bank_lines(bank_lines: DataFrame, wide: bool = True,
+                       free_text: bool = True) -> DataFrame:
     """Distinct bank lines, cleaned and parsed, with each rule's verdict."""
-    cols = _BANK_RULE_INPUTS + (_BANK_PASSTHROUGH if wide else ())
+    cols = (_BANK_RULE_INPUTS + (_BANK_PASSTHROUGH if wide else ())
+            + (_BANK_FREE_TEXT if wide and free_text else ()))
     d = _distinct(bank_lines, cols)
     parsed = d.select(
         F.col("file_id"), F.col("line_no"),
