@@ -6,8 +6,10 @@ generated code; amounts are shown as absolute values like '$1,234.50'.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from ledgerlens.functions.dates import iso_date_text, month_name
 from ledgerlens.functions.money import money_text
@@ -97,3 +99,35 @@ def explain_findings(numbered: DataFrame) -> DataFrame:
 
 def resolution_hints(explained: DataFrame) -> DataFrame:
     return explained.withColumn("resolution_hint", resolution_hint())
+
+
+GENERATOR_INPUT = ("discrepancy_id", "transaction_id", "discrepancy_type", "severity",
+                   "platform_amount", "bank_amount", "delta", "platform_date", "bank_date",
+                   "affected_batch", "contributing_count", "explanation")
+
+
+def generated_explanations(findings: DataFrame, generator=None) -> DataFrame:
+    """Findings with an optional model-written explanation.
+
+    generator takes a pandas DataFrame of GENERATOR_INPUT columns (one Arrow
+    batch of findings, template sentence included) and returns a pandas Series
+    of texts, one per row; None keeps the template. It runs on the executors
+    as a pandas UDF, batch by batch. Without a generator, or where it returns
+    nothing, the template sentence stays; explanation_source says which.
+    """
+    out = findings
+    if generator is None:
+        out = out.withColumn("generated", F.lit(None).cast("string"))
+    else:
+        @pandas_udf("string")
+        def _generate(facts: pd.DataFrame) -> pd.Series:
+            texts = pd.Series(generator(facts), index=facts.index, dtype="object")
+            return texts.where(texts.notna(), None)
+
+        out = out.withColumn("generated", _generate(F.struct(*GENERATOR_INPUT)))
+    return out.select(
+        "seq", "discrepancy_id", "transaction_id", "discrepancy_type", "severity",
+        F.coalesce("generated", "explanation").alias("explanation"),
+        F.when(F.col("generated").isNotNull(), F.lit("model")).otherwise(F.lit("template"))
+        .alias("explanation_source"),
+        "resolution_hint")

@@ -240,6 +240,13 @@ def resolution_hints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rec(spark, tables_dir).findings
 
 
+def generated_explanations(spark: SparkSession, tables_dir: str, generator=None) -> DataFrame:
+    """Final findings with a model-written explanation where a generator is given."""
+    from ledgerlens.operators.narrative import generated_explanations as _generated
+
+    return _generated(final_findings(spark, tables_dir), generator)
+
+
 def final_findings(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """reconcile's final findings, computed without storing a run."""
     return _rec(spark, tables_dir, **params).findings

@@ -120,3 +120,19 @@ def test_stored_run_round_trip(spark, tables):
     assert [r.discrepancy_id for r in page] == ["DISC-00001", "DISC-00003"]
     with pytest.raises(ValueError):
         jobs.list_findings(spark, tables, limit=0)
+
+
+def test_generated_explanations_fall_back_to_template(spark, tables):
+    plain = {r.transaction_id: r for r in jobs.generated_explanations(spark, tables).collect()}
+    assert {r.explanation_source for r in plain.values()} == {"template"}
+
+    def short_note(facts):
+        # a stand-in for a text model, made up for the test; it declines rounding findings
+        return [None if t == "ROUNDING_DIFFERENCE" else f"{t.lower()} on {i}"
+                for t, i in zip(facts["discrepancy_type"], facts["transaction_id"])]
+
+    rows = {r.transaction_id: r for r in jobs.generated_explanations(spark, tables, short_note).collect()}
+    assert rows["P-009"].explanation == "timing_gap on P-009"
+    assert rows["P-009"].explanation_source == "model"
+    assert rows["AGGREGATE"].explanation == plain["AGGREGATE"].explanation
+    assert rows["AGGREGATE"].explanation_source == "template"
