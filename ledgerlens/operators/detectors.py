@@ -7,8 +7,9 @@ detectors.
 
 Skew: bank rows under a placeholder reference such as 'NOREF' can be a large
 share of the table. Detectors that need every such row (timing gaps,
-duplicates, orphans) join them to a one-row-per-key side; adaptive execution
-splits an oversized join partition, so no task holds the whole chain.
+duplicates, orphans) join them to a one-row-per-key side with
+skew.split_join: hot references meet that side by broadcast, and only the
+other rows are shuffled, so no task holds a whole chain.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ReconConfig
 from ledgerlens.functions.severity import rounding_provisional_severity
-from ledgerlens.operators.matching import is_payment, is_refund, primary_settlements, unmatched_bank
+from ledgerlens.operators.matching import is_payment, is_refund, primary_settlements
+from ledgerlens.operators.skew import split_join
 from ledgerlens.schemas import AGGREGATE_ID, CRITICAL, HIGH, MEDIUM, MONEY, TOTAL
 
 DETECTOR_COLUMNS = (
@@ -42,10 +44,14 @@ def first_platform_rows(platform: DataFrame) -> DataFrame:
                     F.col("gross_amount").alias("platform_gross")))
 
 
-def timing_gaps_settled(platform: DataFrame, bank: DataFrame, cfg: ReconConfig) -> DataFrame:
-    """Every bank row settling a known transaction in another month than its first ledger row."""
+def timing_gaps_settled(platform: DataFrame, bank: DataFrame, cfg: ReconConfig,
+                        hot: DataFrame | None = None) -> DataFrame:
+    """Every bank row settling a known transaction in another month than its first ledger row.
+
+    hot optionally gives the bank's hot transaction_ids (see skew.hot_keys).
+    """
     first = first_platform_rows(platform)
-    j = bank.join(first, "transaction_id", "inner").filter(
+    j = split_join(bank, first, "transaction_id", "inner", hot).filter(
         F.col("settlement_month") != F.col("transaction_month"))
     late = F.col("settlement_date") >= F.col("transaction_date") + F.expr(
         f"INTERVAL {int(cfg.timing_critical_hours)} HOURS")
@@ -129,11 +135,13 @@ def rounding_difference(contributors: DataFrame, cfg: ReconConfig) -> DataFrame:
         rounding_provisional_severity(F.abs(F.col("delta")), cfg).alias("severity"))
 
 
-def duplicate_settlements(bank: DataFrame, primary: DataFrame | None = None) -> DataFrame:
+def duplicate_settlements(bank: DataFrame, primary: DataFrame | None = None,
+                          hot: DataFrame | None = None) -> DataFrame:
     """Every bank payment after the first of its transaction_id.
 
     Payments are joined to their primary settlement instead of being ranked in
-    one window, so a long chain under one reference is split across tasks.
+    one window, and hot references join it by broadcast, so a long chain under
+    one reference is spread over all tasks.
     """
     if primary is None:
         primary = primary_settlements(bank)
@@ -144,7 +152,7 @@ def duplicate_settlements(bank: DataFrame, primary: DataFrame | None = None) ->
         F.col("gross_amount").alias("original_gross"),
         F.col("file_id").alias("original_file_id"),
         F.col("line_no").alias("original_line_no"))
-    j = (bank.filter(is_payment()).join(o, "transaction_id", "inner")
+    j = (split_join(bank.filter(is_payment()), o, "transaction_id", "inner", hot)
          .filter((F.col("file_id") != F.col("original_file_id"))
                  | (F.col("line_no") != F.col("original_line_no"))))
     return j.select(
@@ -185,8 +193,9 @@ def orphan_refunds(unmatched: DataFrame) -> DataFrame:
 
 def unmatched_settlements(unmatched: DataFrame, orphans: DataFrame) -> DataFrame:
     """Unknown bank rows that are not refunds and share no id with an orphan refund."""
+    # one row per orphan id before the shuffle: a hot reference does not pile up
     rows = (unmatched.filter(~is_refund())
-            .join(orphans.select("transaction_id"), "transaction_id", "left_anti"))
+            .join(orphans.select("transaction_id").distinct(), "transaction_id", "left_anti"))
     return _bank_finding(rows, HIGH)
 
 
@@ -201,7 +210,7 @@ def amount_mismatches(pairs: DataFrame, contributors: DataFrame, rounding: DataF
                      & (F.abs(F.col("bank_gross") - F.col("gross_amount")) > F.lit(cfg.amount_tolerance)))
     if cfg.suppress_rounding:
         gate = rounding.select(F.lit(1).alias("_one"))
-        hidden = (contributors.select("transaction_id").withColumn("_one", F.lit(1))
+        hidden = (contributors.select("transaction_id").distinct().withColumn("_one", F.lit(1))
                   .join(F.broadcast(gate), "_one", "left_semi").drop("_one"))
         m = m.join(hidden, "transaction_id", "left_anti")
     return m.select(
@@ -216,7 +225,3 @@ def amount_mismatches(pairs: DataFrame, contributors: DataFrame, rounding: DataF
         F.col("bank_settlement_id").alias("settlement_id"),
         F.col("bank_settled_at").alias("settlement_date"),
         "file_id", "line_no")
-
-
-def unknown_bank_rows(bank: DataFrame, platform: DataFrame) -> DataFrame:
-    return unmatched_bank(bank, platform)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ReconConfig
 from ledgerlens.functions.dates import month_key
+from ledgerlens.operators.skew import split_join
 from ledgerlens.schemas import (
     AMOUNT_MISMATCH, MATCHED, MONEY, PAIR_STATUSES, TIMING_GAP, TOTAL, UNMATCHED_PLATFORM,
 )
@@ -106,24 +107,28 @@ def unmatched_platform(pairs: DataFrame) -> DataFrame:
         "expected_settlement_date", "transaction_month")
 
 
-def unmatched_bank(bank: DataFrame, platform: DataFrame) -> DataFrame:
-    """Bank rows of any type whose transaction_id the ledger does not hold."""
-    ids = platform.select("transaction_id")
-    return bank.join(ids, "transaction_id", "left_anti").select(
+def unmatched_bank(bank: DataFrame, platform: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Bank rows of any type whose transaction_id the ledger does not hold.
+
+    Hot bank references are checked against the ledger by broadcast.
+    """
+    ids = platform.select("transaction_id").distinct()
+    return split_join(bank, ids, "transaction_id", "left_anti", hot).select(
         "file_id", "line_no", "settlement_id", "batch_id", "transaction_id", "settlement_date",
         "type", "gross_amount", "processor_fee", "net_amount", "settlement_month")
 
 
 def pending_in_period(platform: DataFrame, bank: DataFrame, period: str) -> DataFrame:
     """Platform rows of the period whose id is on no bank row of any type."""
+    # distinct ids combine on the map side, so a hot bank reference moves once per task
     return (platform.filter(F.col("transaction_month") == period)
-            .join(bank.select("transaction_id"), "transaction_id", "left_anti")
+            .join(bank.select("transaction_id").distinct(), "transaction_id", "left_anti")
             .select("file_id", "line_no", "transaction_id", "transaction_date", "gross_amount"))
 
 
 def unsettled_platform(platform: DataFrame, bank: DataFrame) -> DataFrame:
     """Platform rows whose id is on no bank row of any type."""
-    return platform.join(bank.select("transaction_id"), "transaction_id", "left_anti")
+    return platform.join(bank.select("transaction_id").distinct(), "transaction_id", "left_anti")
 
 
 def one_row(df: DataFrame) -> DataFrame:

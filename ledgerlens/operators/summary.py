@@ -32,8 +32,9 @@ def unmatched_counts(platform: DataFrame, bank: DataFrame, final: DataFrame,
     """Unsettled ledger rows (and those with a timing finding), and orphan refunds
     plus surplus bank payments."""
     unsettled = platform.select("transaction_id").join(
-        bank.select("transaction_id"), "transaction_id", "left_anti")
-    timing_ids = final.filter(F.col("discrepancy_type") == TIMING_GAP).select("transaction_id")
+        bank.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    timing_ids = (final.filter(F.col("discrepancy_type") == TIMING_GAP)
+                  .select("transaction_id").distinct())
     u = unsettled.agg(F.count(F.lit(1)).alias("unmatched_platform_count"))
     ut = (unsettled.join(timing_ids, "transaction_id", "left_semi")
           .agg(F.count(F.lit(1)).alias("unmatched_timing_count")))

@@ -26,6 +26,7 @@ from ledgerlens.operators.matching import (
     pair_rows, pending_in_period, primary_settlements, unmatched_bank,
 )
 from ledgerlens.operators.narrative import explain_findings, resolution_hints
+from ledgerlens.operators.skew import hot_keys
 from ledgerlens.operators.summary import summary
 from ledgerlens.schemas import FINAL_COLUMNS
 from ledgerlens.sources.landed import LandedTables
@@ -105,9 +106,17 @@ class Reconciliation:
         wide = pair_rows(self.platform, self.primary, self.cfg).select(*PAIR_TABLE_COLUMNS)
         return self._shared("pairs", wide)
 
+    @cached_property
+    def hot_bank_ids(self) -> DataFrame:
+        """transaction_ids holding a large share of bank rows (at most 1 / HOT_SHARE)."""
+        hot = hot_keys(self.bank, "transaction_id")
+        if self.writer is None and self.materialize:
+            return hot.checkpoint(eager=True)
+        return hot
+
     @cached_property
     def unmatched_bank(self) -> DataFrame:
-        return unmatched_bank(self.bank, self.platform)
+        return unmatched_bank(self.bank, self.platform, self.hot_bank_ids)
 
     @cached_property
     def pending(self) -> DataFrame:
@@ -116,7 +125,7 @@ class Reconciliation:
     # detectors ---------------------------------------------------------
     @cached_property
     def timing_settled(self) -> DataFrame:
-        return D.timing_gaps_settled(self.platform, self.bank, self.cfg)
+        return D.timing_gaps_settled(self.platform, self.bank, self.cfg, self.hot_bank_ids)
 
     @cached_property
     def timing_cutoff(self) -> DataFrame:
@@ -132,7 +141,7 @@ class Reconciliation:
 
     @cached_property
     def duplicates(self) -> DataFrame:
-        return D.duplicate_settlements(self.bank, self.primary)
+        return D.duplicate_settlements(self.bank, self.primary, self.hot_bank_ids)
 
     @cached_property
     def orphans(self) -> DataFrame:
