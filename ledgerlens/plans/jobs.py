@@ -43,14 +43,21 @@ def ingest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(read_landed(spark, tables_dir)).status
 
 
+def _publish(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    return RunStore.for_session(spark).publish(table, df)
+
+
 def load_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned, typed ledger rows of accepted platform files."""
-    return ingest(read_landed(spark, tables_dir), bank=False).platform
+    """Cleaned, typed ledger rows of accepted platform files, written as a table.
+
+    Rejected files' lines go to the quarantine (rejected_lines).
+    """
+    return _publish(spark, "platform", ingest(read_landed(spark, tables_dir), bank=False).platform)
 
 
 def load_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned, typed settlement rows of accepted bank files."""
-    return ingest(read_landed(spark, tables_dir), platform=False).bank
+    """Cleaned, typed settlement rows of accepted bank files, written as a table."""
+    return _publish(spark, "bank", ingest(read_landed(spark, tables_dir), platform=False).bank)
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,10 +135,12 @@ def period_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct line of a rejected file with the file's rule and its own."""
+    """Every distinct line of a rejected file with the file's rule and its own, written
+    as the quarantine table."""
     landed = read_landed(spark, tables_dir)
-    ing = ingest(landed)
-    return _rejected_lines(landed.ledger_lines, landed.bank_lines, ing.status, ing.file_rows)
+    ing = ingest(landed, free_text=False)
+    return _publish(spark, "quarantine", _rejected_lines(
+        landed.ledger_lines, landed.bank_lines, ing.status, ing.file_rows))
 
 
 # matching ------------------------------------------------------------------
@@ -142,8 +151,8 @@ def primary_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ledger row with its primary settlement and a match status."""
-    return M.match_pairs(_rec(spark, tables_dir, materialize=False).pairs)
+    """Every ledger row with its primary settlement and a match status, written as a table."""
+    return _publish(spark, "pairs", M.match_pairs(_rec(spark, tables_dir, materialize=False).pairs))
 
 
 def matched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +318,8 @@ def severity_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, tables_dir: str, period: str = "2025-01") -> DataFrame:
-    return _rec(spark, tables_dir, period=period).summary
+    """The one-row run summary for a period, written as a one-row table."""
+    return _publish(spark, "summary", _rec(spark, tables_dir, period=period).summary)
 
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ class RunStore:
             raise NoStoredRun(f"no completed reconciliation run is stored under {self.root}")
         return top[0]["run_id"], datetime.fromisoformat(top[0]["run_timestamp"])
 
+    def publish(self, table: str, df: DataFrame) -> DataFrame:
+        """Write a stand-alone table under <root>/tables/<table>/<stamp> and reopen it."""
+        stamp = self.start_run()
+        path = f"{self.root}/tables/{table}/{stamp.run_id}"
+        (df.withColumn("run_timestamp", F.lit(stamp.run_timestamp).cast("timestamp"))
+         .write.mode("errorifexists").parquet(path))
+        return self.spark.read.parquet(path).drop("run_timestamp")
+
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         if run_id is None:
             run_id, _ = self.latest()

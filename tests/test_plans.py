@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from collections import Counter
 
+from ledgerlens.operators.matching import match_pairs
 from ledgerlens.plans import jobs
+from ledgerlens.plans.pipeline import Reconciliation
+from ledgerlens.sources.landed import read_landed
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
 
+def _lazy(spark) -> Reconciliation:
+    return Reconciliation(read_landed(spark, data_dir("sf0.001")), materialize=False)
+
+
 def _executed(df) -> str:
     df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_core_plans_have_no_python(spark):
-    folder = data_dir("sf0.001")
-    for name in ("match_pairs", "all_findings", "summary", "customer_exposure"):
-        plan = _executed(getattr(jobs, name)(spark, folder))
+    rec = _lazy(spark)
+    for name, df in (("pairs", match_pairs(rec.pairs)), ("all_findings", rec.all_findings),
+                     ("summary", rec.summary)):
+        plan = _executed(df)
         assert "Python" not in plan, name
 
 
@@ -27,8 +35,9 @@ def test_first_row_per_key_is_limited_before_the_shuffle(spark):
 
 
 def test_scans_prune_free_text(spark):
-    df = jobs.match_pairs(spark, data_dir("sf0.001"))
+    df = match_pairs(_lazy(spark).pairs)
     plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan
     assert "description" not in plan and "narrative" not in plan
 
 

@@ -19,7 +19,7 @@ def test_split_join_matches_plain_join(spark, how):
     small = spark.range(0, 997, 2).select(F.format_string("k%05d", "id").alias("k"),
                                           (F.col("id") * 10).alias("v"))
     small = small.unionByName(spark.range(1).select(F.lit("HOT").alias("k"), F.lit(-1).cast("bigint").alias("v")))
-    assert [r.k for r in hot_keys(big, "k").collect()] == ["HOT"] or len(hot_keys(big, "k").collect()) > 1
+    assert [r.k for r in hot_keys(big, "k").collect()] == ["HOT"]
     got = Counter(tuple(r) for r in split_join(big, small, "k", how).collect())
     want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
     assert got == want
