@@ -32,11 +32,6 @@ def month_key(ts: Column | str) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
-def utc_date(ts: Column | str) -> Column:
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(col)
-
-
 def month_name(d: Column | str, months_ahead: int = 0, unknown: str = "the reporting period") -> Column:
     """'January 2025' for the month of d (plus months_ahead); a phrase when d is null."""
     col = F.col(d) if isinstance(d, str) else d

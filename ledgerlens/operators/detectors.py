@@ -1,6 +1,6 @@
 """The seven discrepancy detectors.
 
-Each returns one row per finding, with the columns its contract names. They
+Each returns one row per finding with the finding's amounts, dates and ids. They
 read the cleaned tables and the wide pair table of matching.pair_rows, so the
 ledger-to-settlement join is done once for the cutoff, rounding and mismatch
 detectors.

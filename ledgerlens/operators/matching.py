@@ -18,7 +18,7 @@ from ledgerlens.config import ReconConfig
 from ledgerlens.functions.dates import month_key
 from ledgerlens.operators.skew import split_join
 from ledgerlens.schemas import (
-    AMOUNT_MISMATCH, MATCHED, MONEY, PAIR_STATUSES, TIMING_GAP, TOTAL, UNMATCHED_PLATFORM,
+    AMOUNT_MISMATCH, MATCHED, PAIR_STATUSES, TIMING_GAP, TOTAL, UNMATCHED_PLATFORM,
 )
 
 PRIMARY_COLUMNS = (
@@ -167,7 +167,3 @@ def status_totals(pairs: DataFrame) -> DataFrame:
         F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
         F.coalesce("platform_gross", F.lit(0)).cast(TOTAL).alias("platform_gross"),
         F.coalesce("bank_gross", F.lit(0)).cast(TOTAL).alias("bank_gross"))
-
-
-def money(c: Column) -> Column:
-    return c.cast(MONEY)

@@ -14,7 +14,7 @@ from ledgerlens.functions.dates import iso_date_text
 from ledgerlens.functions.money import signed_money_text
 from ledgerlens.functions.severity import severity_rank
 from ledgerlens.functions.text import spaced_label
-from ledgerlens.operators.matching import MATCHED, side_by_side
+from ledgerlens.operators.matching import side_by_side
 from ledgerlens.operators.numbering import number_rows
 from ledgerlens.schemas import (
     DUPLICATE_ENTRY, FINAL_COLUMNS, ROUNDING_DIFFERENCE, TIMING_GAP, TOTAL,
@@ -154,7 +154,3 @@ def finding_report(findings: DataFrame, contributors: DataFrame, cap: int = 100)
         signed_money_text("delta").alias("delta_text"),
         F.coalesce("platform_date", "bank_date").alias("report_date"),
         detail.alias("detail"))
-
-
-def matched_only(pairs_view: DataFrame) -> DataFrame:
-    return pairs_view.filter(F.col("status") == MATCHED).drop("status")

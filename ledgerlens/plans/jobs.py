@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ReconConfig
-from ledgerlens.functions.dates import month_key
 from ledgerlens.operators import analytics as A
 from ledgerlens.operators import matching as M
 from ledgerlens.operators import reports as R

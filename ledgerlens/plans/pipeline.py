@@ -15,7 +15,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.config import ReconConfig
 from ledgerlens.operators import detectors as D
@@ -210,7 +209,3 @@ def run_and_store(landed: LandedTables, cfg: ReconConfig, store: RunStore) -> Re
     rec.summary
     rec.writer.commit()
     return rec
-
-
-def final_findings_sorted(findings: DataFrame) -> DataFrame:
-    return findings.orderBy(F.col("seq"))
