@@ -27,12 +27,14 @@ from ledgerlens.operators.matching import (
 from ledgerlens.operators.narrative import explain_findings, resolution_hints
 from ledgerlens.operators.skew import hot_keys
 from ledgerlens.operators.summary import summary
-from ledgerlens.schemas import FINAL_COLUMNS
-from ledgerlens.sources.landed import LandedTables
+from ledgerlens.schemas import BANK, FINAL_COLUMNS, PLATFORM
 from ledgerlens.session import checkpoint_root
-from ledgerlens.sources.loaders import ingest
+from ledgerlens.sources.landed import LandedTables
+from ledgerlens.sources.loaders import clean_bank, clean_platform
 from ledgerlens.sources.store import RunStore, RunWriter
-from ledgerlens.sources.validation import rejected_lines
+from ledgerlens.sources.validation import (
+    accepted_lines, checked_bank_lines, checked_platform_lines, file_status, quarantine,
+)
 
 PAIR_TABLE_COLUMNS = (
     "file_id", "line_no", "transaction_id", "customer_id", "type", "ledger_status",
@@ -70,30 +72,43 @@ class Reconciliation:
 
     # inputs ------------------------------------------------------------
     @cached_property
-    def _ingested(self):
-        return ingest(self.landed, free_text=False)
+    def _file_rows(self) -> int:
+        """landed_files row count: bounds the file verdict table for broadcasting."""
+        return self.landed.files.count()
 
     @cached_property
-    def file_status(self) -> DataFrame:
-        return self._shared("file_status", self._ingested.status)
+    def checked_platform(self) -> DataFrame:
+        """Every distinct ledger line, parsed, with the first rule it breaks.
+
+        Lines are deduplicated and parsed once; verdicts, quarantine and the
+        cleaned ledger all derive from this table.
+        """
+        return self._shared("platform_lines", checked_platform_lines(
+            self.landed.ledger_lines, free_text=False))
 
     @cached_property
-    def quarantine(self) -> DataFrame:
-        return self._stage("quarantine", rejected_lines(
-            self.landed.ledger_lines, self.landed.bank_lines, self.file_status,
-            self._ingested.file_rows))
+    def checked_bank(self) -> DataFrame:
+        return self._shared("bank_lines", checked_bank_lines(self.landed.bank_lines, free_text=False))
 
     @cached_property
-    def _cleaned(self):
-        return ingest(self.landed, status=self.file_status, free_text=False)
+    def file_status(self) -> DataFrame:
+        return self._shared("file_status", file_status(
+            self.landed.files, self.checked_platform, self.checked_bank))
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return self._stage("quarantine", quarantine(
+            self.checked_platform, self.checked_bank, self.file_status, self._file_rows))
 
     @cached_property
     def platform(self) -> DataFrame:
-        return self._shared("platform", self._cleaned.platform)
+        """Cleaned ledger rows of accepted files (a filter of the checked lines)."""
+        return clean_platform(accepted_lines(
+            self.checked_platform, self.file_status, PLATFORM, self._file_rows))
 
     @cached_property
     def bank(self) -> DataFrame:
-        return self._shared("bank", self._cleaned.bank)
+        return clean_bank(accepted_lines(self.checked_bank, self.file_status, BANK, self._file_rows))
 
     # matching ----------------------------------------------------------
     @cached_property
@@ -108,10 +123,7 @@ class Reconciliation:
     @cached_property
     def hot_bank_ids(self) -> DataFrame:
         """transaction_ids holding a large share of bank rows (at most 1 / HOT_SHARE)."""
-        hot = hot_keys(self.bank, "transaction_id")
-        if self.writer is None and self.materialize:
-            return hot.checkpoint(eager=True)
-        return hot
+        return self._shared("hot_transaction_ids", hot_keys(self.bank, "transaction_id"))
 
     @cached_property
     def unmatched_bank(self) -> DataFrame:
@@ -202,8 +214,6 @@ def run_and_store(landed: LandedTables, cfg: ReconConfig, store: RunStore) -> Re
     rec = Reconciliation(landed, cfg, store.start_run())
     rec.file_status
     rec.quarantine
-    rec.platform
-    rec.bank
     rec.pairs
     rec.findings
     rec.summary

@@ -209,6 +209,20 @@ def accepted_lines(lines: DataFrame, status: DataFrame, side: str,
     return lines.join(_small(ok, file_rows), "file_id", "left_semi")
 
 
+def quarantine(checked_platform: DataFrame, checked_bank: DataFrame, status: DataFrame,
+               file_rows: int | None = None) -> DataFrame:
+    """Checked lines of rejected files with the file's rule and the line's own."""
+    out = None
+    for side, checked in ((PLATFORM, checked_platform), (BANK, checked_bank)):
+        bad = (status.filter((F.col("side") == side) & (F.col("status") == REJECTED))
+               .select("file_id", F.col("failed_rule").alias("file_rule")))
+        part = (checked.join(_small(bad, file_rows), "file_id", "inner")
+                .select(F.lit(side).alias("side"), "file_id", "line_no", "transaction_id",
+                        "file_rule", "line_rule"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def rejected_lines(ledger_lines: DataFrame, bank_lines: DataFrame, status: DataFrame,
                    file_rows: int | None = None) -> DataFrame:
     """Every distinct line of a rejected file, with the file's rule and its own.
