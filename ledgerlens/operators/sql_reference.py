@@ -275,3 +275,101 @@ FROM kept GROUP BY discrepancy_type""",
 SELECT seq, replace(discrepancy_type, '_', ' ') AS type_label,
        CAST(abs(delta) AS DECIMAL(28,2)) AS abs_delta FROM numbered""",
 }
+
+
+_UNSETTLED = """(SELECT * FROM platform p
+                 WHERE NOT EXISTS (SELECT 1 FROM bank b WHERE b.transaction_id = p.transaction_id))"""
+_SURPLUS = """(SELECT count(*) - count(DISTINCT transaction_id) FROM bank WHERE lower(type) = 'payment')"""
+_RATE = """CASE WHEN (SELECT count(*) FROM platform) > 0
+            THEN round_even(CAST((SELECT count(*) FROM pairs WHERE pair_status = 'MATCHED') AS DOUBLE)
+                            * 100 / (SELECT count(*) FROM platform), 1)
+            ELSE 0.0 END"""
+_VARIANCE = """CAST(coalesce((SELECT sum(gross_amount) FROM bank), 0)
+                 - coalesce((SELECT sum(gross_amount) FROM platform), 0) AS DECIMAL(28,2))"""
+
+SUMMARY_STATEMENTS = {
+    "unmatched_counts": FINDINGS + f"""
+SELECT (SELECT count(*) FROM {_UNSETTLED}) AS unmatched_platform_count,
+       (SELECT count(*) FROM {_UNSETTLED} u
+        WHERE u.transaction_id IN (SELECT transaction_id FROM kept
+                                   WHERE discrepancy_type = 'TIMING_GAP')) AS unmatched_timing_count,
+       (SELECT count(*) FROM orphans) + {_SURPLUS} AS unmatched_bank_count""",
+    "summary": FINDINGS + f"""
+, types AS (SELECT discrepancy_type, count(*) AS n FROM kept GROUP BY discrepancy_type)
+SELECT '2025-01' AS period,
+       (SELECT count(*) FROM platform) AS platform_transaction_count,
+       (SELECT count(*) FROM bank) AS bank_settlement_count,
+       (SELECT count(*) FROM pairs WHERE pair_status = 'MATCHED') AS matched_count,
+       (SELECT count(*) FROM {_UNSETTLED} u WHERE u.transaction_month = '2025-01') AS pending_count,
+       (SELECT count(*) FROM pairs WHERE b_file_id IS NOT NULL) AS settled_count,
+       (SELECT count(*) FROM {_UNSETTLED}) AS unmatched_platform_count,
+       (SELECT count(*) FROM {_UNSETTLED} u
+        WHERE u.transaction_id IN (SELECT transaction_id FROM kept
+                                   WHERE discrepancy_type = 'TIMING_GAP')) AS unmatched_timing_count,
+       (SELECT count(*) FROM orphans) + {_SURPLUS} AS unmatched_bank_count,
+       CAST(coalesce((SELECT sum(gross_amount) FROM platform), 0) AS DECIMAL(28,2)) AS platform_gross_total,
+       CAST(coalesce((SELECT sum(gross_amount) FROM bank), 0) AS DECIMAL(28,2)) AS bank_gross_total,
+       {_VARIANCE} AS net_variance,
+       (SELECT count(*) FROM kept) AS discrepancy_count,
+       coalesce((SELECT map_from_entries(list(struct_pack(k := discrepancy_type, v := n))) FROM types),
+                MAP {{}}) AS discrepancy_breakdown,
+       MAP {{'LOW': (SELECT count(*) FROM kept WHERE severity = 'LOW'),
+             'MEDIUM': (SELECT count(*) FROM kept WHERE severity = 'MEDIUM'),
+             'HIGH': (SELECT count(*) FROM kept WHERE severity = 'HIGH'),
+             'CRITICAL': (SELECT count(*) FROM kept WHERE severity = 'CRITICAL')}} AS severity_breakdown,
+       {_RATE} AS reconciliation_rate""",
+    "headline_metrics": FINDINGS + f"""
+SELECT {_VARIANCE} = 0 AND (SELECT count(*) FROM kept) = 0 AS balanced,
+       (SELECT ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][max(list_position(['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], severity))]
+        FROM kept) AS worst_severity,
+       CAST(coalesce((SELECT sum(delta) FROM kept WHERE discrepancy_type = 'ROUNDING_DIFFERENCE'), 0)
+            AS DECIMAL(28,2)) AS rounding_gap,
+       coalesce((SELECT sum(contributing_count) FROM kept
+                 WHERE discrepancy_type = 'ROUNDING_DIFFERENCE'), 0) AS rounding_contributors,
+       {_VARIANCE} AS net_variance,
+       (SELECT count(*) FROM kept) AS discrepancy_count,
+       {_RATE} AS reconciliation_rate""",
+    "daily_volumes": MATCHING + """
+, days AS (SELECT CAST(d AS DATE) AS day
+           FROM generate_series(DATE '2025-01-01', DATE '2025-01-31', INTERVAL 1 DAY) t(d))
+SELECT day, strftime(day, '%b %-d') AS label,
+       (SELECT count(*) FROM pairs p WHERE p.platform_date = day) AS recorded,
+       (SELECT count(*) FROM pairs p WHERE p.settlement_date = day) AS settled,
+       (SELECT count(*) FROM pairs p WHERE p.platform_date = day)
+         - (SELECT count(*) FROM pairs p WHERE p.settlement_date = day) AS lag,
+       day = last_day(day) AS is_last_day
+FROM days""",
+    "open_items_rollforward": MATCHING + """
+, months AS (
+  SELECT strftime(m, '%Y-%m') AS month
+  FROM generate_series((SELECT CAST(min(transaction_month) || '-01' AS DATE) FROM pairs),
+                       (SELECT CAST(greatest(max(transaction_month), max(b_month)) || '-01' AS DATE)
+                        FROM pairs),
+                       INTERVAL 1 MONTH) t(m)
+), ends AS (
+  SELECT month,
+         (SELECT count(*) FROM pairs p WHERE p.transaction_month = m.month) AS opened,
+         (SELECT count(*) FROM pairs p WHERE p.transaction_month <= m.month
+            AND (p.b_month IS NULL OR p.b_month > m.month)) AS carried_out,
+         (SELECT coalesce(sum(gross_amount), 0) FROM pairs p WHERE p.transaction_month <= m.month
+            AND (p.b_month IS NULL OR p.b_month > m.month)) AS open_gross
+  FROM months m
+)
+SELECT month, coalesce(lag(carried_out) OVER (ORDER BY month), 0) AS carried_in, opened,
+       coalesce(lag(carried_out) OVER (ORDER BY month), 0) + opened - carried_out AS closed,
+       carried_out, CAST(open_gross AS DECIMAL(28,2)) AS open_gross
+FROM ends""",
+    "batch_exposure": FINDINGS + """
+SELECT affected_batch, count(*) AS findings,
+       CAST(coalesce(sum(abs(delta)), 0) AS DECIMAL(28,2)) AS abs_delta,
+       ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][max(list_position(['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], severity))]
+         AS worst_severity,
+       list_sort(list(DISTINCT discrepancy_type)) AS types
+FROM deduped GROUP BY affected_batch""",
+    "approx_heavy_bank_ids": MATCHING + """
+SELECT transaction_id, CAST(count(*) AS DOUBLE) AS estimated_rows,
+       count(*) / (SELECT count(*) FROM bank) AS share
+FROM bank GROUP BY transaction_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM bank)""",
+}
+STATEMENTS.update(SUMMARY_STATEMENTS)
