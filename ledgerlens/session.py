@@ -17,6 +17,28 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition after adaptive coalescing.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int) -> dict[str, str]:
+    """Shuffle sizing for an input of input_bytes (landed lines, compressed).
+
+    The initial partition count leaves room for the expansion of parsed rows
+    (several times the compressed size) so each partition fits an executor's
+    memory; adaptive execution then coalesces partitions down to
+    PARTITION_BYTES and splits skewed ones above four times that.
+    """
+    partitions = max(200, -(-4 * int(input_bytes) // PARTITION_BYTES))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """Months, calendar days and 'no offset' all mean UTC in this library."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
