@@ -1,4 +1,7 @@
-"""Write small landed tables (files and CSV lines as text) for tests."""
+"""Write small landed tables (files and CSV lines as text) for tests.
+
+Every file, ledger line and settlement written here is made up for the tests.
+"""
 
 from __future__ import annotations
 

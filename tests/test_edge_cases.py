@@ -1,4 +1,4 @@
-"""Edge cases of matching, detection, grading and validation."""
+"""Edge cases of matching, detection, grading and validation (made-up rows)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The small month-end scenario: nine clean payments and four planted anomalies."""
+"""The small month-end scenario: nine clean payments and four planted anomalies.
+
+All transactions, settlements and amounts are made up for the test.
+"""
 
 from __future__ import annotations
 
