@@ -93,7 +93,7 @@ class Reconciliation:
     @cached_property
     def file_status(self) -> DataFrame:
         return self._shared("file_status", file_status(
-            self.landed.files, self.checked_platform, self.checked_bank))
+            self.landed.files, self.checked_platform, self.checked_bank, self._file_rows))
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -57,7 +57,7 @@ def ingest(landed: LandedTables, platform: bool = True, bank: bool = True,
     cp = checked_platform_lines(landed.ledger_lines, wide=False) if platform else None
     cb = checked_bank_lines(landed.bank_lines, wide=False) if bank else None
     if status is None:
-        status = file_status(landed.files, cp, cb)
+        status = file_status(landed.files, cp, cb, file_rows)
     p = (clean_platform(checked_platform_lines(
         accepted_lines(landed.ledger_lines, status, PLATFORM, file_rows), free_text=free_text))
         if platform else None)

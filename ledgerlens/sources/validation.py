@@ -165,13 +165,17 @@ def rule_stats(checked_platform: DataFrame | None, checked_bank: DataFrame | Non
     return stats
 
 
-def status_from_stats(files: DataFrame, stats: DataFrame, sides=(PLATFORM, BANK)) -> DataFrame:
-    """ingest_check rows from per-file rule statistics (files without lines pass the line rules)."""
+def status_from_stats(files: DataFrame, stats: DataFrame, sides=(PLATFORM, BANK),
+                      file_rows: int | None = None) -> DataFrame:
+    """ingest_check rows from per-file rule statistics (files without lines pass the line rules).
+
+    stats has at most one row per landed file, so with file_rows known it is broadcast.
+    """
     f = files.filter(F.col("side").isin(*sides)).select(
         "file_id", "side", "file_name",
         missing_columns(F.col("side"), F.col("header")).alias("missing_columns"))
-    j = f.join(stats.select("side", "file_id", "line_count", "bad_lines", "first_rule_idx"),
-               ["side", "file_id"], "left")
+    per_file = stats.select("side", "file_id", "line_count", "bad_lines", "first_rule_idx")
+    j = f.join(_small(per_file, file_rows), ["side", "file_id"], "left")
     line_rule = label_at(LINE_RULES, F.col("first_rule_idx"))
     failed = F.when(F.size("missing_columns") > 0, F.lit(RULE_COLUMNS)).otherwise(line_rule)
     return j.select(
@@ -185,13 +189,13 @@ def status_from_stats(files: DataFrame, stats: DataFrame, sides=(PLATFORM, BANK)
 
 
 def file_status(files: DataFrame, checked_platform: DataFrame | None,
-                checked_bank: DataFrame | None) -> DataFrame:
+                checked_bank: DataFrame | None, file_rows: int | None = None) -> DataFrame:
     """ingest_check: one row per landed file with its verdict.
 
     Files of a side whose lines are not given are left out.
     """
     sides = [s for s, c in ((PLATFORM, checked_platform), (BANK, checked_bank)) if c is not None]
-    return status_from_stats(files, rule_stats(checked_platform, checked_bank), sides)
+    return status_from_stats(files, rule_stats(checked_platform, checked_bank), sides, file_rows)
 
 
 def _small(df: DataFrame, row_bound: int | None) -> DataFrame:
