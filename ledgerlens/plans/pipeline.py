@@ -1,13 +1,16 @@
 """The reconciliation run: validate, load, match, detect, grade, dedupe,
 filter, number, explain and summarise.
 
-`Reconciliation` composes the operators. With a RunWriter it writes each
-stage's output (file verdicts, quarantine, cleaned tables, pairs, findings,
-summary) and continues from what it wrote. Without one, the stages that many
-branches read (file verdicts, cleaned tables, pairs) are checkpointed to the
-shared checkpoint folder instead. Either way the lineage is cut at every
-stage: a lost executor recomputes at most one stage, and the seven detectors
-read the cleaned tables instead of re-parsing raw text seven times.
+`Reconciliation` composes the operators. Each side's lines are deduplicated,
+parsed and checked once; file verdicts, the quarantine and the cleaned rows
+all derive from those checked lines. With a RunWriter every stage's output
+(checked lines, file verdicts, quarantine, pairs, findings, summary) is
+written under the run and read back. Without one, the stages that several
+branches read (checked lines, file verdicts, pairs, hot transaction ids) are
+checkpointed to the shared checkpoint folder instead, unless materialize is
+off (for queries that read a stage once). Either way the lineage is cut at
+every shared stage: a lost executor recomputes at most one stage, and the
+seven detectors read checked rows instead of re-parsing raw text seven times.
 """
 
 from __future__ import annotations
