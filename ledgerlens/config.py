@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
@@ -43,5 +44,13 @@ class ReconConfig:
     # Lag at or beyond which a cross-month settlement is provisionally CRITICAL.
     timing_critical_hours: int = 48
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", str(self.period)):
+            raise ValueError(f"period must be 'yyyy-MM', got {self.period!r}")
+        if self.cutoff_limit is not None and int(self.cutoff_limit) < 0:
+            raise ValueError("cutoff_limit must be None or a non-negative integer")
+        if int(self.contributor_cap) < 0:
+            raise ValueError("contributor_cap must be non-negative")
+
     def with_(self, **changes) -> "ReconConfig":
         return replace(self, **changes)

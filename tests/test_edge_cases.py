@@ -200,3 +200,12 @@ def test_numbering_is_gap_free_past_five_digits(spark):
     ids = out.filter(F.col("seq").isin(99_999, 100_000)).select(
         F.format_string("DISC-%05d", "seq").alias("i")).orderBy("i").collect()
     assert [r.i for r in ids] == ["DISC-100000", "DISC-99999"]
+
+
+def test_config_rejects_bad_parameters():
+    import pytest
+
+    for bad in ({"period": "2025-13"}, {"period": "Jan 2025"}, {"cutoff_limit": -1}):
+        with pytest.raises(ValueError):
+            ReconConfig(**bad)
+    assert ReconConfig(period="2024-02").period == "2024-02"
