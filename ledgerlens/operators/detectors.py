@@ -33,6 +33,64 @@ def _money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
+def id_facts(platform: DataFrame, bank: DataFrame, primary: DataFrame) -> DataFrame:
+    """One row per transaction_id seen on either side: its first ledger row,
+    its primary settlement, and whether any bank refund carries it.
+
+    Every input holds at most one row per id, so the outer joins are even.
+    """
+    first = first_platform_rows(platform).withColumn("has_platform", F.lit(True))
+    original = primary.select(
+        "transaction_id",
+        F.col("settlement_id").alias("original_settlement_id"),
+        F.col("settlement_date").alias("original_settled_at"),
+        F.col("gross_amount").alias("original_gross"),
+        F.col("file_id").alias("original_file_id"),
+        F.col("line_no").alias("original_line_no"))
+    refunded = (bank.filter(is_refund()).select("transaction_id").distinct()
+                .withColumn("has_refund", F.lit(True)))
+    return (first.join(original, "transaction_id", "full")
+            .join(refunded, "transaction_id", "full"))
+
+
+def bank_facts(bank: DataFrame, facts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Every bank row with its id's facts; hot ids meet the facts by broadcast.
+
+    Timing gaps, duplicates, unknown settlements, orphan refunds and
+    unmatched settlements are all filters of this one join, so the bank side
+    is shuffled once for all of them.
+    """
+    return split_join(bank, facts, "transaction_id", "left", hot).withColumns({
+        "has_platform": F.coalesce(F.col("has_platform"), F.lit(False)),
+        "has_refund": F.coalesce(F.col("has_refund"), F.lit(False)),
+    })
+
+
+def timing_gaps_from_facts(rows: DataFrame, cfg: ReconConfig) -> DataFrame:
+    """timing_gaps_settled over bank_facts rows."""
+    j = rows.filter(F.col("has_platform") & (F.col("settlement_month") != F.col("transaction_month")))
+    return _timing_columns(j, cfg)
+
+
+def duplicates_from_facts(rows: DataFrame) -> DataFrame:
+    """duplicate_settlements over bank_facts rows."""
+    j = rows.filter(is_payment() & F.col("original_file_id").isNotNull()
+                    & ((F.col("file_id") != F.col("original_file_id"))
+                       | (F.col("line_no") != F.col("original_line_no"))))
+    return _duplicate_columns(j)
+
+
+def unmatched_from_facts(rows: DataFrame) -> DataFrame:
+    """Bank rows whose id no ledger row carries (unmatched_bank), with has_refund."""
+    return rows.filter(~F.col("has_platform"))
+
+
+def unmatched_settlements_from_facts(unmatched: DataFrame) -> DataFrame:
+    """Unknown non-refund rows of ids without a bank refund; with no ledger row
+    on the id, any refund of it is an orphan refund."""
+    return _bank_finding(unmatched.filter(~is_refund() & ~F.col("has_refund")), HIGH)
+
+
 def first_platform_rows(platform: DataFrame) -> DataFrame:
     """Each transaction_id's first ledger row: earliest transaction_date, then
     smallest gross, then file and line."""
@@ -53,6 +111,10 @@ def timing_gaps_settled(platform: DataFrame, bank: DataFrame, cfg: ReconConfig,
     first = first_platform_rows(platform)
     j = split_join(bank, first, "transaction_id", "inner", hot).filter(
         F.col("settlement_month") != F.col("transaction_month"))
+    return _timing_columns(j, cfg)
+
+
+def _timing_columns(j: DataFrame, cfg: ReconConfig) -> DataFrame:
     late = F.col("settlement_date") >= F.col("transaction_date") + F.expr(
         f"INTERVAL {int(cfg.timing_critical_hours)} HOURS")
     return j.select(
@@ -155,6 +217,10 @@ def duplicate_settlements(bank: DataFrame, primary: DataFrame | None = None,
     j = (split_join(bank.filter(is_payment()), o, "transaction_id", "inner", hot)
          .filter((F.col("file_id") != F.col("original_file_id"))
                  | (F.col("line_no") != F.col("original_line_no"))))
+    return _duplicate_columns(j)
+
+
+def _duplicate_columns(j: DataFrame) -> DataFrame:
     return j.select(
         "transaction_id",
         _money(F.col("original_gross")).alias("platform_amount"),

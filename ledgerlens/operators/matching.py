@@ -25,6 +25,10 @@ PRIMARY_COLUMNS = (
     "transaction_id", "settlement_id", "batch_id", "settlement_date", "gross_amount",
     "processor_fee", "file_id", "line_no",
 )
+UNMATCHED_BANK_COLUMNS = (
+    "file_id", "line_no", "settlement_id", "batch_id", "transaction_id", "settlement_date",
+    "type", "gross_amount", "processor_fee", "net_amount", "settlement_month",
+)
 PAIR_COLUMNS = (
     "file_id", "line_no", "transaction_id", "platform_date", "settlement_date",
     "platform_gross", "bank_gross", "settlement_id", "status",
@@ -113,9 +117,7 @@ def unmatched_bank(bank: DataFrame, platform: DataFrame, hot: DataFrame | None =
     Hot bank references are checked against the ledger by broadcast.
     """
     ids = platform.select("transaction_id").distinct()
-    return split_join(bank, ids, "transaction_id", "left_anti", hot).select(
-        "file_id", "line_no", "settlement_id", "batch_id", "transaction_id", "settlement_date",
-        "type", "gross_amount", "processor_fee", "net_amount", "settlement_month")
+    return split_join(bank, ids, "transaction_id", "left_anti", hot).select(*UNMATCHED_BANK_COLUMNS)
 
 
 def pending_in_period(platform: DataFrame, bank: DataFrame, period: str) -> DataFrame:

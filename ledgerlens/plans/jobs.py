@@ -163,7 +163,8 @@ def unmatched_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).unmatched_bank
+    """Bank rows of any type whose transaction_id the ledger does not hold."""
+    return _rec(spark, tables_dir).unmatched_bank.select(*M.UNMATCHED_BANK_COLUMNS)
 
 
 def pending_in_period(spark: SparkSession, tables_dir: str, period: str = "2025-01") -> DataFrame:

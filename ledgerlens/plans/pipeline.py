@@ -24,9 +24,7 @@ from ledgerlens.operators import detectors as D
 from ledgerlens.operators.findings import (
     all_findings, classify_severity, dedupe_findings, number_findings, primary_findings,
 )
-from ledgerlens.operators.matching import (
-    pair_rows, pending_in_period, primary_settlements, unmatched_bank,
-)
+from ledgerlens.operators.matching import pair_rows, pending_in_period, primary_settlements
 from ledgerlens.operators.narrative import explain_findings, resolution_hints
 from ledgerlens.operators.skew import hot_keys
 from ledgerlens.operators.summary import summary
@@ -128,9 +126,16 @@ class Reconciliation:
         """transaction_ids holding a large share of bank rows (at most 1 / HOT_SHARE)."""
         return self._shared("hot_transaction_ids", hot_keys(self.bank, "transaction_id"))
 
+    @cached_property
+    def bank_facts(self) -> DataFrame:
+        """Every bank row with its id's first ledger row, primary settlement and
+        refund flag: the one bank-side join the bank detectors filter."""
+        facts = D.id_facts(self.platform, self.bank, self.primary)
+        return self._shared("bank_facts", D.bank_facts(self.bank, facts, self.hot_bank_ids))
+
     @cached_property
     def unmatched_bank(self) -> DataFrame:
-        return unmatched_bank(self.bank, self.platform, self.hot_bank_ids)
+        return D.unmatched_from_facts(self.bank_facts)
 
     @cached_property
     def pending(self) -> DataFrame:
@@ -139,7 +144,7 @@ class Reconciliation:
     # detectors ---------------------------------------------------------
     @cached_property
     def timing_settled(self) -> DataFrame:
-        return D.timing_gaps_settled(self.platform, self.bank, self.cfg, self.hot_bank_ids)
+        return D.timing_gaps_from_facts(self.bank_facts, self.cfg)
 
     @cached_property
     def timing_cutoff(self) -> DataFrame:
@@ -155,7 +160,7 @@ class Reconciliation:
 
     @cached_property
     def duplicates(self) -> DataFrame:
-        return D.duplicate_settlements(self.bank, self.primary, self.hot_bank_ids)
+        return D.duplicates_from_facts(self.bank_facts)
 
     @cached_property
     def orphans(self) -> DataFrame:
@@ -163,7 +168,7 @@ class Reconciliation:
 
     @cached_property
     def unmatched_settlements(self) -> DataFrame:
-        return D.unmatched_settlements(self.unmatched_bank, self.orphans)
+        return D.unmatched_settlements_from_facts(self.unmatched_bank)
 
     @cached_property
     def mismatches(self) -> DataFrame:
