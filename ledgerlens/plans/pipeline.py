@@ -6,7 +6,8 @@ parsed and checked once; file verdicts, the quarantine and the cleaned rows
 all derive from those checked lines. With a RunWriter every stage's output
 (checked lines, file verdicts, quarantine, pairs, findings, summary) is
 written under the run and read back. Without one, the stages that several
-branches read (checked lines, file verdicts, pairs, hot transaction ids) are
+branches read (checked lines, file verdicts, primary settlements, pairs, bank
+facts, hot transaction ids) are
 checkpointed to the shared checkpoint folder instead, unless materialize is
 off (for queries that read a stage once). Either way the lineage is cut at
 every shared stage: a lost executor recomputes at most one stage, and the
@@ -114,7 +115,8 @@ class Reconciliation:
     # matching ----------------------------------------------------------
     @cached_property
     def primary(self) -> DataFrame:
-        return primary_settlements(self.bank)
+        """One payment per id; read by the pairs and by the per-id bank facts."""
+        return self._shared("primary_settlements", primary_settlements(self.bank))
 
     @cached_property
     def pairs(self) -> DataFrame:
