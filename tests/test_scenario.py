@@ -168,3 +168,29 @@ def test_csv_uploads_give_the_same_findings(spark, tables):
     expected = jobs.final_findings(spark, tables)
     cols = ["seq", "discrepancy_id", "transaction_id", "discrepancy_type", "severity", "delta"]
     assert sorted(from_csv.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+
+
+def test_interrupted_run_leaves_previous_result(spark, tables):
+    from ledgerlens.config import ReconConfig
+    from ledgerlens.plans.pipeline import Reconciliation
+    from ledgerlens.sources.landed import read_landed
+    from ledgerlens.sources.store import RunStore
+
+    jobs.reconcile(spark, tables)
+    before = jobs.saved_run(spark).collect()[0]
+    store = RunStore.for_session(spark)
+    # a run that writes some tables and stops before its commit
+    partial = Reconciliation(read_landed(spark, tables), ReconConfig(period="2025-02"), store.start_run())
+    partial.file_status
+    partial.pairs
+    after = jobs.saved_run(spark).collect()[0]
+    assert after.run_timestamp == before.run_timestamp and after.period == "2025-01"
+    assert jobs.saved_findings(spark).count() == before.discrepancy_count
+
+
+def test_reading_before_any_run_is_an_error(spark):
+    from ledgerlens.sources.store import NoStoredRun, RunStore
+
+    empty = RunStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    with pytest.raises(NoStoredRun):
+        empty.latest()
