@@ -67,7 +67,8 @@ def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _all_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Distinct lines of both tables, accepted or not, cleaned and parsed."""
     landed = read_landed(spark, tables_dir)
-    return checked_platform_lines(landed.ledger_lines), checked_bank_lines(landed.bank_lines)
+    return (checked_platform_lines(landed.ledger_lines, free_text=False),
+            checked_bank_lines(landed.bank_lines, free_text=False))
 
 
 def normalize_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC 'yyyy-MM' of each accepted ledger and bank row."""
-    ing = ingest(read_landed(spark, tables_dir))
+    ing = ingest(read_landed(spark, tables_dir), free_text=False)
     return (ing.platform.select(F.lit(PLATFORM).alias("side"), "file_id", "line_no",
                                 F.col("transaction_month").alias("month"))
             .unionByName(ing.bank.select(F.lit(BANK).alias("side"), "file_id", "line_no",

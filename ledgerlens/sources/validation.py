@@ -238,7 +238,8 @@ def rejected_lines(ledger_lines: DataFrame, bank_lines: DataFrame, status: DataF
                                (BANK, bank_lines, checked_bank_lines)):
         bad = (status.filter((F.col("side") == side) & (F.col("status") == REJECTED))
                .select("file_id", F.col("failed_rule").alias("file_rule")))
-        rows = check(lines.join(_small(bad.select("file_id"), file_rows), "file_id", "left_semi"))
+        rows = check(lines.join(_small(bad.select("file_id"), file_rows), "file_id", "left_semi"),
+                     free_text=False)
         part = (rows.join(_small(bad, file_rows), "file_id", "inner")
                 .select(F.lit(side).alias("side"), "file_id", "line_no", "transaction_id",
                         "file_rule", "line_rule"))
