@@ -11,6 +11,9 @@ from ledgerlens.schemas import MONEY
 # Plain decimal number: optional sign, digits, optional point and fraction,
 # optional exponent. Thousands separators, currency signs, inf and nan fail.
 AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+# A zero mantissa is zero whatever the exponent; Spark's decimal cast cannot
+# represent forms such as '0E40', so they are recognised first.
+ZERO_PATTERN = r"^[+-]?0+(\.0*)?([eE][+-]?[0-9]+)?$"
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -18,7 +21,8 @@ def parse_amount(c: Column | str) -> Column:
     or beyond decimal(18,2)."""
     s = strip_ws(c)
     exact = s.try_cast("decimal(38,18)")
-    return F.when(s.rlike(AMOUNT_PATTERN), F.bround(exact, 2).try_cast(MONEY))
+    return (F.when(s.rlike(ZERO_PATTERN), F.lit(0).cast(MONEY))
+            .when(s.rlike(AMOUNT_PATTERN), F.bround(exact, 2).try_cast(MONEY)))
 
 
 def money_text(c: Column | str) -> Column:
