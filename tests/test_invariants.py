@@ -63,3 +63,21 @@ def test_primary_filter_only_hides(spark, rec):
     full = Reconciliation(rec.landed, ReconConfig(primary_only=False)).findings
     cols = ["transaction_id", "discrepancy_type", "severity", "delta", "settlement_id"]
     assert rec.findings.select(*cols).exceptAll(full.select(*cols)).count() == 0
+
+
+def test_standalone_detectors_equal_the_shared_join(rec):
+    from collections import Counter
+
+    from ledgerlens.operators import detectors as D
+    from ledgerlens.operators.matching import unmatched_bank
+    from tests.compare import spark_rows
+
+    def same(a, b):
+        return Counter(spark_rows(a)) == Counter(spark_rows(b.select(*a.columns)))
+
+    assert same(D.timing_gaps_settled(rec.platform, rec.bank, rec.cfg), rec.timing_settled)
+    assert same(D.duplicate_settlements(rec.bank), rec.duplicates)
+    unknown = unmatched_bank(rec.bank, rec.platform)
+    orphans = D.orphan_refunds(unknown)
+    assert same(orphans, rec.orphans)
+    assert same(D.unmatched_settlements(unknown, orphans), rec.unmatched_settlements)
