@@ -2,9 +2,11 @@
 
 Each function takes a SparkSession and the folder holding the landed tables
 (landed_files, ledger_lines, bank_lines as Parquet), plus the query's own
-parameters, and returns a DataFrame. Jobs that store results (reconcile,
-reconcile_full_findings, exports) write under the session's run store, see
-ledgerlens.sources.store.
+parameters, and returns a DataFrame. Jobs that store results write under the
+session's run store (see ledgerlens.sources.store): reconcile and
+reconcile_full_findings store a whole run; load_platform, load_bank,
+rejected_lines, match_pairs and summary publish their table; the exports
+write CSV folders.
 """
 
 from __future__ import annotations
