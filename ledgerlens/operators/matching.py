@@ -58,11 +58,14 @@ def primary_settlements(bank: DataFrame) -> DataFrame:
             .select(*PRIMARY_COLUMNS))
 
 
-def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig) -> DataFrame:
+def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig,
+              hot: DataFrame | None = None) -> DataFrame:
     """Every platform row with its primary settlement (bank_* columns) and a status.
 
     This wide form feeds match_pairs, the unmatched list, the cutoff, rounding
     and mismatch detectors, so the ledger is joined to the settlements once.
+    Ledger ids holding a large share of rows (hot, see skew.hot_keys) meet
+    their settlement by broadcast.
     """
     b = primary.select(
         "transaction_id",
@@ -74,7 +77,7 @@ def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig) -> Data
         F.col("file_id").alias("bank_file_id"),
         F.col("line_no").alias("bank_line_no"),
     )
-    j = platform.withColumnRenamed("status", "ledger_status").join(b, "transaction_id", "left")
+    j = split_join(platform.withColumnRenamed("status", "ledger_status"), b, "transaction_id", "left", hot)
     settled = F.col("bank_file_id").isNotNull()
     status = (F.when(~settled, F.lit(UNMATCHED_PLATFORM))
               .when(F.col("transaction_month") != month_key("bank_settled_at"), F.lit(TIMING_GAP))

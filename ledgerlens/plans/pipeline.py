@@ -120,9 +120,15 @@ class Reconciliation:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        wide = pair_rows(self.platform, self.primary, self.cfg).select(*PAIR_TABLE_COLUMNS)
+        wide = pair_rows(self.platform, self.primary, self.cfg, self.hot_ledger_ids).select(
+            *PAIR_TABLE_COLUMNS)
         return self._shared("pairs", wide)
 
+    @cached_property
+    def hot_ledger_ids(self) -> DataFrame:
+        """transaction_ids holding a large share of ledger rows (at most 1 / HOT_SHARE)."""
+        return self._shared("hot_ledger_ids", hot_keys(self.platform, "transaction_id"))
+
     @cached_property
     def hot_bank_ids(self) -> DataFrame:
         """transaction_ids holding a large share of bank rows (at most 1 / HOT_SHARE)."""
