@@ -64,8 +64,9 @@ def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig,
 
     This wide form feeds match_pairs, the unmatched list, the cutoff, rounding
     and mismatch detectors, so the ledger is joined to the settlements once.
-    Ledger ids holding a large share of rows (hot, see skew.hot_keys) meet
-    their settlement by broadcast.
+    With hot given (ledger ids holding a large share of rows, see
+    skew.hot_keys), those ids meet their settlement by broadcast; without it
+    this is a plain join and adaptive execution splits skewed partitions.
     """
     b = primary.select(
         "transaction_id",
@@ -77,7 +78,9 @@ def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig,
         F.col("file_id").alias("bank_file_id"),
         F.col("line_no").alias("bank_line_no"),
     )
-    j = split_join(platform.withColumnRenamed("status", "ledger_status"), b, "transaction_id", "left", hot)
+    ledger = platform.withColumnRenamed("status", "ledger_status")
+    j = (split_join(ledger, b, "transaction_id", "left", hot) if hot is not None
+         else ledger.join(b, "transaction_id", "left"))
     settled = F.col("bank_file_id").isNotNull()
     status = (F.when(~settled, F.lit(UNMATCHED_PLATFORM))
               .when(F.col("transaction_month") != month_key("bank_settled_at"), F.lit(TIMING_GAP))

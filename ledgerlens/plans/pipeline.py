@@ -125,8 +125,15 @@ class Reconciliation:
         return self._shared("pairs", wide)
 
     @cached_property
-    def hot_ledger_ids(self) -> DataFrame:
-        """transaction_ids holding a large share of ledger rows (at most 1 / HOT_SHARE)."""
+    def hot_ledger_ids(self) -> DataFrame | None:
+        """transaction_ids holding a large share of ledger rows (at most 1 / HOT_SHARE).
+
+        None for a one-off lazy query, where the extra passes over an
+        unmaterialised ledger would cost more than they save; its join then
+        relies on adaptive skew splitting.
+        """
+        if self.writer is None and not self.materialize:
+            return None
         return self._shared("hot_ledger_ids", hot_keys(self.platform, "transaction_id"))
 
     @cached_property
