@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, packing, simhash, token_counts, warc
+from ledgerlens.llm import decontaminate, packing, simhash, substring_dedup, token_counts, warc
 from ledgerlens.llm.shared import new_path
 
 
@@ -57,3 +57,9 @@ def token_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document, and how much of it fits into 512 tokens."""
     counted = token_counts.count_prefix_tokens(documents(spark, tables), tokenizer_path(), budget=512)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "fitting_chars")
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how many words repeat passages of earlier documents, and a digest of the rest."""
+    kept = substring_dedup.remove_repeated_passages(documents(spark, tables))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

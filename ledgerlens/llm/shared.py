@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Bytes of text handled at once inside a task; a longer text is handled alone.
 SLICE_BYTES = 2 << 20
@@ -113,3 +114,22 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
     prefix = _BYTES.prefix(_BYTE_VALUES[data])
     return _BYTES.stretch(prefix, starts, ends), np.searchsorted(starts, offsets)
+
+
+# Bits of the bitmap that tells rows without a partner before a join. Its size is fixed: with very
+# many keys it only sorts out fewer rows.
+BITMAP_BITS = 1 << 24
+
+
+def with_possible(df: DataFrame, keys: DataFrame, columns: list[str], flag: str) -> DataFrame:
+    """df with a boolean column: false only where no row of keys has equal values in the columns.
+
+    Long texts without a partner then need not be shuffled to a join.
+    """
+    place = F.pmod(F.xxhash64(*columns), F.lit(BITMAP_BITS))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    bitmap = keys.select(place.alias("place")).select(F.shiftright("place", 6).alias("word"), bit.alias("bit")).groupBy(
+        "word").agg(F.bit_or("bit").alias("bits"))
+    marked = df.withColumn("place", place).withColumn("word", F.shiftright("place", 6))
+    marked = marked.join(F.broadcast(bitmap), "word", "left")
+    return marked.withColumn(flag, F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("place", "word", "bits")
