@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, packing, simhash, substring_dedup, token_counts, warc
+from ledgerlens.llm import decontaminate, language_id, line_dedup, packing, simhash, substring_dedup, token_counts, warc
 from ledgerlens.llm.shared import new_path
 
 
@@ -63,3 +63,17 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, how many words repeat passages of earlier documents, and a digest of the rest."""
     kept = substring_dedup.remove_repeated_passages(documents(spark, tables))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the multi-line chunks that an earlier one has."""
+    left = line_dedup.without_repeated_chunks(documents(spark, tables))
+    return left.select("row.doc_id", "text", "n_lines", "n_removed")
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, tables)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_id.identify_languages(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

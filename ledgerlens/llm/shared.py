@@ -104,6 +104,11 @@ SEQUENCE = _Roller(0xC2B2AE3D27D4EB4F)
 SECOND = _Roller(0x165667B19E3779F9)
 
 
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes."""
+    return _BYTES.stretch(_BYTES.prefix(_BYTE_VALUES[data]), starts, ends)
+
+
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words (split at ASCII white space) of all texts in a row,
     and where each text's words begin (one more entry than texts)."""
@@ -112,8 +117,7 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    prefix = _BYTES.prefix(_BYTE_VALUES[data])
-    return _BYTES.stretch(prefix, starts, ends), np.searchsorted(starts, offsets)
+    return stretch_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 # Bits of the bitmap that tells rows without a partner before a join. Its size is fixed: with very
