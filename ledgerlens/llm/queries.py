@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, language_id, line_dedup, packing, simhash, substring_dedup, token_counts, warc
+from ledgerlens.llm import (
+    decontaminate, language_id, licenses, line_dedup, packing, quality, simhash, substring_dedup, token_counts, warc)
 from ledgerlens.llm.shared import new_path
 
 
@@ -77,3 +78,15 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language_id.identify_languages(docs, language_id.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Text statistics of every document, and whether it passes the base rules and lies within its group."""
+    found = quality.quality_verdicts(documents(spark, tables))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept", "distance")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The license notices that documents contain."""
+    return licenses.scan_licenses(documents(spark, tables))

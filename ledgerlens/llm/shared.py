@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text handled at once inside a task; a longer text is handled alone.
@@ -137,3 +137,10 @@ def with_possible(df: DataFrame, keys: DataFrame, columns: list[str], flag: str)
     marked = df.withColumn("place", place).withColumn("word", F.shiftright("place", 6))
     marked = marked.join(F.broadcast(bitmap), "word", "left")
     return marked.withColumn(flag, F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("place", "word", "bits")
+
+
+def without_keys(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
+    """The rows of docs whose key is not among the keys (column `key`) of gone; null keys stay. Only rows that may go are shuffled."""
+    rows = with_possible(docs.select(F.struct("*").alias("row"), key.alias("key")), gone, ["key"], "possible")
+    left = rows.where("possible").join(gone, "key", "left_anti").select("row")
+    return left.unionByName(rows.where("not possible").select("row")).select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.shared import kept, raw_bytes, slices
+from ledgerlens.llm.shared import kept, raw_bytes, slices, without_keys
 
 # Blocks of a fingerprint. Buckets agree in all but `radius` blocks, so with 8 blocks and 2 bits
 # a bucket holds at most 2^16 different fingerprints, however large the corpus is.
@@ -187,3 +187,10 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2,
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = kept(rooted.join(named, "root").select("fingerprint", "component_id"), "classes")
     return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def one_per_group(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of docs whose id is the smallest of their group of near-duplicates, with all their columns. Null ids stay."""
+    found = near_duplicates(docs, shingle_words=shingle_words, radius=radius, id_col=id_col, text_col=text_col)
+    gone = kept(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("key")).distinct(), "near-duplicates")
+    return without_keys(docs, docs[id_col], gone)
