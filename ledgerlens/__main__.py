@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerlens")
-    parser.add_argument("command", choices=["reconcile", "summary", "export", "stream"])
-    parser.add_argument("tables_dir", help="folder holding landed_files, ledger_lines, bank_lines")
+    parser.add_argument("command", choices=["reconcile", "reconcile-csv", "summary", "export", "stream"])
+    parser.add_argument("tables_dir", help="folder holding landed_files, ledger_lines, bank_lines; for reconcile-csv, CSV files in ledger/ and bank/")
     parser.add_argument("--period", default="2025-01")
     parser.add_argument("--all-types", action="store_true",
                         help="keep unmatched settlements and amount mismatches (primary filter off)")
@@ -35,6 +35,10 @@ def main(argv=None) -> None:
                                   primary_only=not args.all_types)
         print(f"{findings.count()} findings stored")
         _print_summary(jobs.saved_run(spark))
+    elif args.command == "reconcile-csv":
+        findings = jobs.reconcile_csv_files(spark, f"{args.tables_dir}/ledger", f"{args.tables_dir}/bank",
+                                            period=args.period, primary_only=not args.all_types)
+        print(f"{findings.count()} findings stored")
     elif args.command == "summary":
         _print_summary(jobs.saved_run(spark))
     elif args.command == "export":

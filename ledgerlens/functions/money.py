@@ -15,12 +15,17 @@ AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 # represent forms such as '0E40', so they are recognised first.
 ZERO_PATTERN = r"^[+-]?0+(\.0*)?([eE][+-]?[0-9]+)?$"
 
+# Past the 18 fraction digits that the exact decimal holds, only whether anything follows matters.
+LONG_FRACTION = r"^([^.]*\.[0-9]{17})[0-9]*[1-9][0-9]*"
+
 
 def parse_amount(c: Column | str) -> Column:
     """Text amount to decimal(18,2), rounded half-even; null when not a number
     or beyond decimal(18,2)."""
     s = strip_ws(c)
-    exact = s.try_cast("decimal(38,18)")
+    # A 1 as the 18th digit stands for all that follows, so a cut-off tail can't make a tie or round twice.
+    cut = F.when(F.length(s) > 19, F.regexp_replace(s, LONG_FRACTION, "$11")).otherwise(s)
+    exact = cut.try_cast("decimal(38,18)")
     return (F.when(s.rlike(ZERO_PATTERN), F.lit(0).cast(MONEY))
             .when(s.rlike(AMOUNT_PATTERN), F.bround(exact, 2).try_cast(MONEY)))
 

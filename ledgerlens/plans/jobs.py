@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ReconConfig
 from ledgerlens.operators import analytics as A
+from ledgerlens.operators import detectors as D
 from ledgerlens.operators import matching as M
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import summary as S
 from ledgerlens.plans.pipeline import Reconciliation, run_and_store
 from ledgerlens.schemas import BANK, PLATFORM, SUMMARY_COLUMNS
 from ledgerlens.sources import sinks
+from ledgerlens.sources.csv_landing import land_csv_files
 from ledgerlens.sources.landed import read_landed
 from ledgerlens.sources.loaders import ingest
 from ledgerlens.sources.store import RunStore
-from ledgerlens.sources.validation import checked_bank_lines, checked_platform_lines
+from ledgerlens.sources.validation import checked_bank_lines, checked_platform_lines, quarantine
 from ledgerlens.sources.validation import rejected_lines as _rejected_lines
 from ledgerlens.sources.validation import required_columns as _required_columns
 
@@ -51,14 +53,21 @@ def _publish(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
 def load_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, typed ledger rows of accepted platform files, written as a table.
 
-    Rejected files' lines go to the quarantine (rejected_lines).
+    Rejected files' lines are written as the table platform-quarantine.
     """
-    return _publish(spark, "platform", ingest(read_landed(spark, tables_dir), bank=False).platform)
+    loaded = ingest(read_landed(spark, tables_dir), bank=False)
+    _publish(spark, "platform-quarantine", quarantine(loaded.checked_platform, None, loaded.status, loaded.file_rows))
+    return _publish(spark, "platform", loaded.platform)
 
 
 def load_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned, typed settlement rows of accepted bank files, written as a table."""
-    return _publish(spark, "bank", ingest(read_landed(spark, tables_dir), platform=False).bank)
+    """Cleaned, typed settlement rows of accepted bank files, written as a table.
+
+    Rejected files' lines are written as the table bank-quarantine.
+    """
+    loaded = ingest(read_landed(spark, tables_dir), platform=False)
+    _publish(spark, "bank-quarantine", quarantine(None, loaded.checked_bank, loaded.status, loaded.file_rows))
+    return _publish(spark, "bank", loaded.bank)
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +216,9 @@ def rounding_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rec(spark, tables_dir).duplicates.drop("settlement_date")
+    """Surplus payments, from the bank side alone."""
+    rec = _rec(spark, tables_dir)
+    return D.duplicate_settlements(rec.bank, rec.primary, rec.hot_bank_ids).drop("settlement_date")
 
 
 def orphan_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,10 +283,17 @@ def reconcile(spark: SparkSession, tables_dir: str, period: str = "2025-01",
     """The whole run, stored: returns the final findings in seq order."""
     cfg = ReconConfig(period=period, cutoff_limit=cutoff_limit,
                       suppress_rounding=suppress_rounding, primary_only=primary_only)
-    rec = run_and_store(read_landed(spark, tables_dir), cfg, RunStore.for_session(spark))
+    rec = run_and_store(read_landed(spark, tables_dir), cfg, RunStore.for_session(spark), tables_dir)
     return rec.findings
 
 
+def reconcile_csv_files(spark: SparkSession, platform_paths, bank_paths, **params) -> DataFrame:
+    """The whole run, stored, straight from uploaded CSV files (paths, folders or lists of them)."""
+    store = RunStore.for_session(spark)
+    landed = land_csv_files(spark, platform_paths, bank_paths)
+    return run_and_store(landed, ReconConfig(**params), store).findings
+
+
 def reconcile_full_findings(spark: SparkSession, tables_dir: str, period: str = "2025-01") -> DataFrame:
     """The whole run with the primary-type filter off, stored."""
     return reconcile(spark, tables_dir, period=period, primary_only=False)
@@ -284,16 +302,20 @@ def reconcile_full_findings(spark: SparkSession, tables_dir: str, period: str =
 def saved_run(spark: SparkSession, tables_dir: str | None = None) -> DataFrame:
     """The latest stored run's summary with its run_timestamp; an error if none is stored.
 
-    tables_dir is accepted for a uniform signature; the stored run is read as is.
+    With tables_dir, the latest run of those tables. Findings and pairs are opened too, so a
+    run that lacks one of its tables is an error as well.
     """
     store = RunStore.for_session(spark)
-    run_id, _ = store.latest()
+    run_id, _ = store.latest(tables=tables_dir)
+    for table in ("findings", "pairs"):
+        store.read(table, run_id)
     summary_df = spark.read.parquet(f"{store.root}/runs/{run_id}/summary")
     return summary_df.select(*SUMMARY_COLUMNS, "run_timestamp")
 
 
-def saved_findings(spark: SparkSession) -> DataFrame:
-    return RunStore.for_session(spark).read("findings")
+def saved_findings(spark: SparkSession, tables_dir: str | None = None) -> DataFrame:
+    store = RunStore.for_session(spark)
+    return store.read("findings", store.latest(tables=tables_dir)[0])
 
 
 def saved_pairs(spark: SparkSession) -> DataFrame:
@@ -313,11 +335,11 @@ def unmatched_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.type_breakdown(final_findings(spark, tables_dir))
+    return S.type_breakdown(_rec(spark, tables_dir).kept)
 
 
 def severity_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.severity_breakdown(final_findings(spark, tables_dir))
+    return S.severity_breakdown(_rec(spark, tables_dir).kept)
 
 
 def summary(spark: SparkSession, tables_dir: str, period: str = "2025-01") -> DataFrame:
@@ -345,7 +367,7 @@ def list_findings(spark: SparkSession, tables_dir: str | None = None,
                   discrepancy_type: str | None = None, severity: str | None = None,
                   limit: int = 100, offset: int = 0) -> DataFrame:
     """A page of the latest stored run's findings; an error if none is stored."""
-    return R.list_findings(saved_findings(spark), discrepancy_type, severity, limit, offset)
+    return R.list_findings(saved_findings(spark, tables_dir), discrepancy_type, severity, limit, offset)
 
 
 def search_findings(spark: SparkSession, tables_dir: str, types=(), severities=(),
@@ -367,7 +389,7 @@ def variance_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def variance_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.variance_by_type(final_findings(spark, tables_dir))
+    return R.variance_by_type(_rec(spark, tables_dir).kept)
 
 
 def matched_report(spark: SparkSession, tables_dir: str, page: int = 0) -> DataFrame:
@@ -407,7 +429,7 @@ def export_report_csv(spark: SparkSession, tables_dir: str, path: str | None = N
 # analytics -----------------------------------------------------------------
 
 def batch_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.batch_exposure(final_findings(spark, tables_dir, primary_only=False))
+    return A.batch_exposure(_rec(spark, tables_dir, primary_only=False).kept)
 
 
 def settlement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from ledgerlens.schemas import BANK, FINAL_COLUMNS, PLATFORM
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.landed import LandedTables
 from ledgerlens.sources.loaders import clean_bank, clean_platform
-from ledgerlens.sources.store import RunStore, RunWriter
+from ledgerlens.sources.store import FULL, STANDARD, RunStore, RunWriter
 from ledgerlens.sources.validation import (
     accepted_lines, checked_bank_lines, checked_platform_lines, file_status, quarantine,
 )
@@ -125,15 +125,11 @@ class Reconciliation:
         return self._shared("pairs", wide)
 
     @cached_property
-    def hot_ledger_ids(self) -> DataFrame | None:
+    def hot_ledger_ids(self) -> DataFrame:
         """transaction_ids holding a large share of ledger rows (at most 1 / HOT_SHARE).
 
-        None for a one-off lazy query, where the extra passes over an
-        unmaterialised ledger would cost more than they save; its join then
-        relies on adaptive skew splitting.
+        Adaptive execution can't split them: the settlement side reaches the join through a window.
         """
-        if self.writer is None and not self.materialize:
-            return None
         return self._shared("hot_ledger_ids", hot_keys(self.platform, "transaction_id"))
 
     @cached_property
@@ -229,7 +225,8 @@ class Reconciliation:
             self.findings, self.orphans))
 
 
-def run_and_store(landed: LandedTables, cfg: ReconConfig, store: RunStore) -> Reconciliation:
+def run_and_store(landed: LandedTables, cfg: ReconConfig, store: RunStore,
+                  tables: str | None = None) -> Reconciliation:
     """Run a reconciliation, write every output under a new run and publish it.
 
     The previous run stays the latest until this one has written everything.
@@ -240,5 +237,5 @@ def run_and_store(landed: LandedTables, cfg: ReconConfig, store: RunStore) -> Re
     rec.pairs
     rec.findings
     rec.summary
-    rec.writer.commit()
+    rec.writer.commit(STANDARD if cfg.primary_only else FULL, tables)
     return rec

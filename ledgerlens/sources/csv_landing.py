@@ -1,19 +1,14 @@
 """Landing uploaded CSV files as the landed tables.
 
-An upload is one ledger export or one bank settlement file. Each file is read
-whole by one task (an upload covers one business day), its first line is the
-header as written, and its data lines are numbered from 1 by their position
-in the file. Fields are bound to columns by header name, so reordered and
-extra columns are fine and a missing column is null on every line. Blank
-lines are skipped. Every value stays text; validation happens downstream.
-
-Known limit: a quoted field that spans several physical lines is not
-supported, since lines are split before fields are parsed.
+An upload is one ledger export or one bank settlement file. Its first record is the header as
+written; the records after it are numbered from 1. Fields are bound to columns by exact header
+name, so reordered, extra and unnamed columns are fine, and a missing column is null on every line.
+Quoted fields may span lines. Every value stays text; validation happens downstream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import BANK, PLATFORM
@@ -25,48 +20,51 @@ LEDGER_FIELDS = ("transaction_id", "customer_id", "type", "status", "transaction
                  "currency", "description")
 BANK_FIELDS = ("settlement_id", "batch_id", "transaction_id", "settlement_date", "type",
                "gross_amount", "processor_fee", "net_amount", "narrative")
-# Widest header accepted; fields beyond it are ignored.
-MAX_FIELDS = 32
-_FIELD_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+# Uploads follow the usual CSV rules: quotes inside a quoted field are doubled.
+CSV_OPTIONS = {"multiLine": "true", "quote": '"', "escape": '"', "header": "false", "maxColumns": "1000000"}
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELD_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+def _widest_header(spark: SparkSession, paths) -> int:
+    """Fields of the widest header: at most one more than its commas."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return first.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","))))).first()[0] or 0
 
 
-def _uploads(spark: SparkSession, paths, side: str) -> DataFrame:
-    raw = (spark.read.text(paths, wholetext=True)
-           .select(F.col("_metadata.file_path").alias("file_name"),
+def _records(spark: SparkSession, paths) -> DataFrame:
+    """Every record of every file, numbered from 0 (the header), with its fields as an array."""
+    names = [f"c{i}" for i in range(_widest_header(spark, paths) + 1)]
+    raw = (spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{n} string" for n in names)).csv(paths)
+           .select(F.array(*names).alias("fields"), F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_modification_time").alias("received_at"),
-                   F.split(F.regexp_replace("value", "\r\n", "\n"), "\n").alias("lines")))
-    header = F.transform(
-        F.filter(_fields(F.element_at("lines", 1)), lambda x: x.isNotNull()),
-        lambda x: F.trim(x))
-    return raw.select(
-        F.xxhash64("file_name").alias("file_id"), F.lit(side).alias("side"), "file_name",
-        "received_at", header.alias("header"), "lines")
+                   F.monotonically_increasing_id().alias("at")))
+    in_file = Window.partitionBy("file_name").orderBy("at")
+    return raw.withColumn("line_no", F.row_number().over(in_file).cast("bigint") - 1).withColumn(
+        "file_id", F.xxhash64("file_name"))
+
+
+def _uploads(records: DataFrame, side: str) -> DataFrame:
+    """The header of each file. Unnamed columns keep their place; those after the last name are left out."""
+    names = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
+    last = F.array_max(F.transform(names, lambda name, i: F.when(name != "", i + 1).otherwise(0)))
+    return records.where("line_no = 0").select(
+        "file_id", F.lit(side).alias("side"), "file_name", "received_at", F.slice(names, 1, last).alias("header"))
 
 
-def _lines(uploads: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    body = uploads.select("file_id", "header", F.posexplode(
-        F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "text"))
-    body = (body.filter(F.trim("text") != "")
-            .select("file_id", "header", "pos", _fields(F.col("text")).alias("fields")))
-    cols = []
-    for n in names:
-        idx = F.array_position("header", n).cast("int")
-        cols.append(F.when(idx > 0, F.element_at("fields", F.greatest(idx, F.lit(1)))).alias(n))
-    return body.select("file_id", (F.col("pos") + 1).cast("bigint").alias("line_no"), *cols,
+def _lines(records: DataFrame, uploads: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    body = records.where("line_no > 0").join(uploads.select("file_id", "header"), "file_id")
+    place = lambda name: F.nullif(F.array_position("header", F.lit(name)).cast("int"), F.lit(0))
+    return body.select("file_id", "line_no", *[F.get("fields", place(n) - 1).alias(n) for n in names],
                        F.current_timestamp().alias("ingested_at"))
 
 
 def land_csv_files(spark: SparkSession, platform_paths, bank_paths, source: str = "csv-upload") -> LandedTables:
     """Landed tables from CSV uploads: ledger exports and bank settlement files."""
     use_utc(spark)
-    p = _uploads(spark, platform_paths, PLATFORM)
-    b = _uploads(spark, bank_paths, BANK)
-    files = (p.drop("lines").unionByName(b.drop("lines"))
-             .withColumn("source", F.lit(source)))
-    return LandedTables(files=files, ledger_lines=_lines(p, LEDGER_FIELDS),
-                        bank_lines=_lines(b, BANK_FIELDS))
+    ledger, bank = _records(spark, platform_paths), _records(spark, bank_paths)
+    ledger_files, bank_files = _uploads(ledger, PLATFORM), _uploads(bank, BANK)
+    return LandedTables(files=ledger_files.unionByName(bank_files).withColumn("source", F.lit(source)),
+                        ledger_lines=_lines(ledger, ledger_files, LEDGER_FIELDS),
+                        bank_lines=_lines(bank, bank_files, BANK_FIELDS))

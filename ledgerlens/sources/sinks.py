@@ -44,7 +44,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv_back(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """An export read back as strings, by header name."""
+    """An export read back as strings, by header name, in the order it was written.
+
+    Part files are numbered in export order and each is read from top to bottom by one task.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .schema(schema).csv(path))
+            .schema(schema).csv(path)
+            .withColumns({"_file": F.col("_metadata.file_name"), "_row": F.monotonically_increasing_id()})
+            .orderBy("_file", "_row").select(*columns))

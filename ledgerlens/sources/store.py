@@ -18,7 +18,9 @@ from pyspark.sql.utils import AnalysisException
 from ledgerlens.session import configured_checkpoint_dir
 
 STORE_CONF = "spark.ledgerlens.store.dir"
-_COMMIT_SCHEMA = "run_id string, run_timestamp string"
+_COMMIT_SCHEMA = "run_id string, run_timestamp string, kind string, tables string"
+# Kinds of runs: findings after the primary-type filter, or all of them.
+STANDARD, FULL = "standard", "full"
 
 
 class NoStoredRun(RuntimeError):
@@ -46,10 +48,14 @@ class RunStore:
         run_id = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         return RunWriter(self, run_id, now)
 
-    def latest(self) -> tuple[str, datetime]:
+    def latest(self, kind: str = STANDARD, tables: str | None = None) -> tuple[str, datetime]:
+        """The last completed run of a kind, of the given input tables if named."""
         try:
             commits = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                       .json(f"{self.root}/commits"))
+                       .json(f"{self.root}/commits")
+                       .where(F.coalesce("kind", F.lit(STANDARD)) == kind))
+            if tables is not None:
+                commits = commits.where(F.col("tables") == tables)
             top = commits.orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc()).limit(1).collect()
         except AnalysisException as exc:
             raise NoStoredRun(f"no completed reconciliation run is stored under {self.root}") from exc
@@ -88,7 +94,7 @@ class RunWriter:
         stamped.write.mode("errorifexists").parquet(self.path(table))
         return self.store.spark.read.parquet(self.path(table)).drop("run_timestamp")
 
-    def commit(self) -> None:
+    def commit(self, kind: str = STANDARD, tables: str | None = None) -> None:
         record = self.store.spark.createDataFrame(
-            [(self.run_id, self.run_timestamp.isoformat())], _COMMIT_SCHEMA)
+            [(self.run_id, self.run_timestamp.isoformat(), kind, tables)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.store.root}/commits/{self.run_id}")

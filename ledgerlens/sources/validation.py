@@ -175,6 +175,8 @@ def status_from_stats(files: DataFrame, stats: DataFrame, sides=(PLATFORM, BANK)
         "file_id", "side", "file_name",
         missing_columns(F.col("side"), F.col("header")).alias("missing_columns"))
     per_file = stats.select("side", "file_id", "line_count", "bad_lines", "first_rule_idx")
+    if file_rows is not None:  # lines may name files that never landed
+        per_file = per_file.join(_small(f.select("side", "file_id"), file_rows), ["side", "file_id"], "left_semi")
     j = f.join(_small(per_file, file_rows), ["side", "file_id"], "left")
     line_rule = label_at(LINE_RULES, F.col("first_rule_idx"))
     failed = F.when(F.size("missing_columns") > 0, F.lit(RULE_COLUMNS)).otherwise(line_rule)
@@ -213,11 +215,13 @@ def accepted_lines(lines: DataFrame, status: DataFrame, side: str,
     return lines.join(_small(ok, file_rows), "file_id", "left_semi")
 
 
-def quarantine(checked_platform: DataFrame, checked_bank: DataFrame, status: DataFrame,
+def quarantine(checked_platform: DataFrame | None, checked_bank: DataFrame | None, status: DataFrame,
                file_rows: int | None = None) -> DataFrame:
-    """Checked lines of rejected files with the file's rule and the line's own."""
+    """Checked lines of rejected files, of the sides given, with the file's rule and the line's own."""
     out = None
     for side, checked in ((PLATFORM, checked_platform), (BANK, checked_bank)):
+        if checked is None:
+            continue
         bad = (status.filter((F.col("side") == side) & (F.col("status") == REJECTED))
                .select("file_id", F.col("failed_rule").alias("file_rule")))
         part = (checked.join(_small(bad, file_rows), "file_id", "inner")

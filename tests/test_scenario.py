@@ -1,6 +1,7 @@
-"""The small month-end scenario: nine clean payments and four planted anomalies.
+"""A small month with four clean payments and four kinds of trouble.
 
-All transactions, settlements and amounts are made up for the test.
+All transactions, settlements and amounts are made up for the test, and the expected results
+worked out by hand from the rules in the README.
 """
 
 from __future__ import annotations
@@ -13,16 +14,12 @@ import pytest
 from ledgerlens.plans import jobs
 from tests.landing import bank, ledger, write_landed
 
+# id, gross, fee, booked, settled
 CLEAN = [
-    ("P-001", "120.00", "3.48", "2025-01-02 10:00:00", "2025-01-03"),
-    ("P-002", "75.50", "2.19", "2025-01-03 11:00:00", "2025-01-04"),
-    ("P-003", "310.25", "9.00", "2025-01-05 09:30:00", "2025-01-06"),
-    ("P-004", "42.00", "1.22", "2025-01-07 16:45:00", "2025-01-08"),
-    ("P-005", "999.99", "29.00", "2025-01-08 08:00:00", "2025-01-09"),
-    ("P-006", "15.75", "0.46", "2025-01-09 13:15:00", "2025-01-10"),
-    ("P-007", "640.00", "18.56", "2025-01-10 10:00:00", "2025-01-11"),
-    ("P-008", "88.88", "2.58", "2025-01-15 12:00:00", "2025-01-16"),
-    ("P-012", "205.40", "5.96", "2025-01-20 14:00:00", "2025-01-21"),
+    ("tea-01", "18.40", "0.55", "2025-01-06 07:12:00", "2025-01-08"),
+    ("tea-02", "233.10", "6.80", "2025-01-06 21:40:00", "2025-01-08"),
+    ("tea-03", "57.95", "1.71", "2025-01-13 12:05:00", "2025-01-15"),
+    ("tea-04", "1320.00", "38.40", "2025-01-22 15:30:00", "2025-01-24"),
 ]
 
 
@@ -30,17 +27,20 @@ CLEAN = [
 def tables():
     ledger_rows = [ledger(t, g, f, d, e) for t, g, f, d, e in CLEAN]
     ledger_rows += [
-        ledger("P-009", "1972.49", "57.20", "2025-01-31 20:00:00", "2025-02-01"),
-        ledger("P-010", "500.00", "14.50", "2025-01-11 10:00:00", "2025-01-12"),
-        ledger("P-011", "1706.75", "49.50", "2025-01-11 09:00:00", "2025-01-12"),
+        ledger("cup-slow", "88.30", "2.60", "2025-01-29 11:00:00", "2025-01-31"),
+        ledger("pot-a", "106.00", "3.15", "2025-01-14 09:00:00", "2025-01-16"),
+        ledger("pot-b", "141.00", "4.20", "2025-01-14 09:05:00", "2025-01-16"),
+        ledger("tray-3x", "29.90", "0.90", "2025-01-17 17:20:00", "2025-01-19"),
     ]
-    bank_rows = [bank(f"SETL-{t[2:]}", t, g, f, e) for t, g, f, _, e in CLEAN]
+    bank_rows = [bank(f"in-{t}", t, g, f, e, batch="monday") for t, g, f, _, e in CLEAN]
     bank_rows += [
-        bank("SETL-010", "P-010", "500.00", "14.49", "2025-01-12"),
-        bank("SETL-011A", "P-011", "1706.75", "49.50", "2025-01-12", batch="BATCH-ERR"),
-        bank("SETL-011B", "P-011", "1706.75", "49.50", "2025-01-12", batch="BATCH-ERR"),
-        bank("SETL-GHOST", "TXN-GHOST", "-150.00", "0.00", "2025-01-14", type_="refund",
-             batch="BATCH-ERR"),
+        bank("in-slow", "cup-slow", "88.30", "2.60", "2025-02-03", batch="friday"),
+        bank("in-a", "pot-a", "106.00", "3.14", "2025-01-16", batch="monday"),
+        bank("in-b", "pot-b", "141.00", "4.19", "2025-01-16", batch="monday"),
+        bank("in-3", "tray-3x", "29.90", "0.90", "2025-01-21", batch="friday"),
+        bank("in-1", "tray-3x", "29.90", "0.90", "2025-01-19", batch="monday"),
+        bank("in-2", "tray-3x", "29.90", "0.90", "2025-01-20", batch="monday"),
+        bank("out-7", "lost-7", "-41.25", "0.00", "2025-01-27", type_="refund", batch="friday"),
     ]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     return write_landed(folder, {1: ledger_rows}, {2: bank_rows})
@@ -51,50 +51,50 @@ def test_four_findings_in_list_order(spark, tables):
     got = [(r.discrepancy_id, r.transaction_id, r.discrepancy_type, r.severity, r.platform_amount,
             r.bank_amount, r.delta, str(r.platform_date), str(r.bank_date), r.affected_batch)
            for r in rows]
+    money = Decimal
     assert got == [
-        ("DISC-00001", "P-009", "TIMING_GAP", "HIGH", Decimal("1972.49"), None,
-         Decimal("-1972.49"), "2025-01-31", "2025-02-01", None),
-        ("DISC-00002", "AGGREGATE", "ROUNDING_DIFFERENCE", "LOW", None, None, Decimal("-0.01"),
-         "None", "None", None),
-        ("DISC-00003", "P-011", "DUPLICATE_ENTRY", "HIGH", Decimal("1706.75"), Decimal("1706.75"),
-         Decimal("1706.75"), "2025-01-12", "2025-01-12", "BATCH-ERR"),
-        ("DISC-00004", "TXN-GHOST", "ORPHAN_REFUND", "CRITICAL", None, Decimal("-150.00"),
-         Decimal("-150.00"), "None", "2025-01-14", "BATCH-ERR"),
+        ("DISC-00001", "cup-slow", "TIMING_GAP", "HIGH", money("88.30"), money("88.30"), money("0.00"),
+         "2025-01-29", "2025-02-03", "friday"),
+        ("DISC-00002", "AGGREGATE", "ROUNDING_DIFFERENCE", "LOW", None, None, money("-0.02"), "None", "None", None),
+        ("DISC-00003", "tray-3x", "DUPLICATE_ENTRY", "HIGH", money("29.90"), money("29.90"), money("29.90"),
+         "2025-01-19", "2025-01-20", "monday"),
+        ("DISC-00004", "lost-7", "ORPHAN_REFUND", "CRITICAL", None, money("-41.25"), money("-41.25"),
+         "None", "2025-01-27", "friday"),
     ]
-    assert rows[1].contributing_count == 1 and rows[1].contributing_transactions == ["P-010"]
-    assert rows[2].original_settlement_id == "SETL-011A"
-    assert rows[2].duplicate_settlement_id == "SETL-011B"
+    assert rows[1].contributing_transactions == ["pot-a", "pot-b"]
+    assert (rows[2].original_settlement_id, rows[2].duplicate_settlement_id) == ("in-1", "in-2")
 
 
 def test_explanations_state_the_facts(spark, tables):
     rows = {r.transaction_id: r for r in jobs.final_findings(spark, tables).collect()}
-    timing = rows["P-009"]
-    assert "P-009" in timing.explanation and "2025-01-31" in timing.explanation
-    assert "January 2025" in timing.explanation and "$1,972.49" in timing.explanation
-    assert "February 2025" in timing.resolution_hint
+    facts = {"cup-slow": ["cup-slow", "2025-01-29", "2025-02-03"], "AGGREGATE": ["2 ", "$0.02"],
+             "tray-3x": ["in-1", "in-2", "monday", "$29.90"], "lost-7": ["lost-7", "$41.25"]}
+    for tid, parts in facts.items():
+        assert all(p in rows[tid].explanation for p in parts), rows[tid].explanation
     assert "DISC-00002" in rows["AGGREGATE"].resolution_hint
-    dup = rows["P-011"].explanation
-    assert "SETL-011A" in dup and "SETL-011B" in dup and "BATCH-ERR" in dup
-    assert "$150.00" in rows["TXN-GHOST"].explanation
 
 
 def test_summary(spark, tables):
     s = jobs.summary(spark, tables).collect()[0]
-    platform_gross = sum(Decimal(g) for _, g, _, _, _ in CLEAN) + Decimal("1972.49") + \
-        Decimal("500.00") + Decimal("1706.75")
-    bank_gross = sum(Decimal(g) for _, g, _, _, _ in CLEAN) + Decimal("500.00") + \
-        2 * Decimal("1706.75") - Decimal("150.00")
-    assert (s.platform_transaction_count, s.bank_settlement_count) == (12, 13)
-    assert s.matched_count == 11 and s.unmatched_platform_count == 1
-    assert s.unmatched_bank_count == 2  # one orphan refund plus one surplus payment
-    assert s.platform_gross_total == platform_gross and s.bank_gross_total == bank_gross
-    assert s.net_variance == bank_gross - platform_gross
-    assert s.reconciliation_rate == 91.7
-    assert s.discrepancy_count == 4
+    assert (s.platform_transaction_count, s.bank_settlement_count) == (8, 11)
+    assert (s.matched_count, s.unmatched_platform_count, s.pending_count, s.settled_count) == (7, 0, 0, 8)
+    assert s.unmatched_bank_count == 3  # one orphan refund and two surplus payments
+    assert (s.platform_gross_total, s.bank_gross_total) == (Decimal("1994.65"), Decimal("2013.20"))
+    assert s.net_variance == Decimal("18.55")
+    assert s.reconciliation_rate == 87.5
     assert s.severity_breakdown == {"LOW": 1, "MEDIUM": 0, "HIGH": 2, "CRITICAL": 1}
-    assert s.discrepancy_breakdown == {"TIMING_GAP": 1, "ROUNDING_DIFFERENCE": 1,
-                                       "DUPLICATE_ENTRY": 1, "ORPHAN_REFUND": 1}
-    assert s.pending_count == 1 and s.settled_count == 11
+    assert s.discrepancy_breakdown == {"TIMING_GAP": 1, "ROUNDING_DIFFERENCE": 1, "DUPLICATE_ENTRY": 1, "ORPHAN_REFUND": 1}
+
+
+def test_grouped_figures(spark, tables):
+    """Small results written out: exposure per batch, money at stake and surplus payments."""
+    batches = {r.affected_batch: (r.findings, r.abs_delta, r.worst_severity) for r in jobs.batch_exposure(spark, tables).collect()}
+    assert batches["friday"] == (2, Decimal("41.25"), "CRITICAL")
+    assert batches["monday"] == (1, Decimal("29.90"), "HIGH")
+    assert {r.type_label: r.abs_delta for r in jobs.variance_impact(spark, tables).collect()} == {
+        "TIMING GAP": 0, "ROUNDING DIFFERENCE": Decimal("0.02"), "DUPLICATE ENTRY": Decimal("29.90"), "ORPHAN REFUND": Decimal("41.25")}
+    surplus = jobs.duplicate_settlements(spark, tables).collect()
+    assert sorted((r.original_settlement_id, r.duplicate_settlement_id) for r in surplus) == [("in-1", "in-2"), ("in-1", "in-3")]
 
 
 def test_breakdowns_sum_to_findings(spark, tables):
@@ -107,7 +107,7 @@ def test_breakdowns_sum_to_findings(spark, tables):
 
 def test_clean_data_gives_no_findings(spark):
     ledger_rows = [ledger(t, g, f, d, e) for t, g, f, d, e in CLEAN]
-    bank_rows = [bank(f"SETL-{t[2:]}", t, g, f, e) for t, g, f, _, e in CLEAN]
+    bank_rows = [bank(f"in-{t}", t, g, f, e) for t, g, f, _, e in CLEAN]
     folder = write_landed(tempfile.mkdtemp(prefix="run-", dir="/tmp"), {1: ledger_rows}, {2: bank_rows})
     assert jobs.final_findings(spark, folder).count() == 0
     h = jobs.headline_metrics(spark, folder).collect()[0]
@@ -135,8 +135,8 @@ def test_generated_explanations_fall_back_to_template(spark, tables):
                 for t, i in zip(facts["discrepancy_type"], facts["transaction_id"])]
 
     rows = {r.transaction_id: r for r in jobs.generated_explanations(spark, tables, short_note).collect()}
-    assert rows["P-009"].explanation == "timing_gap on P-009"
-    assert rows["P-009"].explanation_source == "model"
+    assert rows["cup-slow"].explanation == "timing_gap on cup-slow"
+    assert rows["cup-slow"].explanation_source == "model"
     assert rows["AGGREGATE"].explanation == plain["AGGREGATE"].explanation
     assert rows["AGGREGATE"].explanation_source == "template"
 
@@ -194,3 +194,14 @@ def test_reading_before_any_run_is_an_error(spark):
     empty = RunStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
     with pytest.raises(NoStoredRun):
         empty.latest()
+
+
+def test_full_runs_leave_the_standard_result(spark, tables):
+    from ledgerlens.sources.store import RunStore
+
+    jobs.reconcile(spark, tables)
+    store = RunStore.for_session(spark)
+    before = store.latest()
+    jobs.reconcile_full_findings(spark, tables)
+    assert store.latest() == before == store.latest(tables=tables)
+    assert store.latest("full") != before
