@@ -28,7 +28,9 @@ REJECTED_SHARE = 1e-6
 
 # Fewer documents than this don't give estimates of their own.
 LEAST_GROUP = 200
-MOST_STEPS = 12
+
+# Refinements of each estimate. A fixed number, so the work per document is the same for any corpus.
+STEPS = 6
 
 
 def chi_square(x: float, freedom: int) -> float:
@@ -121,7 +123,7 @@ def least_determinant_estimates(points: DataFrame) -> DataFrame:
 
     Two starts take the points nearest to the medians, by all features together and by the worst one. Each step
     fits centre and covariance to the nearest CORE_SHARE of a group and measures anew, which never raises
-    the determinant. After two steps the start with the smaller one goes on until it stays.
+    the determinant. After two steps the start with the smaller one goes on for STEPS more.
     """
     names = [*FEATURES]
     medians = points.groupBy("group").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"mid_{c}") for c in names])
@@ -135,11 +137,8 @@ def least_determinant_estimates(points: DataFrame) -> DataFrame:
     found = kept(_estimates(_core(_distance(points.join(found, "group")), both), both), "estimates")
     best = found.groupBy("group").agg(F.min_by("start", "determinant").alias("start"))
     found = kept(found.join(best, both).drop("start"), "estimates")
-    for _ in range(MOST_STEPS):
-        before, found = found, kept(_estimates(_core(_distance(points.join(found, "group")), ["group"]), ["group"]), "estimates")
-        change = found.join(before.select("group", F.col("determinant").alias("old")), "group").agg(F.max(F.abs(F.col("determinant") - F.col("old"))))
-        if (change.first()[0] or 0) < 1e-3:
-            break
+    for _ in range(STEPS):
+        found = kept(_estimates(_core(_distance(points.join(found, "group")), ["group"]), ["group"]), "estimates")
     return found
 
 
