@@ -46,15 +46,17 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def code_lengths(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits of every symbol in every context of ORDER symbols, given how often each occurred."""
+    """Code length of every symbol in every context of ORDER symbols, given how often each occurred, in 1/UNIT bits."""
     longest = np.zeros(SYMBOLS ** (ORDER + 1), dtype=np.float32)
     longest[keys] = counts
     by_order = [longest.reshape(-1, SYMBOLS)]
     for _ in range(ORDER):
         by_order.append(by_order[-1].reshape(SYMBOLS, -1, SYMBOLS).sum(axis=0))
     known = np.full((1, SYMBOLS), 1 / SYMBOLS, dtype=np.float32)
+    lengths = np.empty_like(longest, dtype=np.uint16).reshape(-1, SYMBOLS)
     for seen in reversed(by_order):
-        shorter, known = known, np.empty_like(seen)
+        final = seen is by_order[0]
+        shorter, known = known, None if final else np.empty_like(seen)
         for begin in range(0, len(seen), len(shorter)):
             n = seen[begin : begin + len(shorter)]
             total, distinct = n.sum(axis=1, keepdims=True), (n > 0).sum(axis=1, keepdims=True)
@@ -62,8 +64,12 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
             left = unseen.sum(axis=1, keepdims=True)
             escape = np.where(left > 0, distinct, 0)
             share = np.where(total > 0, escape / np.maximum(total + escape, 1), 1)
-            known[begin : begin + len(shorter)] = n / np.maximum(total + escape, 1) + share * unseen / np.maximum(left, 1e-30)
-    return -np.log2(np.maximum(known, 2.0**-60)).ravel()
+            chance = n / np.maximum(total + escape, 1) + share * unseen / np.maximum(left, 1e-30)
+            if final:
+                lengths[begin : begin + len(shorter)] = np.round(-UNIT * np.log2(np.maximum(chance, 2.0**-60)))
+            else:
+                known[begin : begin + len(shorter)] = chance
+    return lengths.ravel()
 
 
 class FrozenTrees:
@@ -79,7 +85,7 @@ class FrozenTrees:
     def lengths(self) -> np.ndarray:
         table = np.empty((SYMBOLS ** (ORDER + 1), len(self.languages)), dtype=np.uint16)
         for i, language in enumerate(self.languages):
-            table[:, i] = np.round(code_lengths(*self.counts[language]) * UNIT)
+            table[:, i] = code_lengths(*self.counts[language])
         return table
 
     def bits(self, texts: list[bytes]) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.pretokens import ByteLevelEncoder
+from ledgerlens.llm.pretokens import encoder as shared_encoder
 from ledgerlens.llm.shared import kept, slices
 
 # Groups of large lengths, and the share of a sequence up to which a length counts as small.
@@ -158,7 +158,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelEncoder(described.value)
+        encoder = shared_encoder(described.value)
         task = TaskContext.get().partitionId()
         ranks: dict[int, int] = defaultdict(int)
         for batch in slices(batches, "text"):

@@ -19,7 +19,7 @@ import numpy as np
 LETTER, NUMBER, SIGN, SPACE, UNKNOWN = range(5)
 
 # Distinct pre-tokens a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def _kind(char: str, table: Any) -> int:
@@ -117,6 +117,12 @@ class Remembered(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> ByteLevelEncoder:
+    """One encoder for all tasks of a process."""
+    return ByteLevelEncoder(tokenizer_json)
+
+
 class ByteLevelEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledgerlens.llm.pretokens import SPACE, Remembered, byte_letters, cut, pretoken_starts
+from ledgerlens.llm.pretokens import REMEMBERED, SPACE, Remembered, byte_letters, cut, pretoken_starts
 from ledgerlens.llm.shared import slices
 
 
@@ -57,7 +57,7 @@ class PrefixCounter:
         the border comes before the merges that complete them. On equal ranks the left one is first."""
         key = (before, token)
         if key not in self.fits:
-            if len(self.fits) > 1_000_000:
+            if len(self.fits) > REMEMBERED:
                 self.fits.clear()
             self.fits[key] = self._stay_apart(before, token)
         return self.fits[key]
@@ -125,6 +125,12 @@ class PrefixCounter:
         return out
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(tokenizer_json: str) -> PrefixCounter:
+    """One counter for all tasks of a process, with what it remembers."""
+    return PrefixCounter(tokenizer_json)
+
+
 def tokens_before(steps: bytes | np.ndarray, n_chars: int) -> int:
     """Tokens of the first n_chars characters, from stored steps."""
     return int(np.frombuffer(steps, dtype=np.int8)[:n_chars].sum(dtype=np.int64))
@@ -150,7 +156,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_path: str, *, budget: int = 5
         described = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(described.value)
+        counter = prefix_counter(described.value)
         for rows in slices(batches, "text"):
             texts = [t or "" for t in rows.column("text").to_pylist()]
             steps = [counter.steps(t) for t in texts]

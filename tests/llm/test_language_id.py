@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_id
-from ledgerlens.llm.language_id import ORDER, SYMBOLS, code_lengths, contexts, identify_languages, train
+from ledgerlens.llm.language_id import ORDER, SYMBOLS, UNIT, code_lengths, contexts, identify_languages, train
 
 
 def full_distribution(history, size, counts):
@@ -26,7 +26,7 @@ def full_distribution(history, size, counts):
 
 def test_code_lengths_equal_a_plain_walk():
     keys, n = np.unique(contexts([b"banana bandana cabana", b"an ananas"])[0], return_counts=True)
-    table = code_lengths(keys, n).reshape(-1, SYMBOLS)
+    table = code_lengths(keys, n).reshape(-1, SYMBOLS) / UNIT
     assert np.allclose(np.exp2(-table).sum(axis=1), 1, atol=1e-3)
     split = lambda key: tuple(int(key) >> 6 * i & 63 for i in range(ORDER, -1, -1))
     counts = {split(k): int(c) for k, c in zip(keys, n, strict=True)}
