@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 END = "\r\n"
 VERSION = "WARC/1.1"
-# What stands between two records. Bodies never hold it: see _body().
-BETWEEN = END + END + VERSION + END
+# What each record begins with. Nothing else in an archive holds it: see _body() and write_archives().
+BEGIN = VERSION + END
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -39,8 +39,8 @@ def _record(kind: Column, record_id: Column, content_type: Column, body: Column,
 
 
 def _body(html: Column) -> Column:
-    """An HTTP response with the page as payload. A page that holds the text between two records is sent in
-    two kinds of chunks, so that no record ever contains it."""
+    """An HTTP response with the page as payload. A page that holds the text at which records begin is sent in
+    chunks that break it, so that no record ever contains it."""
     broken = F.lit(VERSION[:3]), F.lit(VERSION[3:])
     pieces = F.split(html, r"WARC/1\.1")
     last = F.size(pieces) - 1
@@ -67,7 +67,7 @@ def write_archives(pages: DataFrame, path: str, *, min_payload_bytes: int = 0, i
     Equal payloads are found by digest, so a payload that thousands of pages share is never gathered.
     Ids are expected to be unique and not null.
     """
-    page = pages.select(pages[id_col].alias("page"), F.regexp_replace(pages[url_col], r"\s", "%20").alias("url"),
+    page = pages.select(pages[id_col].alias("page"), F.regexp_replace(F.regexp_replace(pages[url_col], r"\s", "%20"), r"WARC/1\.1", "WARC%2F1.1").alias("url"),
                         F.coalesce(pages[html_col], F.lit("")).alias("html"))
     page = page.withColumn("key", F.when(F.octet_length("html") >= min_payload_bytes, F.sha2("html", 256))
                            .otherwise(F.concat(F.lit("page "), F.col("page"))))
@@ -111,7 +111,7 @@ def _whole(bodies: pd.Series) -> pd.Series:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per WARC record: its named fields and its block of Content-Length bytes."""
-    value = spark.read.option("lineSep", BETWEEN).text(path).where(F.octet_length("value") > 0)
+    value = spark.read.option("lineSep", BEGIN).text(path).where(F.octet_length("value") > 0)
     value = value.select("value", F.instr("value", END + END).alias("gap"))
     head = F.concat(F.col("value").substr(F.lit(1), F.col("gap") - 1), F.lit(END))
 
