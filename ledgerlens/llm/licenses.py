@@ -41,10 +41,16 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
+def _once(value: Column, make) -> Column:
+    """make(value), with value worked out once per row even where Spark moves the expression into a filter."""
+    return F.get(F.transform(F.array(value), make), 0)
+
+
 def _shingles(words: str, make) -> Column:  # make turns SHINGLE_WORDS columns into one
-    last = F.size(words) - SHINGLE_WORDS
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: make(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
-                  ).otherwise(F.array().cast("array<bigint>" if make is F.xxhash64 else "array<string>"))
+    none = F.array().cast("array<bigint>" if make is F.xxhash64 else "array<string>")
+    return _once(F.col(words), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
+        lambda i: make(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))).otherwise(none))
 
 
 def _joined(*words: Column) -> Column:
@@ -58,9 +64,10 @@ def _least_hashes(hashes: str | Column, bands: int) -> Column:
 
 def _windows(size: int) -> Column:
     """Windows of twice `size` shingles, each half overlapping the next, so that any `size` in a row are in one."""
-    return F.transform(F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(size)), lambda at: F.struct(
-        F.lit(size).alias("class"), at.alias("first_word"), F.slice("hashes", at + 1, 2 * size).alias("hashes"),
-        F.slice("words", at + 1, 2 * size + SHINGLE_WORDS - 1).alias("words")))
+    return _once(F.struct("hashes", "words"), lambda own: F.transform(
+        F.sequence(F.lit(0), F.size(own["hashes"]) - 1, F.lit(size)), lambda at: F.struct(
+            F.lit(size).alias("class"), at.alias("first_word"), F.slice(own["hashes"], at + 1, 2 * size).alias("hashes"),
+            F.slice(own["words"], at + 1, 2 * size + SHINGLE_WORDS - 1).alias("words"))))
 
 
 def bands_for(containment: float) -> int:
