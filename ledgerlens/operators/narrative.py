@@ -31,8 +31,8 @@ def explanation() -> Column:
     t = F.col("discrepancy_type")
     tid = _or("transaction_id", "an unknown transaction")
     timing = F.format_string(
-        "Transaction %s was recorded on %s but settled by the bank on %s, outside %s; "
-        "it is expected to clear in the next period. Amount in transit: %s.",
+        "The ledger has %s on %s and the bank on %s. Its money reached the bank outside %s, so the "
+        "two months' books differ until both are closed; %s is affected.",
         tid, _date("platform_date"), _date("bank_date"), month_name("platform_date"),
         money_text("delta"))
     rounding = F.format_string(
@@ -82,11 +82,11 @@ def resolution_hint() -> Column:
         "Escalate to treasury, trace reference %s with the bank and request a reversal of the "
         "refund.", tid)
     unmatched = F.lit(
-        "Check for chargebacks and manual transfers that explain this settlement; escalate if "
-        "it is still unexplained after 48 hours.")
+        "Find out who sent this money: chargebacks and transfers made by hand are the usual sources. "
+        "If nobody can say within 48 hours, raise it with treasury.")
     mismatch = F.format_string(
-        "Request an itemised settlement statement for %s and look for hidden fees or a "
-        "partial settlement.", tid)
+        "Compare %s line by line with the bank's own settlement detail; a fee taken from the gross "
+        "or a payment in parts would explain the gap.", tid)
     return (F.when(t == TIMING_GAP, timing).when(t == ROUNDING_DIFFERENCE, rounding)
             .when(t == DUPLICATE_ENTRY, duplicate).when(t == ORPHAN_REFUND, orphan)
             .when(t == UNMATCHED_SETTLEMENT, unmatched).when(t == AMOUNT_MISMATCH, mismatch)
