@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.shared import kept
+
 END = "\r\n"
 VERSION = "WARC/1.1"
 # What each record begins with. Nothing else in an archive holds it: see _body() and write_archives().
@@ -64,17 +66,18 @@ def write_archives(pages: DataFrame, path: str, *, min_payload_bytes: int = 0, i
 
     Of pages with equal payloads of at least min_payload_bytes, the one with the largest id becomes the
     response and the others revisit it. A null html is an empty payload; a null url has no target URI.
-    Equal payloads are found by digest, so a payload that thousands of pages share is never gathered.
+    Equal payloads are found by digest. The pages themselves are only shuffled if very many share payloads, and
+    then the copies of one payload can be dealt to several tasks.
     Ids are expected to be unique and not null.
     """
     page = pages.select(pages[id_col].alias("page"), F.regexp_replace(F.regexp_replace(pages[url_col], r"\s", "%20"), r"WARC/1\.1", "WARC%2F1.1").alias("url"),
                         F.coalesce(pages[html_col], F.lit("")).alias("html"))
     page = page.withColumn("key", F.when(F.octet_length("html") >= min_payload_bytes, F.sha2("html", 256))
                            .otherwise(F.concat(F.lit("page "), F.col("page"))))
-    first = page.groupBy("key").agg(F.max("page").alias("original"))
-    page = page.join(first, "key").withColumn("digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html"))))
+    shared = page.groupBy("key").agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    page = page.join(kept(shared, "shared-payloads"), "key", "left").withColumn("digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html"))))
     html, own, url = F.col("html"), _urn("response", F.col("page")), F.col("url")
-    revisit = F.col("page") != F.col("original")
+    revisit = F.coalesce(F.col("page") != F.col("original"), F.lit(False))
     request = F.concat(F.lit("GET "), F.coalesce(url, F.lit("/")), F.lit(f" HTTP/1.1{END}{END}"))
     body = F.when(revisit, F.lit(f"HTTP/1.1 200 OK{END}{END}")).otherwise(_body(html))
     records = F.array(
@@ -127,39 +130,42 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One row per capture: record_id, url, refers_to and digest of its response or revisit record, its payload,
-    and the request and metadata records as structs (null where an archive has none).
+    """One row per capture: record_id, type, url, refers_to and digest of its response or revisit record, its payload
+    with payload_bytes and payload_digest, and the request and metadata records as structs (null where an archive
+    has none).
 
     The payload is the HTTP body without transfer coding. A revisit has none of its own; see payload_facts().
+    The archives are read once, into a table from which each kind of record takes only the columns it needs.
     """
     records = read_records(spark, path)
     gap = F.instr(F.col("block").cast("string"), END + END)
     http = F.col("block").cast("string").substr(F.lit(1), gap)
     body = F.substring("block", F.octet_length(http) + 4, F.octet_length("block"))
-    chunked = http.rlike("(?i)transfer-encoding: *chunked")
-    captured = records.where(F.col("type").isin("response", "revisit")).select(
-        "record_id", "type", "url", "refers_to", "digest", body.alias("body"), chunked.alias("chunked"))
+    response = F.col("type") == "response"
+    chunked = response & http.rlike("(?i)transfer-encoding: *chunked")
+    names = ["type", "record_id", "concurrent_to", "refers_to", "url", "digest"]
+    parsed = records.select(*names, F.when(F.col("type").isin("request", "metadata"), F.col("block").cast("string")).alias("block"),
+                            F.when(response, body).alias("body"), chunked.alias("chunked"))
     payload = F.when(F.col("chunked"), _whole(F.when(F.col("chunked"), F.col("body")))).otherwise(F.col("body"))
-    captured = captured.select("record_id", "type", "url", "refers_to", "digest",
-                               F.when(F.col("type") == "response", payload).alias("payload"))
+    parsed = parsed.select(*names, "block", payload.alias("payload"))
+    parsed = kept(parsed.select("*", F.octet_length("payload").cast("long").alias("payload_bytes"),
+                                base32_sha1(F.col("payload")).alias("payload_digest")), "records")
 
     def beside(kind: str) -> DataFrame:
-        return records.where(F.col("type") == kind).select(
-            F.col("concurrent_to").alias("record_id"),
-            F.struct(F.col("record_id").alias("id"), F.col("block").cast("string").alias("block")).alias(kind))
+        return parsed.where(F.col("type") == kind).select(
+            F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id").alias("id"), "block").alias(kind))
 
+    captured = parsed.where(F.col("type").isin("response", "revisit")).drop("concurrent_to", "block")
     return captured.join(beside("request"), "record_id", "left").join(beside("metadata"), "record_id", "left")
 
 
 def payload_facts(captures: DataFrame) -> DataFrame:
     """(record_id, page, type, refers_to, payload_bytes, payload_digest) per capture; for a revisit, those of the
     payload it refers to. page is the page-id of the metadata record."""
-    own = captures.select("record_id", "type", "refers_to",
-                          F.regexp_extract("metadata.block", r"page-id: *([^\r\n]+)", 1).alias("page"),
-                          F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
-    original = captures.where("type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.octet_length("payload").cast("long").alias("its_bytes"),
-        base32_sha1(F.col("payload")).alias("its_digest"))
-    return own.join(original, "refers_to", "left").select(
-        "record_id", "page", "type", "refers_to", F.coalesce("payload_bytes", "its_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "its_digest").alias("payload_digest"))
+    facts = kept(captures.select(
+        "record_id", F.regexp_extract("metadata.block", r"page-id: *([^\r\n]+)", 1).alias("page"), "type", "refers_to",
+        "payload_bytes", "payload_digest"), "captures")
+    own = facts.where("type = 'response'")
+    original = own.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    again = facts.where("type = 'revisit'").drop("payload_bytes", "payload_digest").join(original, "refers_to", "left")
+    return own.unionByName(again)
