@@ -11,18 +11,22 @@ write CSV folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ReconConfig
 from ledgerlens.operators import analytics as A
+from ledgerlens.operators import close as C
 from ledgerlens.operators import detectors as D
 from ledgerlens.operators import matching as M
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import summary as S
 from ledgerlens.plans.pipeline import Reconciliation, run_and_store
 from ledgerlens.schemas import BANK, PLATFORM, SUMMARY_COLUMNS
-from ledgerlens.sources import sinks
+from ledgerlens.sources import json_result, sinks
 from ledgerlens.sources.csv_landing import land_csv_files
 from ledgerlens.sources.landed import read_landed
 from ledgerlens.sources.loaders import ingest
@@ -287,10 +291,11 @@ def reconcile(spark: SparkSession, tables_dir: str, period: str = "2025-01",
     return rec.findings
 
 
-def reconcile_csv_files(spark: SparkSession, platform_paths, bank_paths, **params) -> DataFrame:
+def reconcile_csv_files(spark: SparkSession, platform_paths, bank_paths, file_id: Column | None = None,
+                        **params) -> DataFrame:
     """The whole run, stored, straight from uploaded CSV files (paths, folders or lists of them)."""
     store = RunStore.for_session(spark)
-    landed = land_csv_files(spark, platform_paths, bank_paths)
+    landed = land_csv_files(spark, platform_paths, bank_paths, file_id=file_id)
     return run_and_store(landed, ReconConfig(**params), store).findings
 
 
@@ -452,3 +457,39 @@ def approx_heavy_bank_ids(spark: SparkSession, tables_dir: str, min_share: float
     return A.heavy_bank_ids(_rec(spark, tables_dir, materialize=False).bank, min_share)
 
 
+# month-end close -------------------------------------------------------------
+
+def fee_recalculation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processor fees the bank deducted against those due, per month."""
+    return C.fee_recalculation(_rec(spark, tables_dir, materialize=False).bank)
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted file, the rows and money that had already landed in earlier files."""
+    rec = _rec(spark, tables_dir)
+    return C.redelivered_files(rec.landed.files, rec.file_status, rec.platform, rec.bank, rec.landed.files.count())
+
+
+def reconcile_period_close(spark: SparkSession, tables_dir: str, period: str = "2025-01") -> DataFrame:
+    """The close pack of one month, written as a table: totals, roll-forward and open findings."""
+    rec = _rec(spark, tables_dir, period=period, primary_only=False)
+    return _publish(spark, "period-close", C.close_pack(period, rec.platform, rec.bank, rec.pairs, rec.numbered))
+
+
+def close_restatement(spark: SparkSession, tables_dir: str, period: str = "2025-01",
+                      closed_at: datetime = datetime(2025, 2, 3, tzinfo=timezone.utc)) -> DataFrame:
+    """Findings of a closed month that files landed after closed_at added, cleared or changed."""
+    now = _rec(spark, tables_dir, period=period, primary_only=False)
+    known = now.landed.files.where(F.col("received_at") <= F.lit(closed_at))
+    before = Reconciliation(replace(now.landed, files=known), now.cfg)
+    # lines are checked one by one, so both runs can share that work
+    before.checked_platform, before.checked_bank = now.checked_platform, now.checked_bank
+    return C.restated_findings(before.kept, now.kept, period)
+
+
+def export_result_json(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Run and store a reconciliation, write its whole result as JSON and read that back."""
+    rec = run_and_store(read_landed(spark, tables_dir), ReconConfig(), RunStore.for_session(spark), tables_dir)
+    out = path or _export_dir(spark, "result-json")
+    json_result.write_result(out, rec.summary, rec.writer.run_timestamp, rec.findings, M.match_pairs(rec.pairs))
+    return json_result.read_result(spark, out)

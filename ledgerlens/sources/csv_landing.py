@@ -8,7 +8,7 @@ Quoted fields may span lines. Every value stays text; validation happens downstr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import BANK, PLATFORM
@@ -33,7 +33,7 @@ def _widest_header(spark: SparkSession, paths) -> int:
     return first.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","))))).first()[0] or 0
 
 
-def _records(spark: SparkSession, paths) -> DataFrame:
+def _records(spark: SparkSession, paths, file_id: Column | None) -> DataFrame:
     """Every record of every file, numbered from 0 (the header), with its fields as an array."""
     names = [f"c{i}" for i in range(_widest_header(spark, paths) + 1)]
     raw = (spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{n} string" for n in names)).csv(paths)
@@ -42,7 +42,7 @@ def _records(spark: SparkSession, paths) -> DataFrame:
                    F.monotonically_increasing_id().alias("at")))
     in_file = Window.partitionBy("file_name").orderBy("at")
     return raw.withColumn("line_no", F.row_number().over(in_file).cast("bigint") - 1).withColumn(
-        "file_id", F.xxhash64("file_name"))
+        "file_id", F.xxhash64("file_name") if file_id is None else file_id)
 
 
 def _uploads(records: DataFrame, side: str) -> DataFrame:
@@ -60,10 +60,14 @@ def _lines(records: DataFrame, uploads: DataFrame, names: tuple[str, ...]) -> Da
                        F.current_timestamp().alias("ingested_at"))
 
 
-def land_csv_files(spark: SparkSession, platform_paths, bank_paths, source: str = "csv-upload") -> LandedTables:
-    """Landed tables from CSV uploads: ledger exports and bank settlement files."""
+def land_csv_files(spark: SparkSession, platform_paths, bank_paths, source: str = "csv-upload",
+                   file_id: Column | None = None) -> LandedTables:
+    """Landed tables from CSV uploads: ledger exports and bank settlement files.
+
+    file_id makes each file's identity (a long) from its path in column file_name; by default it is a hash.
+    """
     use_utc(spark)
-    ledger, bank = _records(spark, platform_paths), _records(spark, bank_paths)
+    ledger, bank = _records(spark, platform_paths, file_id), _records(spark, bank_paths, file_id)
     ledger_files, bank_files = _uploads(ledger, PLATFORM), _uploads(bank, BANK)
     return LandedTables(files=ledger_files.unionByName(bank_files).withColumn("source", F.lit(source)),
                         ledger_lines=_lines(ledger, ledger_files, LEDGER_FIELDS),
