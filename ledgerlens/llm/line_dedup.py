@@ -42,43 +42,35 @@ def line_chunks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
             SECOND.stretch(SECOND.prefix(lines), begin, end + 1).view(np.int64))
 
 
-def _chunk_keys(texts: DataFrame) -> DataFrame:
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            text, begin, _, lines, key = (c for c in line_chunks(raw_bytes(batch.column("text"))))
-            many = lines > 1
-            row = pa.array(text[many])
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("version").take(row),
-                                              pa.array(begin[many]), pa.array(key[many])], names=["id", "version", "begin", "key"])
-
-    return texts.mapInArrow(keys, f"id {texts.schema['id'].dataType.simpleString()}, version int, begin long, key long")
-
+def _chunks(texts: DataFrame, whole: bool) -> DataFrame:
+    """(id, version, begin, key) of every chunk of two or more lines, with its bytes if `whole`."""
+    names = ["id", "version", "begin", "key", *(["chunk"] if whole else [])]
 
-def _chunk_bytes(joined: DataFrame) -> DataFrame:
-    """The bytes of the chunks that begin at the given places."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = raw_bytes(batch.column("text"))
-            wanted = [{*w} for w in batch.column("begins").to_pylist()]
-            found = [(t, b, key, texts[t][b:e]) for t, b, e, _, key in zip(*(c.tolist() for c in line_chunks(texts)), strict=True)
-                     if b in wanted[t]]
-            text, begin, key, data = zip(*found, strict=True) if found else ((), (), (), ())
-            row = pa.array(text, pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(row), batch.column("version").take(row), pa.array(begin, pa.int64()), pa.array(key, pa.int64()),
-                pa.array(data, pa.binary())], names=["id", "version", "begin", "key", "chunk"])
+            found = line_chunks(texts)
+            text, begin, end, _, key = (c[found[3] > 1] for c in found)
+            row = pa.array(text)
+            columns = [batch.column("id").take(row), batch.column("version").take(row), pa.array(begin), pa.array(key)]
+            if whole:
+                places = zip(text.tolist(), begin.tolist(), end.tolist(), strict=True)
+                columns.append(pa.array([texts[t][b:e] for t, b, e in places], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return joined.mapInArrow(cut, f"id {joined.schema['id'].dataType.simpleString()}, version int, begin long, key long, chunk binary")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, version int, begin long, key long"
+    return texts.mapInArrow(cut, schema + (", chunk binary" if whole else ""))
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
     """(id, version, begins) of texts (id, version, text): first bytes of the chunks that an earlier text has,
-    or the same text further up. Earlier means a smaller (id, version)."""
-    keys = _chunk_keys(texts.where("id is not null"))
-    many = kept(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "chunk-keys")
-    wanted = kept(keys.join(many, "key").groupBy("id", "version").agg(F.collect_set("begin").alias("begins")), "chunk-places")
-    possible = with_possible(texts, wanted, ["id", "version"], "possible").where("possible").drop("possible")
-    chunks = kept(_chunk_bytes(possible.join(wanted, ["id", "version"])), "chunks")
+    or the same text further up. Earlier means a smaller (id, version).
+
+    Only chunks whose hash may be repeated are shuffled with their bytes, never whole texts.
+    """
+    texts = texts.where("id is not null")
+    many = kept(_chunks(texts, False).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "chunk-keys")
+    chunks = kept(with_possible(_chunks(texts, True), many, ["key"], "possible").where("possible").drop("possible"), "chunks")
     place = F.struct("id", "version", "begin")
     firsts = kept(chunks.groupBy("key", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
                   .drop("last"), "first-chunks")
@@ -95,10 +87,11 @@ def without_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col
     """
     texts = docs.select(docs[id_col].alias("id"), F.hash(docs[text_col]).alias("version"), docs[text_col].alias("text"))
     repeated = kept(repeated_chunks(texts), "repeated-chunks")
-    rows = docs.select(docs[id_col].alias("id"), F.hash(docs[text_col]).alias("version"), docs[text_col].alias("text"), F.struct("*").alias("row"))
+    rows = docs.select(docs[id_col].alias("id"), F.hash(docs[text_col]).alias("version"), F.struct("*").alias("row"))
     marked = with_possible(rows, repeated, ["id", "version"], "possible")
-    joined = marked.where("possible").join(repeated, ["id", "version"], "left").select("row", "text", "begins").unionByName(
-        marked.where("not possible").select("row", "text", F.expr("cast(null as array<bigint>)").alias("begins")))
+    text = F.col("row")[text_col].alias("text")
+    joined = marked.where("possible").join(repeated, ["id", "version"], "left").select("row", text, "begins").unionByName(
+        marked.where("not possible").select("row", text, F.expr("cast(null as array<bigint>)").alias("begins")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
