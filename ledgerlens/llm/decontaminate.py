@@ -134,19 +134,20 @@ def without_words(text: bytes, spans: list[list[int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def _automata(benchmark: DataFrame, window: int, item_col: str, text_col: str) -> Iterator[SuffixAutomaton]:
-    """One automaton, or as many as the benchmark needs, each of a bounded size."""
+def _automata(benchmark: DataFrame, window: int, item_col: str, text_col: str) -> Iterator[tuple[SuffixAutomaton, bool]]:
+    """One automaton, or as many as the benchmark needs, each of a bounded size; and whether it is the last."""
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
     words = items.agg(F.sum(F.length("text") / 2 + 1)).first()[0] or 0  # at most one word per two characters
     parts = int(words // AUTOMATON_WORDS) + 1
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        yield SuffixAutomaton([(r["item"], r["text"].encode()) for r in rows], window)
+        yield SuffixAutomaton([(r["item"], r["text"].encode()) for r in rows], window), part == parts - 1
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Each row of docs as struct `row`, with `n_words`, `spans` (array of [first word, end]) and `items`.
+                       item_col: str = "item_id", item_text_col: str = "text", cut: bool = False) -> DataFrame:
+    """Each row of docs as struct `row`, with `text`, `n_words`, `spans` (array of [first word, end]) and `items`.
+    With `cut`, the spans are missing from `text`.
 
     Words are ASCII letters in lower case, digits and all other characters beyond ASCII. A window is
     `window` consecutive words of an item, or a whole shorter item. Null and empty texts have no words
@@ -155,10 +156,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     found = docs.select(F.struct("*").alias("row"), docs[text_col].alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<array<int>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
-    for automaton in _automata(benchmark, window, item_col, item_text_col):
+    for automaton, last in _automata(benchmark, window, item_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
-        def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch], shared=shared, cut=cut and last) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 counts, all_spans, all_items = [], [], []
                 before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist(), strict=True)
@@ -168,8 +169,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
                     counts.append(len(words))
                     all_spans.append(_united(old_spans + spans) if old_spans else spans)
                     all_items.append(sorted({*old_items, *items}))
+                texts = batch.column("text")
+                if cut and any(all_spans):
+                    texts = pa.array([without_words(t.encode(), s).decode() if s else t for t, s in zip(
+                        texts.to_pylist(), all_spans, strict=True)], texts.type)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("row"), batch.column("text"), pa.array(counts, pa.int64()),
+                    batch.column("row"), texts, pa.array(counts, pa.int64()),
                     pa.array(all_spans, pa.list_(pa.list_(pa.int32()))), pa.array(all_items, pa.list_(pa.string()))],
                     names=["row", "text", "n_words", "spans", "items"])
 
@@ -197,13 +202,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int =
     """docs without benchmark passages: matched stretches are cut out of the texts, and documents of which
     they cover more than max_coverage are dropped. All columns stay; other texts stay as they are."""
     found = find_contamination(docs, benchmark, window=window, text_col=text_col, item_col=item_col,
-                               item_text_col=item_text_col)
-
-    @F.pandas_udf("string")
-    def cleaned(texts, spans):
-        return texts.combine(spans, lambda text, cut: without_words(text.encode(), [[*s] for s in cut]).decode())
-
-    hit = F.size("spans") > 0
+                               item_text_col=item_text_col, cut=True)
     few = hit_words(found) <= max_coverage * F.col("n_words")
-    text = F.when(hit, cleaned(F.when(hit, F.col("text")).otherwise(""), "spans")).otherwise(F.col("text"))
-    return found.where(~hit | few).select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    return found.where((F.size("spans") == 0) | few).select(
+        *[(F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
