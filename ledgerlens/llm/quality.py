@@ -113,9 +113,12 @@ def _distance(df: DataFrame) -> DataFrame:
 
 
 def _core(measured: DataFrame, keys: list[str]) -> DataFrame:
-    """The CORE_SHARE of each group with the smallest distances."""
+    """The CORE_SHARE of each group with the smallest distances.
+
+    The limits are written first, so their size is known and points need not be shuffled by group to meet them.
+    """
     limit = measured.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-    return measured.join(limit, keys).where("distance <= limit")
+    return measured.join(kept(limit, "limits"), keys).where("distance <= limit")
 
 
 def least_determinant_estimates(points: DataFrame) -> DataFrame:
