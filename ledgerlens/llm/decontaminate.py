@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import raw_bytes, slices
+from ledgerlens.llm.shared import map_texts, raw_bytes, slices
 
 # Item words in one automaton. A larger benchmark is dealt into several, which documents pass in turn.
 AUTOMATON_WORDS = 2_000_000
@@ -178,7 +178,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
                     pa.array(all_spans, pa.list_(pa.list_(pa.int32()))), pa.array(all_items, pa.list_(pa.string()))],
                     names=["row", "text", "n_words", "spans", "items"])
 
-        found = found.mapInArrow(match, found.schema)
+        found = found.transform(map_texts, match, found.schema)
     return found
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.shared import raw_bytes, slices
+from ledgerlens.llm.shared import map_texts, raw_bytes, slices
 
 # Longest context in bytes, and bits of a symbol. Bytes are folded to 64 symbols: white space, letters
 # regardless of case, digits, other ASCII, and 32 for the bytes of all other characters.
@@ -125,7 +125,7 @@ def train(labelled: DataFrame, *, documents: int = TRAINING_DOCUMENTS, text_col:
                 yield from counted()
         yield from counted()
 
-    counts = sample.mapInArrow(count, "lang string, key int, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow()
+    counts = sample.transform(map_texts, count, "lang string, key int, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow()
     return FrozenTrees({lang: tuple(counts.filter(pc.equal(counts["lang"], lang))[c].to_numpy() for c in ("key", "n"))
                         for lang in pc.unique(counts["lang"]).to_pylist()})
 
@@ -153,4 +153,4 @@ def identify_languages(docs: DataFrame, trees: FrozenTrees, *, id_col: str = "do
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
-    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(identify, schema)
+    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).transform(map_texts, identify, schema)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import SECOND, SEQUENCE, kept, raw_bytes, slices, stretch_hashes, with_possible
+from ledgerlens.llm.shared import SECOND, SEQUENCE, kept, map_texts, raw_bytes, slices, stretch_hashes, with_possible
 
 # Lines that the rolling hash spans, and lines of a chunk on average.
 ROLLING_LINES = 2
@@ -59,7 +59,7 @@ def _chunks(texts: DataFrame, whole: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = f"id {texts.schema['id'].dataType.simpleString()}, version int, begin long, key long"
-    return texts.mapInArrow(cut, schema + (", chunk binary" if whole else ""))
+    return texts.transform(map_texts, cut, schema + (", chunk binary" if whole else ""))
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
@@ -113,4 +113,4 @@ def without_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col
                                               pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                                              names=["row", "text", "n_lines", "n_removed"])
 
-    return joined.mapInArrow(remove, joined.select("row", "text", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed")).schema)
+    return joined.transform(map_texts, remove, joined.select("row", "text", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed")).schema)

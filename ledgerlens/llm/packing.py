@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.pretokens import encoder as shared_encoder
-from ledgerlens.llm.shared import kept, slices
+from ledgerlens.llm.shared import kept, map_texts, slices
 
 # Groups of large lengths, and the share of a sequence up to which a length counts as small.
 GROUPS = 4096
@@ -182,7 +182,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("piece", T.IntegerType()),
         *(T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "task", "rank"))])
-    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(tokenise, schema)
+    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).transform(map_texts, tokenise, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, *, capacity: int = 1024, end_id: int = 2,
@@ -218,4 +218,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, capacity: int = 1024
         id_col, "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("before")).alias("rank"))
     schema = T.StructType([*ranked.schema.fields[:-1], T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    return ranked.mapInArrow(place, schema)
+    return ranked.transform(map_texts, place, schema)

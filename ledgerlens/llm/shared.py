@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes of text handled at once inside a task; a longer text is handled alone.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +43,16 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Bytes that a Python worker gets at once. With Spark's own limit, thousands of whole texts would wait there.
+BATCH_BYTES = 4 << 20
+
+
+def map_texts(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """df.mapInArrow for rows with whole texts. The session's Arrow batches stay this small afterwards."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(work, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in order, in slices of at most `most` bytes of the column (or one row)."""
     for batch in batches:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.shared import kept, raw_bytes, slices, without_keys
+from ledgerlens.llm.shared import kept, map_texts, raw_bytes, slices, without_keys
 
 # Blocks of a fingerprint. Buckets agree in all but `radius` blocks, so with 8 blocks and 2 bits
 # a bucket holds at most 2^16 different fingerprints, however large the corpus is.
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, *, shingle_words: int = 3, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out.view(np.int64))], names=schema.names)
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("fingerprint", T.LongType())])
-    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(compute, schema)
+    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).transform(map_texts, compute, schema)
 
 
 def _bits(flags: np.ndarray) -> int:
@@ -167,7 +167,7 @@ def fingerprint_links(distinct: DataFrame, radius: int, blocks: int = BLOCKS) ->
         if len(rest[0]):
             yield linked(rest)
 
-    return keyed.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInArrow(compare, "a long, b long")
+    return keyed.repartition("mask", "key").sortWithinPartitions("mask", "key").transform(map_texts, compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2,

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import SECOND, SEQUENCE, hashed_words, kept, raw_bytes, slices, with_possible
+from ledgerlens.llm.shared import SECOND, SEQUENCE, hashed_words, kept, map_texts, raw_bytes, slices, with_possible
 
 # Words of an anchor. Each window has many, so anchors of equal windows are equal too.
 ANCHOR_WORDS = 15
@@ -67,7 +67,7 @@ def _edges(docs: DataFrame, window: int) -> DataFrame:
                 pa.array(n.astype(np.int32)), *map(pa.array, rest)], names=["id", "version", *fields])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {id_type}, version int, start int, n int, anchor long, content long, before long, after long")
+    return docs.transform(map_texts, run, f"id {id_type}, version int, start int, n int, anchor long, content long, before long, after long")
 
 
 def paths(runs: list[dict], window: int) -> Iterator[tuple[int, int]]:
@@ -112,7 +112,7 @@ def _pieces(joined: DataFrame, window: int) -> DataFrame:
                 names=["id", "version", "start", "n", "digest", "digest2"])
 
     id_type = joined.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(digest, f"id {id_type}, version int, start int, n int, digest long, digest2 long")
+    return joined.transform(map_texts, digest, f"id {id_type}, version int, start int, n int, digest long, digest2 long")
 
 
 def repeated_spans(texts: DataFrame, window: int = 50) -> DataFrame:
@@ -176,4 +176,4 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50, id_col: str =
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(left, pa.binary()).cast(pa.string())], names=[id_col, "n_words", "n_removed", "text"])
 
-    return joined.mapInArrow(remove, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_words long, n_removed long, text string")
+    return joined.transform(map_texts, remove, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_words long, n_removed long, text string")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ledgerlens.llm.pretokens import REMEMBERED, SPACE, Remembered, byte_letters, cut, pretoken_starts
-from ledgerlens.llm.shared import slices
+from ledgerlens.llm.shared import map_texts, slices
 
 
 class PrefixCounter:
@@ -170,4 +170,4 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_path: str, *, budget: int = 5
                            T.StructField("n_tokens", T.LongType()), T.StructField("steps", T.BinaryType()),
                            T.StructField("fitting_chars", T.LongType())])
     names = schema.names
-    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(count, schema)
+    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).transform(map_texts, count, schema)
