@@ -1,89 +1,82 @@
-"""Removal of multi-line chunks that an earlier document already has.
+"""Removal of repeated blocks of lines that an earlier document already has.
 
-Texts are cut into chunks of lines where a rolling hash over the last line hashes says so. The
-cuts depend on nearby lines only, so a repeated block falls into the same chunks wherever it
-stands. Chunks with a repeated hash are then compared byte by byte, and all but the first go.
+A block is two or more lines. Every two neighbouring lines of a text get a digest, so a repeated block is
+found wherever it stands and whatever surrounds it, and goes from its first line to its last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import SECOND, SEQUENCE, kept, map_texts, raw_bytes, slices, stretch_hashes, with_possible
-
-# Lines that the rolling hash spans, and lines of a chunk on average.
-ROLLING_LINES = 2
-MEAN_LINES = 4
-
-
-def line_chunks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Chunks of all texts: text, first byte, end (both within the text), lines, hash."""
-    data = np.frombuffer(b"\n".join([b"", *texts, b""]), dtype=np.uint8)
-    breaks = np.flatnonzero(data == 10)
-    starts, ends = breaks[:-1] + 1, breaks[1:]
-    offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    first = np.searchsorted(starts, offsets)  # each text's first line
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    lines = stretch_hashes(data, starts, ends)
-    at = np.arange(len(lines))
-    since = np.maximum(first[text], at - ROLLING_LINES + 1)
-    rolling = SEQUENCE.stretch(SEQUENCE.prefix(lines), since, at + 1)
-    last = rolling % np.uint64(MEAN_LINES) == 0
-    last[first[1:] - 1] = True
-    end = np.flatnonzero(last)
-    begin = np.concatenate([[0], end[:-1] + 1])
-    own = text[end]
-    return (own, starts[begin] - offsets[own], ends[end] - offsets[own], end + 1 - begin,
-            SECOND.stretch(SECOND.prefix(lines), begin, end + 1).view(np.int64))
-
-
-def _chunks(texts: DataFrame, whole: bool) -> DataFrame:
-    """(id, version, begin, key) of every chunk of two or more lines, with its bytes if `whole`."""
-    names = ["id", "version", "begin", "key", *(["chunk"] if whole else [])]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+from ledgerlens.llm.shared import kept, map_texts, raw_bytes, slices, with_possible
+
+# Bytes of a digest. Two different pairs among 10^12 share one with a chance of about 10^-15, so texts needn't be compared.
+DIGEST_BYTES = 16
+
+
+def line_pairs(lines: list[bytes]) -> list[tuple[int, int]]:
+    """Places of each two neighbouring lines with text. Blank lines may stand between them."""
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    return [*zip(filled, filled[1:])]
+
+
+def lines_left(lines: list[bytes], repeated: Iterable[int]) -> list[bytes]:
+    """The lines that are in none of the pairs beginning at the repeated places."""
+    repeated, gone, pairs = {*repeated}, set(), line_pairs(lines)
+    for (before, _), (first, last) in zip([(-1, -1), *pairs], pairs):
+        if first in repeated:
+            # In a run of equal lines, the first pair keeps both of its lines.
+            overlaps = before >= 0 and before not in repeated and lines[before : first + 1] == lines[first : last + 1]
+            gone.update(range(first + overlaps, last + 1))
+    return [line for i, line in enumerate(lines) if i not in gone]
+
+
+def _pairs(texts: DataFrame) -> DataFrame:
+    """(id, version, begin, pair) of every pair of lines: the place of its first line, and its digest."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = raw_bytes(batch.column("text"))
-            found = line_chunks(texts)
-            text, begin, end, _, key = (c[found[3] > 1] for c in found)
-            row = pa.array(text)
-            columns = [batch.column("id").take(row), batch.column("version").take(row), pa.array(begin), pa.array(key)]
-            if whole:
-                places = zip(text.tolist(), begin.tolist(), end.tolist(), strict=True)
-                columns.append(pa.array([texts[t][b:e] for t, b, e in places], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            row, begin, pair = [], [], []
+            for i, text in enumerate(raw_bytes(batch.column("text"))):
+                lines = text.split(b"\n")
+                for first, last in line_pairs(lines):
+                    row.append(i)
+                    begin.append(first)
+                    pair.append(blake2b(b"\n".join(lines[first : last + 1]), digest_size=DIGEST_BYTES).digest())
+            at = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(at), batch.column("version").take(at), pa.array(begin, pa.int64()),
+                                              pa.array(pair, pa.binary())], names=["id", "version", "begin", "pair"])
 
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, version int, begin long, key long"
-    return texts.transform(map_texts, cut, schema + (", chunk binary" if whole else ""))
+    return texts.transform(map_texts, digest, f"id {texts.schema['id'].dataType.simpleString()}, version int, begin long, pair binary")
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """(id, version, begins) of texts (id, version, text): first bytes of the chunks that an earlier text has,
+    """(id, version, begins) of texts (id, version, text): where the pairs of lines begin that an earlier text has,
     or the same text further up. Earlier means a smaller (id, version).
 
-    Only chunks whose hash may be repeated are shuffled with their bytes, never whole texts.
+    Only digests are shuffled, never texts.
     """
-    texts = texts.where("id is not null")
-    many = kept(_chunks(texts, False).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "chunk-keys")
-    chunks = kept(with_possible(_chunks(texts, True), many, ["key"], "possible").where("possible").drop("possible"), "chunks")
+    pairs = kept(_pairs(texts.where("id is not null")), "line-pairs")
+    many = kept(pairs.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1").select("pair"), "pair-digests")
+    pairs = kept(with_possible(pairs, many, ["pair"], "possible").where("possible").drop("possible"), "possible-pairs")
     place = F.struct("id", "version", "begin")
-    firsts = kept(chunks.groupBy("key", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-                  .drop("last"), "first-chunks")
-    return chunks.join(firsts, ["key", "chunk"]).where(place > F.col("first")).groupBy("id", "version").agg(
-        F.collect_set("begin").alias("begins"))
+    firsts = kept(pairs.groupBy("pair").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+                  .drop("last"), "first-pairs")
+    return pairs.join(firsts, "pair").where(place > F.col("first")).groupBy("id", "version").agg(F.collect_set("begin").alias("begins"))
 
 
 def without_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row of docs as struct `row`, with its `text` without repeated chunks, and `n_lines` and `n_removed`.
 
-    Only chunks of two or more lines are removed. The document with the smallest id keeps them. Repeated
-    rows are one document and fare alike. Null texts stay null and have no lines; rows with null ids stay
-    as they are and don't count as earlier. Only texts that may hold a repeated chunk are shuffled.
+    A chunk is two or more neighbouring lines with text, and the blank ones between them. The document with the
+    smallest id keeps it, and the first copy of any line stays. Repeated rows are one document and fare alike.
+    Null texts stay null and have no lines; rows with null ids stay as they are and don't count as earlier.
+    Only texts that may hold a repeated chunk are shuffled.
     """
     texts = docs.select(docs[id_col].alias("id"), F.hash(docs[text_col]).alias("version"), docs[text_col].alias("text"))
     repeated = kept(repeated_chunks(texts), "repeated-chunks")
@@ -97,18 +90,10 @@ def without_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col
         for batch in slices(batches, "text"):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             total, removed = [0 if t is None else t.count(b"\n") + 1 for t in texts], [0] * len(texts)
-            cut = [i for i, b in enumerate(batch.column("begins").to_pylist()) if b]
-            gone = [{*b} for b in batch.column("begins").take(pa.array(cut, pa.int64())).to_pylist()]
-            left: list[list[bytes]] = [[] for _ in cut]
-            if cut:
-                own = [texts[i] for i in cut]
-                for text, begin, end, lines, _ in zip(*(c.tolist() for c in line_chunks(own)), strict=True):
-                    if begin in gone[text]:
-                        removed[cut[text]] += lines
-                    else:
-                        left[text].append(own[text][begin:end])
-                for i, parts in zip(cut, left, strict=True):
-                    texts[i] = b"\n".join(parts)
+            for i, begins in enumerate(batch.column("begins").to_pylist()):
+                if begins:
+                    left = lines_left(texts[i].split(b"\n"), begins)
+                    texts[i], removed[i] = b"\n".join(left), total[i] - len(left)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.binary()).cast(pa.string()),
                                               pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                                              names=["row", "text", "n_lines", "n_removed"])

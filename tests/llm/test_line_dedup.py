@@ -4,30 +4,34 @@ from __future__ import annotations
 
 import random
 
-from ledgerlens.llm.line_dedup import line_chunks, without_repeated_chunks
+from ledgerlens.llm.line_dedup import without_repeated_chunks
 
 
 def plain(docs):
-    """The same rule over Python dictionaries of whole chunks."""
+    """The same rule over a Python set of whole pairs of lines."""
     seen, out = set(), {}
     for i, text in sorted(docs):
-        data, parts = text.encode(), []
-        for _, begin, end, lines, _ in zip(*line_chunks([data]), strict=True):
-            chunk = data[begin:end]
-            if lines == 1 or chunk not in seen:
-                parts.append(chunk)
-            if lines > 1:
-                seen.add(chunk)
-        out[i] = b"\n".join(parts).decode()
+        lines, gone, stays = text.split("\n"), set(), None
+        filled = [k for k, line in enumerate(lines) if line.strip()]
+        for a, b in zip(filled, filled[1:]):
+            pair = tuple(lines[a : b + 1])
+            if pair in seen:
+                gone |= {*range(a, b + 1)} - ({a} if pair == stays else set())
+                stays = None
+            else:
+                seen.add(pair)
+                stays = pair
+        out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return out
 
 
-def test_equals_a_dictionary_of_chunks(spark):
+def test_equals_a_set_of_pairs(spark):
     chance = random.Random(8)
     line = lambda: " ".join(chance.choice("abcdé") for _ in range(chance.randrange(4)))
     blocks = [[line() + str(b) for _ in range(12)] for b in range(5)]
     docs = [(i, "\n".join([x for _ in range(3) for x in [line() + str(chance.random())] * 2 + chance.choice(blocks)])) for i in range(40)]
-    docs += [(100, ""), (101, "\n\n\n\n\n\n"), (102, "one line"), (103, docs[0][1])]
+    docs += [(100, ""), (101, "\n\n\n\n\n\n"), (102, "one line"), (103, docs[0][1]),
+             (104, "x\nx\nx\nx\nx\ny"), (105, "x\n\nx\n\nx\n \nx"), (106, "new\nx\nx\nx")]
     rows = without_repeated_chunks(spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, n_lines int")).collect()
     expected = plain(docs)
     assert {r["row"]["doc_id"]: r["text"] for r in rows} == expected
@@ -35,10 +39,19 @@ def test_equals_a_dictionary_of_chunks(spark):
     assert all(r["n_lines"] == r["row"]["text"].count("\n") + 1 for r in rows)
 
 
-def test_blocks_are_found_behind_inserted_lines():
-    block = [f"shared line {i}" for i in range(40)]
-    chunks = lambda lines: {h for *_, n, h in zip(*line_chunks(["\n".join(lines).encode()]), strict=True) if n > 1}
-    assert len(chunks(block) - chunks(["new", "lines", "before", *block])) <= 1
+def test_blocks_of_any_length_go_wholly(spark):
+    own = lambda doc, n: [f"line {i} of document {doc}" for i in range(n)]
+    blocks = {n: [f"shared line {i} of {n}" for i in range(n)] for n in range(2, 41)}
+    docs = [(100 * copy + n, "\n".join([*own(100 * copy + n, copy + n % 3), *block, *own(-100 * copy - n, n % 4)]))
+            for n, block in blocks.items() for copy in (1, 2)]
+    rows = {r["row"]["doc_id"]: r for r in without_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {n: rows[200 + n]["n_removed"] for n in blocks} == {n: n for n in blocks}
+    assert all(rows[100 + n]["text"] == text for n in blocks for i, text in docs if i == 100 + n)
+
+
+def test_equal_lines_in_a_row(spark):
+    docs = spark.createDataFrame([(1, "x\nx\nx\nx\nx\ny"), (2, "z\nz\nz")], "doc_id long, text string")
+    assert {r["text"] for r in without_repeated_chunks(docs).collect()} == {"x\nx\ny", "z\nz"}
 
 
 def test_nulls_repeated_rows_and_empty_tables(spark):
