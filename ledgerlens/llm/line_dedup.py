@@ -26,14 +26,15 @@ def line_pairs(lines: list[bytes]) -> list[tuple[int, int]]:
 
 
 def lines_left(lines: list[bytes], repeated: Iterable[int]) -> list[bytes]:
-    """The lines that are in none of the pairs beginning at the repeated places."""
+    """The lines that are in none of the pairs beginning at the repeated places; nothing if only blank ones would be left."""
     repeated, gone, pairs = {*repeated}, set(), line_pairs(lines)
     for (before, _), (first, last) in zip([(-1, -1), *pairs], pairs):
         if first in repeated:
             # In a run of equal lines, the first pair keeps both of its lines.
             overlaps = before >= 0 and before not in repeated and lines[before : first + 1] == lines[first : last + 1]
             gone.update(range(first + overlaps, last + 1))
-    return [line for i, line in enumerate(lines) if i not in gone]
+    left = [line for i, line in enumerate(lines) if i not in gone]
+    return left if any(line.strip() for line in left) else []
 
 
 def _pairs(texts: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def plain(docs):
             else:
                 seen.add(pair)
                 stays = pair
-        out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+        left = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+        out[i] = left if left.strip() or not gone else ""
     return out
 
 
@@ -49,6 +50,13 @@ def test_blocks_of_any_length_go_wholly(spark):
     assert all(rows[100 + n]["text"] == text for n in blocks for i, text in docs if i == 100 + n)
 
 
+def test_exact_copies_are_empty(spark):
+    texts = ["\n\n" * (n % 2) + "\n".join(f"line {i} of {n}" for i in range(n)) + "\n" * (n % 3) for n in range(2, 30)]
+    rows = without_repeated_chunks(spark.createDataFrame([*enumerate(texts + texts)], "doc_id long, text string")).collect()
+    assert {r["row"]["doc_id"]: r["text"] for r in rows} == dict(enumerate(texts + [""] * len(texts)))
+    assert all(r["n_removed"] == r["n_lines"] for r in rows if r["row"]["doc_id"] >= len(texts))
+
+
 def test_equal_lines_in_a_row(spark):
     docs = spark.createDataFrame([(1, "x\nx\nx\nx\nx\ny"), (2, "z\nz\nz")], "doc_id long, text string")
     assert {r["text"] for r in without_repeated_chunks(docs).collect()} == {"x\nx\ny", "z\nz"}

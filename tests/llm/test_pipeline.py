@@ -33,3 +33,13 @@ def test_odd_rows_pass_every_stage(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), tables).count() == 0
         assert stage(spark, docs, tables).count() > 0
+
+
+def test_copies_of_texts_with_several_lines_leave_no_row(spark, tmp_path):
+    chance = random.Random(2)
+    texts = ["\n".join(" ".join(f"word{chance.randrange(10**6)}" for _ in range(9)) for _ in range(n)) for n in range(8, 28)]  # made up for the test
+    rows = [(i, text, "en", "s", len(text)) for i, text in enumerate(texts + texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "benchmark.parquet")).write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in packed.select("doc_id").collect()} == {*range(len(texts))}
