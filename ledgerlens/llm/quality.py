@@ -16,14 +16,15 @@ from ledgerlens.llm.shared import kept, without_keys
 # The transformed statistics whose joint spread is estimated, each with the least spread assumed for it.
 # Most clean texts have no signs or repetition at all, so without it the slightest trace would be an outlier.
 FEATURES = {
-    "word_length": (lambda: F.log(F.greatest("word_chars", F.lit(1)) / F.greatest("n_words", F.lit(1))), 0.05),
-    "symbols": (lambda: F.sqrt(F.col("n_symbols") / F.greatest("n_words", F.lit(1))), 0.1),
-    "repeated_lines": (lambda: F.sqrt(F.col("n_dup_lines") / F.greatest("n_words", F.lit(1))), 0.05),
-    "repeated_words": (lambda: F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))), 0.1),
+    "word_length": (lambda: F.log(F.greatest("word_chars", F.lit(1)) / F.greatest("n_words", F.lit(1))), 0.0575),
+    "symbols": (lambda: F.sqrt(F.col("n_symbols") / F.greatest("n_words", F.lit(1))), 0.115),
+    "repeated_lines": (lambda: F.sqrt(F.col("n_dup_lines") / F.greatest("n_words", F.lit(1))), 0.0575),
+    "repeated_words": (lambda: F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))), 0.115),
 }
 
-# Share of a group's documents that the covariance is fitted to, and the share of regular documents that may be rejected.
-CORE_SHARE = 0.75
+# Share of a group's documents that the covariance is fitted to: just over half, so that almost as many may be outliers.
+# And the share of regular documents that may be rejected.
+CORE_SHARE = 0.55
 REJECTED_SHARE = 1e-6
 
 # Fewer documents than this don't give estimates of their own.
@@ -92,9 +93,11 @@ def _estimates(core: DataFrame, keys: list[str]) -> DataFrame:
     """Per group the centre m0.. and the lower triangle l00.. of the covariance's Cholesky factor, and its log determinant."""
     names, floors = [*FEATURES], [floor for _, floor in FEATURES.values()]
     size = range(len(names))
+    # The core's covariance is smaller than that of all regular points by a known factor.
+    factor = CORE_SHARE / chi_square(chi_square_quantile(CORE_SHARE, len(names)), len(names) + 2)
     df = core.groupBy(*keys).agg(
         *[F.avg(names[i]).alias(f"m{i}") for i in size],
-        *[F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in size for j in range(i + 1)])
+        *[(factor * F.covar_pop(names[i], names[j])).alias(f"c{i}{j}") for i in size for j in range(i + 1)])
     for j in size:
         inner = lambda i, j=j: reduce(Column.__add__, [F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)], F.lit(0.0))
         df = df.withColumn(f"l{j}{j}", F.sqrt(F.greatest(F.col(f"c{j}{j}") - inner(j), F.lit(0.0)) + floors[j] ** 2))
@@ -172,11 +175,9 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     enough = points.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_GROUP).select("group")
     estimates = least_determinant_estimates(points.join(kept(enough, "enough"), "group"))
     freedom = len(FEATURES)
-    # The core's covariance is smaller than that of all regular points by a known factor.
-    factor = CORE_SHARE / chi_square(chi_square_quantile(CORE_SHARE, freedom), freedom + 2)
     measured = df.join(groups, ["lang", "source"], "left").join(estimates, "group", "left").select(
         *df.columns, *[make().alias(c) for c, (make, _) in FEATURES.items()], *[c for c in estimates.columns if c != "group"])
-    distance = F.when(~F.col("base_failed"), F.col("distance") / factor)
+    distance = F.when(~F.col("base_failed"), F.col("distance"))
     regular = F.coalesce(distance <= chi_square_quantile(1 - REJECTED_SHARE, freedom), F.lit(True))
     return _distance(measured).select(*df.columns, distance.alias("distance"), (~F.col("base_failed") & regular).alias("kept"))
 

@@ -49,6 +49,12 @@ def test_planted_outliers_are_rejected(spark, monkeypatch):
     assert sorted(r["id"] for r in left.collect()) == sorted([*regular, 1])
 
 
+def test_sources_that_are_almost_half_junk(spark):
+    chance = random.Random(4)
+    docs = spark.createDataFrame([(i, made_up(chance, i % 20 < 9), "en", "s") for i in range(400)], "doc_id long, text string, lang string, source string")
+    assert {r["id"] for r in quality_verdicts(docs).collect() if r["kept"]} == {i for i in range(400) if i % 20 >= 9}
+
+
 def test_small_and_empty_tables_keep_what_passes_the_base_rules(spark):
     docs = spark.createDataFrame([(i, made_up(random.Random(i), i == 0), "en", "s") for i in range(5)], "doc_id long, text string, lang string, source string")
     assert all(r["kept"] for r in quality_verdicts(docs).collect())
