@@ -155,8 +155,8 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     base_failed: fewer than 50 words, or over half of them in repeated runs of three. The others are measured against
     the robust centre and covariance of their language and source, and rejected if regular texts are that far off
     with a chance below REJECTED_SHARE. Null languages and sources count as empty ones. Sources with too few
-    documents share the estimates of their language, small languages those of all; if even these are too few,
-    nothing is measured and the documents are kept. Repeated rows are judged alike. version is a hash of the text.
+    documents are measured against all of their language, and small languages against each other, not against large
+    ones, whose words differ in length; if even these are too few, nothing is measured and the documents are kept. Repeated rows are judged alike. version is a hash of the text.
     """
     df = with_statistics(docs, text_col)
     name = lambda c: F.coalesce(F.col("row")[c].cast("string"), F.lit(""))
@@ -165,17 +165,20 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     df = kept(df.select(F.col("row")[id_col].alias("id"), F.hash(F.col("row")[text_col]).alias("version"), name(lang_col).alias("lang"),
                         name(source_col).alias("source"), *statistics, failed.alias("base_failed")), "statistics")
     cells = kept(df.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")), "cells")
-    rest = cells.where(F.col("n") < LEAST_GROUP).groupBy("lang").agg(F.sum("n").alias("rest"))
+    languages = cells.groupBy("lang").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    language = F.to_json(F.array("lang"))
     group = F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.array("lang", "source"))).when(
-        F.col("rest") >= LEAST_GROUP, F.to_json(F.array("lang"))).otherwise("all")
-    groups = kept(cells.join(rest, "lang", "left").select("lang", "source", group.alias("group")), "groups")
+        F.col("total") >= LEAST_GROUP, language).otherwise("all")
+    # Small sources are measured against all documents of their language, so those of large sources count there too.
+    also = F.when((F.col("total") >= LEAST_GROUP) & (F.col("least") < LEAST_GROUP), language)
+    groups = kept(cells.join(languages, "lang").select("lang", "source", group.alias("group"), also.alias("also")), "groups")
     points = df.where("not base_failed").join(groups, ["lang", "source"]).select(
-        "group", *[make().alias(c) for c, (make, _) in FEATURES.items()])
+        F.explode(F.array_distinct(F.array_compact(F.array("group", "also")))).alias("group"), *[make().alias(c) for c, (make, _) in FEATURES.items()])
     points = kept(points, "points")
     enough = points.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_GROUP).select("group")
     estimates = least_determinant_estimates(points.join(kept(enough, "enough"), "group"))
     freedom = len(FEATURES)
-    measured = df.join(groups, ["lang", "source"], "left").join(estimates, "group", "left").select(
+    measured = df.join(groups.drop("also"), ["lang", "source"], "left").join(estimates, "group", "left").select(
         *df.columns, *[make().alias(c) for c, (make, _) in FEATURES.items()], *[c for c in estimates.columns if c != "group"])
     distance = F.when(~F.col("base_failed"), F.col("distance"))
     regular = F.coalesce(distance <= chi_square_quantile(1 - REJECTED_SHARE, freedom), F.lit(True))

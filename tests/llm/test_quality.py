@@ -55,6 +55,13 @@ def test_sources_that_are_almost_half_junk(spark):
     assert {r["id"] for r in quality_verdicts(docs).collect() if r["kept"]} == {i for i in range(400) if i % 20 >= 9}
 
 
+def test_small_sources_are_measured_against_their_language(spark):
+    chance = random.Random(5)
+    rows = [(i, made_up(chance, i in (3, 7)), "en", "small" if i < 10 else "big") for i in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["id"] for r in quality_verdicts(docs).collect() if not r["kept"]} == {3, 7}
+
+
 def test_small_and_empty_tables_keep_what_passes_the_base_rules(spark):
     docs = spark.createDataFrame([(i, made_up(random.Random(i), i == 0), "en", "s") for i in range(5)], "doc_id long, text string, lang string, source string")
     assert all(r["kept"] for r in quality_verdicts(docs).collect())
