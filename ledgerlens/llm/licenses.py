@@ -31,7 +31,69 @@ TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                       'documentation files (the "Software"), to deal in the Software without restriction',
+    "GPL-2.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                      "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                      "option) any later version.",
+    "LGPL-2.1 header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                       "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                       "(at your option) any later version.",
+    "LGPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                       "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                       "(at your option) any later version.",
+    "AGPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                       "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                       "(at your option) any later version.",
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                      "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "EPL-2.0 header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                      "2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "EPL-1.0 header": "All rights reserved. This program and the accompanying materials are made available under the terms of the "
+                      "Eclipse Public License v1.0 which accompanies this distribution, and is available at "
+                      "http://www.eclipse.org/legal/epl-v10.html",
+    "ISC permission": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                      "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+                 "use, compile, sell, or distribute this software",
+    "BSL-1.0 header": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib permission": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+                       "to alter it and redistribute it freely, subject to the following restrictions",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+}
+
+# How short notices name each license, and how they begin. Every beginning goes with every name.
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License", "GNU AGPL v3", "AGPL-3.0 license"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license", "Apache-2.0 license"],
+    "BSD": ["BSD license", "BSD 2-Clause License", "BSD 3-Clause License", "3-clause BSD license", "2-clause BSD license", "New BSD License"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0", "CC BY 4.0"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0", "CC BY-NC 4.0"],
+    "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "CC BY-NC-ND 4.0"],
+    "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "CC BY-NC-SA 4.0"],
+    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0", "CC BY-ND 4.0"],
+    "CC-BY-SA-3.0": ["Creative Commons Attribution-ShareAlike 3.0", "CC BY-SA 3.0"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0", "CC BY-SA 4.0"],
+    "EPL": ["Eclipse Public License"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL license"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2 license"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3 license"],
+    "ISC": ["ISC license"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL license"],
+    "MIT": ["MIT license"],
+    "MPL-2.0": ["Mozilla Public License", "MPL 2.0 license"],
 }
+BEGINNINGS = ["licensed under", "released under", "distributed under", "available under", "published under", "under the terms of"]
+
+
+def short_notices() -> dict[str, list[str]]:
+    """Usual wordings per license. Creative Commons licenses also go by "a" or without an article."""
+    return {name: [f"{begin} {article}{called}" for called in names for begin in BEGINNINGS
+                   for article in (["the ", "a ", ""] if name.startswith("CC") else ["the "])] for name, names in NAMES.items()}
+
+
+def all_notices() -> dict[str, list[str]]:
+    """Every wording in TEMPLATES and short_notices, by license."""
+    short = short_notices()
+    return {name: [*([TEMPLATES[name]] if name in TEMPLATES else []), *short.get(name, [])] for name in {**TEMPLATES, **short}}
 
 SHINGLE_WORDS = 5
 MISSED_SHARE = 1e-4
@@ -79,37 +141,40 @@ def bands_for(containment: float) -> int:
     return math.ceil(math.log(MISSED_SHARE) / math.log(1 - least))
 
 
-def _measured_templates(spark: SparkSession, templates: dict[str, str], bands: int) -> DataFrame:
-    df = spark.createDataFrame([*templates.items()], "license string, notice string").withColumn("words", _words(F.col("notice")))
+def _measured_templates(spark: SparkSession, templates: dict[str, str | list[str]], bands: int) -> DataFrame:
+    notices = [(name, notice) for name, own in templates.items() for notice in ([own] if isinstance(own, str) else own)]
+    df = spark.createDataFrame(notices, "license string, notice string").withColumn("words", _words(F.col("notice")))
     df = df.withColumn("hashes", F.array_distinct(_shingles("words", F.xxhash64))).where("size(hashes) > 0")
     df = df.withColumn("shingles", F.array_distinct(_shingles("words", _joined)))
     df = df.withColumn("class", F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes").cast("double")))).cast("int"))
     return df.select("license", "class", "hashes", "shingles", _least_hashes("hashes", bands).alias("least"))
 
 
-def scan_licenses(docs: DataFrame, *, templates: dict[str, str] = TEMPLATES, containment: float = 0.8,
+def scan_licenses(docs: DataFrame, *, templates: dict[str, str | list[str]] | None = None, containment: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, license, containment, first_word) for each id and template of which a window of the text holds at least
-    the given share of shingles of five words. first_word is where the first such window begins.
+    the given share of shingles of five words. first_word is where the first such window begins. A template may have
+    several wordings, of which the best counts; all_notices() if none are given.
 
     Case and punctuation don't count. Null texts, short ones and templates of fewer than five words match
     nothing; repeated rows with one id give one row per license. Nothing but matching windows is shuffled.
     """
     bands = bands_for(containment)
-    known = _measured_templates(docs.sparkSession, templates, bands).collect()  # as many rows as the dictionary has
+    known = _measured_templates(docs.sparkSession, all_notices() if templates is None else templates, bands).collect()  # as many rows as the dictionary has
     # Equal least hashes mean a shared shingle, so only texts and windows with one of the templates' shingles can match.
     ours = F.array(*[F.lit(h) for h in sorted({h for t in known for h in t["hashes"]})]).cast("array<bigint>")
     df = docs.select(docs[id_col].alias("id"), _words(docs[text_col]).alias("words")).where("words is not null")
     df = df.withColumn("hashes", _shingles("words", F.xxhash64)).where(F.arrays_overlap("hashes", ours))
+    df = df.withColumn("ours", F.array_intersect("hashes", ours))  # few, so that each window is quickly compared with them
     windows = F.flatten(F.array(*[_windows(size) for size in sorted({t["class"] for t in known})]))
     if not known:
         windows = F.expr("cast(array() as array<struct<class int, first_word int, hashes array<bigint>, words array<string>>>)")
-    df = df.select("id", F.explode(windows).alias("window")).select("id", "window.*").where(F.arrays_overlap("hashes", ours))
+    df = df.select("id", "ours", F.explode(windows).alias("window")).select("id", "ours", "window.*").where(F.arrays_overlap("hashes", "ours"))
     df = df.select("id", "class", "first_word", "words", F.posexplode(_least_hashes("hashes", bands)).alias("band", "least"))
     banded = docs.sparkSession.createDataFrame(
         [(t["license"], t["class"], band, least, t["shingles"]) for t in known for band, least in enumerate(t["least"])],
         "license string, class int, band int, least long, shingles array<string>")
-    found = df.join(banded, ["class", "band", "least"]).drop("band", "least").dropDuplicates(["id", "class", "first_word", "license", "words"])
+    found = df.join(banded, ["class", "band", "least"]).drop("band", "least").dropDuplicates(["id", "class", "first_word", "license", "words", "shingles"])
     share = F.size(F.array_intersect(_shingles("words", _joined), "shingles")) / F.size("shingles")
     found = found.withColumn("containment", share).where(F.col("containment") >= containment)
     return found.groupBy("id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")
