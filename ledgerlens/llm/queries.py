@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    decontaminate, language_id, licenses, line_dedup, packing, quality, simhash, substring_dedup, token_counts, warc)
+    decontaminate, language_id, licenses, line_dedup, packing, quality, quality_model, simhash, substring_dedup, token_counts,
+    vector_codes, warc)
 from ledgerlens.llm.shared import new_path
 
 
@@ -90,3 +91,17 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The license notices that documents contain."""
     return licenses.scan_licenses(documents(spark, tables))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of 16 parts for every embedding, with their errors."""
+    return vector_codes.compress_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, tables)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out).select("doc_id", "quality")
+    found = quality_model.score_quality(docs, quality_model.train(docs.join(labels, "doc_id")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
