@@ -127,7 +127,8 @@ class ByteLevelEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
     tiktoken encodes from the tokenizer file's own vocabulary; its ids are the same and come several
-    times faster. Texts with special strings or characters of uncertain kind go to the tokenizer itself.
+    times faster. Texts with special strings, characters of uncertain kind or white space that is too long
+    for tiktoken's pattern go to the tokenizer itself.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -142,6 +143,9 @@ class ByteLevelEncoder:
         self.fast = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        if any(s in text for s in self.special) or not certain(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        if certain(text) and not any(s in text for s in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:  # the pattern needs a stack as long as the white space
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

@@ -10,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.packing import pack_documents, plan
+from ledgerlens.llm.pretokens import ByteLevelEncoder
 from ledgerlens.llm.token_counts import PrefixCounter, count_prefix_tokens, longest_within, tokens_before
 
 
@@ -64,6 +65,16 @@ def test_packing_round_trip(spark, tokenizer_path, odd_texts):
             assert r["ids_crc32"] == zlib.crc32(own.tobytes())
 
 
+def test_very_long_runs(tokenizer_path):
+    """White space, words and signs of a million characters."""
+    described = open(tokenizer_path, encoding="utf-8").read()
+    library = Tokenizer.from_str(described)
+    for text in ("a" + " " * 1_000_000 + "b", "ab" * 500_000, "\n" * 1_000_000, "-" * 1_000_000):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ByteLevelEncoder(described).ids(text), dtype="<u4").tolist() == ids
+        assert PrefixCounter(described).steps(text).sum(dtype=np.int64) == len(ids)
+
+
 def test_plan_places_every_piece_and_is_tight():
     chance = random.Random(5)
     counts = Counter(min(1024, int(chance.lognormvariate(6, 0.8)) + 1) for _ in range(20000))
