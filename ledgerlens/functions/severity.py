@@ -43,7 +43,9 @@ def band_rank(abs_delta: Column, cfg: ReconConfig) -> Column:
 
 
 def final_severity(cfg: ReconConfig) -> Column:
-    """Final severity of a finding from its type, delta and contributor count."""
+    """Final severity of a finding from its type, delta and contributor count.
+
+    Types of users' own detectors take the higher of their base severity and the amount band."""
     t = F.col("discrepancy_type")
     abs_delta = F.abs(F.coalesce(F.col("delta"), F.lit(0)))
     rounding = F.when(
@@ -56,7 +58,7 @@ def final_severity(cfg: ReconConfig) -> Column:
             .when(t == ROUNDING_DIFFERENCE, rounding)
             .when(t == UNMATCHED_SETTLEMENT, severity_label(F.greatest(F.lit(3), band)))
             .when(t == AMOUNT_MISMATCH, severity_label(F.greatest(F.lit(2), band)))
-            .otherwise(F.col("severity")))
+            .otherwise(severity_label(F.greatest(severity_rank("severity"), band))))
 
 
 def rounding_provisional_severity(abs_total: Column, cfg: ReconConfig) -> Column:

@@ -35,11 +35,12 @@ _TYPES_OF_COLUMNS = {
 
 
 def as_finding(df: DataFrame, detector_order: int) -> DataFrame:
-    """Map one detector's rows to the common finding columns; absent ones are null."""
-    given = {
-        "detector_order": F.lit(detector_order),
-        "discrepancy_type": F.lit(_TYPES[detector_order]),
-    }
+    """Map one detector's rows to the common finding columns; absent ones are null.
+
+    Rows of users' own detectors, which come after the built-in ones, bring their type along."""
+    given = {"detector_order": F.lit(detector_order)}
+    if detector_order in _TYPES:
+        given["discrepancy_type"] = F.lit(_TYPES[detector_order])
     if "settlement_date" in df.columns:
         given["settled_at"] = F.col("settlement_date")
     if "duplicate_settlement_id" in df.columns:

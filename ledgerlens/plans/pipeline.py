@@ -16,6 +16,7 @@ seven detectors read checked rows instead of re-parsing raw text seven times.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,13 +28,14 @@ from ledgerlens.operators.findings import (
 )
 from ledgerlens.operators.matching import pair_rows, pending_in_period, primary_settlements
 from ledgerlens.operators.narrative import explain_findings, resolution_hints
+from ledgerlens.operators.registered import Detector, check_types, found_by
 from ledgerlens.operators.skew import hot_keys
 from ledgerlens.operators.summary import summary
 from ledgerlens.schemas import BANK, FINAL_COLUMNS, PLATFORM
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.landed import LandedTables
 from ledgerlens.sources.loaders import clean_bank, clean_platform
-from ledgerlens.sources.store import FULL, STANDARD, RunStore, RunWriter
+from ledgerlens.sources.store import EXTENDED, FULL, STANDARD, RunStore, RunWriter
 from ledgerlens.sources.validation import (
     accepted_lines, checked_bank_lines, checked_platform_lines, file_status, quarantine,
 )
@@ -51,11 +53,14 @@ class Reconciliation:
     """All intermediate results of one run over a set of landed inputs."""
 
     def __init__(self, landed: LandedTables, cfg: ReconConfig | None = None,
-                 writer: RunWriter | None = None, materialize: bool = True):
+                 writer: RunWriter | None = None, materialize: bool = True,
+                 detectors: Sequence[Detector] = ()):
+        check_types(detectors)
         self.landed = landed
         self.cfg = cfg or ReconConfig()
         self.writer = writer
         self.materialize = materialize
+        self.detectors = detectors
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stored run's table; otherwise leave the stage lazy."""
@@ -191,7 +196,8 @@ class Reconciliation:
         return all_findings([
             (1, self.timing_settled), (2, self.timing_cutoff), (3, self.rounding),
             (4, self.duplicates), (5, self.orphans), (6, self.unmatched_settlements),
-            (7, self.mismatches)])
+            (7, self.mismatches),
+            *((i, found_by(d, self)) for i, d in enumerate(self.detectors, start=8))])
 
     @cached_property
     def graded(self) -> DataFrame:
@@ -226,16 +232,16 @@ class Reconciliation:
 
 
 def run_and_store(landed: LandedTables, cfg: ReconConfig, store: RunStore,
-                  tables: str | None = None) -> Reconciliation:
+                  tables: str | None = None, detectors: Sequence[Detector] = ()) -> Reconciliation:
     """Run a reconciliation, write every output under a new run and publish it.
 
     The previous run stays the latest until this one has written everything.
     """
-    rec = Reconciliation(landed, cfg, store.start_run())
+    rec = Reconciliation(landed, cfg, store.start_run(), detectors=detectors)
     rec.file_status
     rec.quarantine
     rec.pairs
     rec.findings
     rec.summary
-    rec.writer.commit(STANDARD if cfg.primary_only else FULL, tables)
+    rec.writer.commit(EXTENDED if detectors else STANDARD if cfg.primary_only else FULL, tables)
     return rec

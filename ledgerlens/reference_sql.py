@@ -9,7 +9,8 @@ from __future__ import annotations
 
 
 def reference_statements() -> dict[str, str]:
+    from ledgerlens.operators.clearing_sql import STATEMENTS as clearing
     from ledgerlens.operators.sql_reference import STATEMENTS as derived
     from ledgerlens.sources.sql_reference import STATEMENTS as inputs
 
-    return {**inputs, **derived}
+    return {**inputs, **derived, **clearing}

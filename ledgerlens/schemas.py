@@ -41,6 +41,7 @@ DUPLICATE_ENTRY = "DUPLICATE_ENTRY"
 ORPHAN_REFUND = "ORPHAN_REFUND"
 UNMATCHED_SETTLEMENT = "UNMATCHED_SETTLEMENT"
 PRIMARY_TYPES = (TIMING_GAP, ROUNDING_DIFFERENCE, DUPLICATE_ENTRY, ORPHAN_REFUND)
+BUILT_IN_TYPES = (*PRIMARY_TYPES, UNMATCHED_SETTLEMENT, AMOUNT_MISMATCH)
 
 # Severities from lowest to highest; rank is position + 1.
 SEVERITIES = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
