@@ -295,7 +295,7 @@ def reconcile_csv_files(spark: SparkSession, platform_paths, bank_paths, file_id
                         **params) -> DataFrame:
     """The whole run, stored, straight from uploaded CSV files (paths, folders or lists of them)."""
     store = RunStore.for_session(spark)
-    landed = land_csv_files(spark, platform_paths, bank_paths, file_id=file_id)
+    landed = land_csv_files(spark, platform_paths, bank_paths, file_id=file_id, keep=store.publish)
     return run_and_store(landed, ReconConfig(**params), store).findings
 
 

@@ -8,6 +8,8 @@ Quoted fields may span lines. Every value stays text; validation happens downstr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,11 @@ LEDGER_FIELDS = ("transaction_id", "customer_id", "type", "status", "transaction
 BANK_FIELDS = ("settlement_id", "batch_id", "transaction_id", "settlement_date", "type",
                "gross_amount", "processor_fee", "net_amount", "narrative")
 # Uploads follow the usual CSV rules: quotes inside a quoted field are doubled.
-CSV_OPTIONS = {"multiLine": "true", "quote": '"', "escape": '"', "header": "false", "maxColumns": "1000000"}
+CSV_OPTIONS = {"multiLine": "true", "quote": '"', "escape": '"', "header": "false"}
+
+
+# Fields that a record may have beyond the widest header. They belong to no column.
+SURPLUS_FIELDS = 1_000
 
 
 def _widest_header(spark: SparkSession, paths) -> int:
@@ -36,7 +42,8 @@ def _widest_header(spark: SparkSession, paths) -> int:
 def _records(spark: SparkSession, paths, file_id: Column | None) -> DataFrame:
     """Every record of every file, numbered from 0 (the header), with its fields as an array."""
     names = [f"c{i}" for i in range(_widest_header(spark, paths) + 1)]
-    raw = (spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{n} string" for n in names)).csv(paths)
+    # the parser reserves memory for every column it may meet; a record with more than this is broken
+    raw = (spark.read.options(**CSV_OPTIONS, maxColumns=len(names) + SURPLUS_FIELDS).schema(", ".join(f"{n} string" for n in names)).csv(paths)
            .select(F.array(*names).alias("fields"), F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_modification_time").alias("received_at"),
                    F.monotonically_increasing_id().alias("at")))
@@ -61,13 +68,14 @@ def _lines(records: DataFrame, uploads: DataFrame, names: tuple[str, ...]) -> Da
 
 
 def land_csv_files(spark: SparkSession, platform_paths, bank_paths, source: str = "csv-upload",
-                   file_id: Column | None = None) -> LandedTables:
+                   file_id: Column | None = None, keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> LandedTables:
     """Landed tables from CSV uploads: ledger exports and bank settlement files.
 
     file_id makes each file's identity (a long) from its path in column file_name; by default it is a hash.
+    keep may write the records under a name and reopen them, so that the CSV is parsed once however often they are read.
     """
     use_utc(spark)
-    ledger, bank = _records(spark, platform_paths, file_id), _records(spark, bank_paths, file_id)
+    ledger, bank = (keep(f"{side}-uploads", _records(spark, paths, file_id)) for side, paths in ((PLATFORM, platform_paths), (BANK, bank_paths)))
     ledger_files, bank_files = _uploads(ledger, PLATFORM), _uploads(bank, BANK)
     return LandedTables(files=ledger_files.unionByName(bank_files).withColumn("source", F.lit(source)),
                         ledger_lines=_lines(ledger, ledger_files, LEDGER_FIELDS),

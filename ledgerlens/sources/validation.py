@@ -58,28 +58,29 @@ _BANK_PASSTHROUGH = ("settlement_id", "batch_id")
 _BANK_FREE_TEXT = ("narrative",)
 
 
-def _distinct(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Lines equal in every column count once (a hash aggregate on the row).
+def _distinct(lines: DataFrame, columns: tuple[str, ...], copies: bool) -> DataFrame:
+    """Lines equal in every column count once (a hash aggregate on the row), unless copies may stay.
 
     Columns a file's table lacks are null.
     """
-    return lines.select(*[_raw(lines, c).alias(c) if c not in ("file_id", "line_no") else F.col(c)
-                          for c in columns]).distinct()
+    rows = lines.select(*[_raw(lines, c).alias(c) if c not in ("file_id", "line_no") else F.col(c) for c in columns])
+    return rows if copies else rows.distinct()
 
 
 def checked_platform_lines(ledger_lines: DataFrame, wide: bool = True,
-                           free_text: bool = True) -> DataFrame:
+                           free_text: bool = True, copies: bool = False) -> DataFrame:
     """Distinct ledger lines, cleaned and parsed, with each rule's verdict.
 
     String columns are stripped of Unicode white space (case kept), amounts
     parsed to decimal(18,2) and dates to UTC instants. line_rule names the
     first rule the line breaks, or is null. With wide=False only the columns
     the rules read are kept (for file verdicts); free_text=False drops the
-    free-text columns, which are null then.
+    free-text columns, which are null then. copies=True leaves lines delivered
+    twice as they are, for streams that deal with them later.
     """
     cols = (_PLATFORM_RULE_INPUTS + (_PLATFORM_PASSTHROUGH if wide else ())
             + (_PLATFORM_FREE_TEXT if wide and free_text else ()))
-    d = _distinct(ledger_lines, cols)
+    d = _distinct(ledger_lines, cols, copies)
     parsed = d.select(
         F.col("file_id"), F.col("line_no"),
         strip_ws("transaction_id").alias("transaction_id"),
@@ -101,11 +102,11 @@ def checked_platform_lines(ledger_lines: DataFrame, wide: bool = True,
 
 
 def checked_bank_lines(bank_lines: DataFrame, wide: bool = True,
-                       free_text: bool = True) -> DataFrame:
+                       free_text: bool = True, copies: bool = False) -> DataFrame:
     """Distinct bank lines, cleaned and parsed, with each rule's verdict."""
     cols = (_BANK_RULE_INPUTS + (_BANK_PASSTHROUGH if wide else ())
             + (_BANK_FREE_TEXT if wide and free_text else ()))
-    d = _distinct(bank_lines, cols)
+    d = _distinct(bank_lines, cols, copies)
     parsed = d.select(
         F.col("file_id"), F.col("line_no"),
         strip_ws(_raw(d, "settlement_id")).alias("settlement_id"),
