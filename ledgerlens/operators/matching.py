@@ -58,9 +58,18 @@ def primary_settlements(bank: DataFrame) -> DataFrame:
             .select(*PRIMARY_COLUMNS))
 
 
-def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig,
+def bank_ids(bank: DataFrame) -> DataFrame:
+    """One row per transaction_id of the bank: its primary settlement, or with pays = false
+    one of its other rows if it has no payment."""
+    w = Window.partitionBy("transaction_id").orderBy(is_payment().desc(), *settlement_order())
+    return (bank.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+            .select(*PRIMARY_COLUMNS, is_payment().alias("pays")))
+
+
+def pair_rows(platform: DataFrame, by_id: DataFrame, cfg: ReconConfig,
               hot: DataFrame | None = None) -> DataFrame:
-    """Every platform row with its primary settlement (bank_* columns) and a status.
+    """Every platform row with its primary settlement (bank_* columns), a status, and whether any
+    bank row carries its id (in_bank). by_id are the rows of bank_ids.
 
     This wide form feeds match_pairs, the unmatched list, the cutoff, rounding
     and mismatch detectors, so the ledger is joined to the settlements once.
@@ -68,16 +77,11 @@ def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig,
     skew.hot_keys), those ids meet their settlement by broadcast; without it
     this is a plain join and adaptive execution splits skewed partitions.
     """
-    b = primary.select(
-        "transaction_id",
-        F.col("settlement_id").alias("bank_settlement_id"),
-        F.col("batch_id").alias("bank_batch_id"),
-        F.col("settlement_date").alias("bank_settled_at"),
-        F.col("gross_amount").alias("bank_gross"),
-        F.col("processor_fee").alias("bank_fee"),
-        F.col("file_id").alias("bank_file_id"),
-        F.col("line_no").alias("bank_line_no"),
-    )
+    settled_as = {
+        "settlement_id": "bank_settlement_id", "batch_id": "bank_batch_id", "settlement_date": "bank_settled_at",
+        "gross_amount": "bank_gross", "processor_fee": "bank_fee", "file_id": "bank_file_id", "line_no": "bank_line_no"}
+    b = by_id.select("transaction_id", F.lit(True).alias("in_bank"),
+                     *[F.when(F.col("pays"), F.col(c)).alias(name) for c, name in settled_as.items()])
     ledger = platform.withColumnRenamed("status", "ledger_status")
     j = (split_join(ledger, b, "transaction_id", "left", hot) if hot is not None
          else ledger.join(b, "transaction_id", "left"))
@@ -87,7 +91,7 @@ def pair_rows(platform: DataFrame, primary: DataFrame, cfg: ReconConfig,
               .when(F.abs(F.col("bank_gross") - F.col("gross_amount")) > F.lit(cfg.amount_tolerance),
                     F.lit(AMOUNT_MISMATCH))
               .otherwise(F.lit(MATCHED)))
-    return j.select(
+    return j.withColumn("in_bank", F.coalesce("in_bank", F.lit(False))).select(
         "*",
         F.to_date("transaction_date").alias("platform_date"),
         F.to_date("bank_settled_at").alias("settlement_date"),
@@ -126,17 +130,10 @@ def unmatched_bank(bank: DataFrame, platform: DataFrame, hot: DataFrame | None =
     return split_join(bank, ids, "transaction_id", "left_anti", hot).select(*UNMATCHED_BANK_COLUMNS)
 
 
-def pending_in_period(platform: DataFrame, bank: DataFrame, period: str) -> DataFrame:
+def pending_in_period(pairs: DataFrame, period: str) -> DataFrame:
     """Platform rows of the period whose id is on no bank row of any type."""
-    # distinct ids combine on the map side, so a hot bank reference moves once per task
-    return (platform.filter(F.col("transaction_month") == period)
-            .join(bank.select("transaction_id").distinct(), "transaction_id", "left_anti")
-            .select("file_id", "line_no", "transaction_id", "transaction_date", "gross_amount"))
-
-
-def unsettled_platform(platform: DataFrame, bank: DataFrame) -> DataFrame:
-    """Platform rows whose id is on no bank row of any type."""
-    return platform.join(bank.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    return pairs.filter((F.col("transaction_month") == period) & ~F.col("in_bank")).select(
+        "file_id", "line_no", "transaction_id", "transaction_date", "gross_amount")
 
 
 def one_row(df: DataFrame) -> DataFrame:

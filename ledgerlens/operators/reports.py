@@ -15,13 +15,14 @@ from ledgerlens.functions.money import signed_money_text
 from ledgerlens.functions.severity import severity_rank
 from ledgerlens.functions.text import spaced_label
 from ledgerlens.operators.matching import side_by_side
-from ledgerlens.operators.numbering import number_rows
 from ledgerlens.schemas import (
     DUPLICATE_ENTRY, FINAL_COLUMNS, ROUNDING_DIFFERENCE, TIMING_GAP, TOTAL,
 )
 
 TABLE_PAGE_SIZE = 25
 REPORT_PAGE_SIZE = 50
+# Findings whose places within a severity are worked out together.
+STRETCH = 100_000
 SORTABLE = ("discrepancy_id", "discrepancy_type", "transaction_id", "severity",
             "platform_amount", "bank_amount", "delta", "platform_date")
 
@@ -92,10 +93,19 @@ def sort_page_findings(findings: DataFrame, sort_by: str = "severity", direction
 
 
 def triage_queue(findings: DataFrame) -> DataFrame:
-    """Every finding, most severe first, ties by seq, with its 1-based position."""
-    ordered = number_rows(findings, [severity_rank("severity").desc(), F.col("seq").asc()],
-                          "position")
-    return ordered.select("position", "seq", "discrepancy_id", "transaction_id",
+    """Every finding with its 1-based position, most severe first, ties by seq.
+
+    The findings are numbered already, so their positions follow from how many of each severity a
+    stretch of numbers holds, and the whole list is not sorted again. Sort by position to show it.
+    """
+    rank, stretch = severity_rank("severity").alias("rank"), F.floor((F.col("seq") - 1) / STRETCH).alias("stretch")
+    counts = findings.groupBy(rank, stretch).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy(F.col("rank").desc(), "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    # four rows per stretch, so one task can add them up
+    counts = counts.select("rank", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("rank", "stretch").orderBy("seq"))
+    ordered = findings.select("*", rank, stretch).withColumn("inside", inside).join(counts, ["rank", "stretch"])
+    return ordered.withColumn("position", F.col("before") + F.col("inside")).select("position", "seq", "discrepancy_id", "transaction_id",
                           "discrepancy_type", "severity", "delta", "explanation", "resolution_hint")
 
 

@@ -27,24 +27,23 @@ def control_totals(platform: DataFrame, bank: DataFrame) -> DataFrame:
         (F.col("bank_gross_total") - F.col("platform_gross_total")).cast(TOTAL).alias("net_variance"))
 
 
-def unmatched_counts(platform: DataFrame, bank: DataFrame, final: DataFrame,
+def unmatched_counts(pairs: DataFrame, bank: DataFrame, primary: DataFrame, final: DataFrame,
                      orphans: DataFrame) -> DataFrame:
     """Unsettled ledger rows (and those with a timing finding), and orphan refunds
     plus surplus bank payments."""
-    unsettled = platform.select("transaction_id").join(
-        bank.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    unsettled = pairs.filter(~F.col("in_bank")).select("transaction_id")
     timing_ids = (final.filter(F.col("discrepancy_type") == TIMING_GAP)
                   .select("transaction_id").distinct())
     u = unsettled.agg(F.count(F.lit(1)).alias("unmatched_platform_count"))
     ut = (unsettled.join(timing_ids, "transaction_id", "left_semi")
           .agg(F.count(F.lit(1)).alias("unmatched_timing_count")))
-    pay = bank.filter(is_payment()).agg(
-        (F.count(F.lit(1)) - F.count_distinct("transaction_id")).alias("surplus"))
+    pay = bank.filter(is_payment()).agg(F.count(F.lit(1)).alias("payments"))
+    first = primary.agg(F.count(F.lit(1)).alias("first_payments"))
     o = orphans.agg(F.count(F.lit(1)).alias("orphans"))
-    return side_by_side(u, ut, pay, o).select(
+    return side_by_side(u, ut, pay, first, o).select(
         F.col("unmatched_platform_count").cast("bigint"),
         F.col("unmatched_timing_count").cast("bigint"),
-        (F.col("orphans") + F.col("surplus")).cast("bigint").alias("unmatched_bank_count"))
+        (F.col("orphans") + F.col("payments") - F.col("first_payments")).cast("bigint").alias("unmatched_bank_count"))
 
 
 def type_breakdown(final: DataFrame) -> DataFrame:
@@ -82,14 +81,14 @@ def reconciliation_rate(matched: str, total: str) -> F.Column:
 
 
 def summary(period: str, platform: DataFrame, bank: DataFrame, pairs: DataFrame,
-            pending: DataFrame, final: DataFrame, orphans: DataFrame) -> DataFrame:
+            primary: DataFrame, final: DataFrame, orphans: DataFrame) -> DataFrame:
     """The one-row run summary. No figure is forced or capped."""
     pair_counts = pairs.agg(
         F.count_if(F.col("status") == MATCHED).alias("matched_count"),
-        F.count_if(F.col("bank_file_id").isNull()).alias("_no_payment"))
-    pend = pending.agg(F.count(F.lit(1)).alias("pending_count"))
-    row = side_by_side(control_totals(platform, bank), pair_counts, pend,
-                       unmatched_counts(platform, bank, final, orphans), _breakdown_maps(final))
+        F.count_if(F.col("bank_file_id").isNull()).alias("_no_payment"),
+        F.count_if((F.col("transaction_month") == period) & ~F.col("in_bank")).alias("pending_count"))
+    row = side_by_side(control_totals(platform, bank), pair_counts,
+                       unmatched_counts(pairs, bank, primary, final, orphans), _breakdown_maps(final))
     return row.select(
         F.lit(period).alias("period"),
         "platform_transaction_count", "bank_settlement_count",

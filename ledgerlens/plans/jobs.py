@@ -28,10 +28,10 @@ from ledgerlens.plans.pipeline import Reconciliation, run_and_store
 from ledgerlens.schemas import BANK, PLATFORM, SUMMARY_COLUMNS
 from ledgerlens.sources import json_result, sinks
 from ledgerlens.sources.csv_landing import land_csv_files
-from ledgerlens.sources.landed import read_landed
-from ledgerlens.sources.loaders import ingest
+from ledgerlens.sources.landed import LandedTables, read_landed
+from ledgerlens.sources.loaders import clean_bank, clean_platform, ingest
 from ledgerlens.sources.store import RunStore
-from ledgerlens.sources.validation import checked_bank_lines, checked_platform_lines, quarantine
+from ledgerlens.sources.validation import accepted_lines, checked_bank_lines, checked_platform_lines, file_status, quarantine
 from ledgerlens.sources.validation import rejected_lines as _rejected_lines
 from ledgerlens.sources.validation import required_columns as _required_columns
 
@@ -54,14 +54,25 @@ def _publish(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     return RunStore.for_session(spark).publish(table, df)
 
 
+def _load(spark: SparkSession, landed: LandedTables, side: str) -> DataFrame:
+    """One side's lines, checked once and written; the quarantine and the accepted rows are taken from that table."""
+    files, platform = landed.files.count(), side == PLATFORM
+    checked = _publish(spark, f"{side}-checked", checked_platform_lines(landed.ledger_lines) if platform else checked_bank_lines(landed.bank_lines))
+    sides = (checked, None) if platform else (None, checked)
+    status = file_status(landed.files, *sides, files).persist()
+    _publish(spark, f"{side}-quarantine", quarantine(*sides, status, files))
+    rows = (clean_platform if platform else clean_bank)(accepted_lines(checked, status, side, files))
+    loaded = _publish(spark, side, rows)
+    status.unpersist()
+    return loaded
+
+
 def load_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, typed ledger rows of accepted platform files, written as a table.
 
     Rejected files' lines are written as the table platform-quarantine.
     """
-    loaded = ingest(read_landed(spark, tables_dir), bank=False)
-    _publish(spark, "platform-quarantine", quarantine(loaded.checked_platform, None, loaded.status, loaded.file_rows))
-    return _publish(spark, "platform", loaded.platform)
+    return _load(spark, read_landed(spark, tables_dir), PLATFORM)
 
 
 def load_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +80,7 @@ def load_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rejected files' lines are written as the table bank-quarantine.
     """
-    loaded = ingest(read_landed(spark, tables_dir), platform=False)
-    _publish(spark, "bank-quarantine", quarantine(None, loaded.checked_bank, loaded.status, loaded.file_rows))
-    return _publish(spark, "bank", loaded.bank)
+    return _load(spark, read_landed(spark, tables_dir), BANK)
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +171,7 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bank payment per transaction_id: the earliest settlement."""
-    return _rec(spark, tables_dir, materialize=False).primary
+    return M.primary_settlements(_rec(spark, tables_dir, materialize=False).bank)
 
 
 def match_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +345,7 @@ def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = _rec(spark, tables_dir)
-    return S.unmatched_counts(rec.platform, rec.bank, rec.findings, rec.orphans)
+    return S.unmatched_counts(rec.pairs, rec.bank, rec.primary, rec.findings, rec.orphans)
 
 
 def type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

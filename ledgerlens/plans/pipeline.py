@@ -26,7 +26,7 @@ from ledgerlens.operators import detectors as D
 from ledgerlens.operators.findings import (
     all_findings, classify_severity, dedupe_findings, number_findings, primary_findings,
 )
-from ledgerlens.operators.matching import pair_rows, pending_in_period, primary_settlements
+from ledgerlens.operators.matching import PRIMARY_COLUMNS, bank_ids, pair_rows, pending_in_period
 from ledgerlens.operators.narrative import explain_findings, resolution_hints
 from ledgerlens.operators.registered import Detector, check_types, found_by
 from ledgerlens.operators.skew import hot_keys
@@ -45,7 +45,7 @@ PAIR_TABLE_COLUMNS = (
     "transaction_date", "transaction_month", "expected_settlement_date", "gross_amount",
     "processor_fee", "net_amount",
     "bank_settlement_id", "bank_batch_id", "bank_settled_at", "bank_gross", "bank_fee",
-    "bank_file_id", "bank_line_no", "platform_date", "settlement_date", "bank_month", "status",
+    "bank_file_id", "bank_line_no", "platform_date", "settlement_date", "bank_month", "status", "in_bank",
 )
 
 
@@ -120,12 +120,17 @@ class Reconciliation:
     # matching ----------------------------------------------------------
     @cached_property
     def primary(self) -> DataFrame:
-        """One payment per id; read by the pairs and by the per-id bank facts."""
-        return self._shared("primary_settlements", primary_settlements(self.bank))
+        """One payment per id."""
+        return self.bank_ids.filter("pays").select(*PRIMARY_COLUMNS)
+
+    @cached_property
+    def bank_ids(self) -> DataFrame:
+        """One row per id that the bank has; read by the pairs and by the per-id bank facts."""
+        return self._shared("bank_ids", bank_ids(self.bank))
 
     @cached_property
     def pairs(self) -> DataFrame:
-        wide = pair_rows(self.platform, self.primary, self.cfg, self.hot_ledger_ids).select(
+        wide = pair_rows(self.platform, self.bank_ids, self.cfg, self.hot_ledger_ids).select(
             *PAIR_TABLE_COLUMNS)
         return self._shared("pairs", wide)
 
@@ -155,7 +160,7 @@ class Reconciliation:
 
     @cached_property
     def pending(self) -> DataFrame:
-        return pending_in_period(self.platform, self.bank, self.cfg.period)
+        return pending_in_period(self.pairs, self.cfg.period)
 
     # detectors ---------------------------------------------------------
     @cached_property
@@ -227,7 +232,7 @@ class Reconciliation:
     @cached_property
     def summary(self) -> DataFrame:
         return self._stage("summary", summary(
-            self.cfg.period, self.platform, self.bank, self.pairs, self.pending,
+            self.cfg.period, self.platform, self.bank, self.pairs, self.primary,
             self.findings, self.orphans))
 
 
