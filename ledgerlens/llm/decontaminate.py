@@ -136,7 +136,7 @@ def without_words(text: bytes, spans: list[list[int]]) -> bytes:
 
 def _automata(benchmark: DataFrame, window: int, item_col: str, text_col: str) -> Iterator[tuple[SuffixAutomaton, bool]]:
     """One automaton, or as many as the benchmark needs, each of a bounded size; and whether it is the last."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text")).where("text is not null")
     words = items.agg(F.sum(F.length("text") / 2 + 1)).first()[0] or 0  # at most one word per two characters
     parts = int(words // AUTOMATON_WORDS) + 1
     for part in range(parts):
@@ -151,7 +151,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 
     Words are ASCII letters in lower case, digits and all other characters beyond ASCII. A window is
     `window` consecutive words of an item, or a whole shorter item. Null and empty texts have no words
-    and no hits; an empty benchmark hits nothing; repeated rows are each judged. Documents are never shuffled.
+    and no hits; an empty benchmark hits nothing; items without an id share an empty one; repeated rows are each judged. Documents are never shuffled.
     """
     found = docs.select(F.struct("*").alias("row"), docs[text_col].alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<array<int>>)").alias("spans"),

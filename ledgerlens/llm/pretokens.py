@@ -67,6 +67,12 @@ def certain(text: str) -> bool:
     return codes.max() < 0x10000 and _kinds()[codes].max() < UNKNOWN
 
 
+def character_kinds(text: str) -> np.ndarray:
+    """The kind of every character; UNKNOWN, which is never white space, where it isn't certain."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    return np.where(codes < 0x10000, _kinds()[np.minimum(codes, 0xFFFF)], UNKNOWN)
+
+
 def pretoken_starts(text: str) -> tuple[np.ndarray, np.ndarray] | None:
     """Where each pre-token begins, and the kind of every character.
 

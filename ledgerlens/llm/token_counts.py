@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledgerlens.llm.pretokens import REMEMBERED, SPACE, Remembered, byte_letters, cut, pretoken_starts
+from ledgerlens.llm.pretokens import REMEMBERED, SPACE, Remembered, byte_letters, character_kinds, cut, pretoken_starts
 from ledgerlens.llm.shared import map_texts, slices
 
 
@@ -96,13 +96,21 @@ class PrefixCounter:
     def steps(self, text: str) -> np.ndarray:
         """One signed step per character; their running sum is the token count of each prefix.
 
-        Whole texts that hold a special token's string, or characters of uncertain kind, are
-        encoded by the tokenizer at each word's end instead, and the steps stand there.
+        A special token's string is ordinary text until it is complete. Then it is one token, and the text
+        after it is encoded by itself.
         """
-        found = None if any(s in text for s in self.special) else pretoken_starts(text)
-        if found is None:
-            return self._steps_by_offsets(text)
-        starts, kinds = found
+        parts, at = [], 0
+        while found := min(((place, -len(s)) for s in self.special if (place := text.find(s, at)) >= 0), default=None):
+            begin, end = found[0] - at, found[0] - found[1]
+            part = self._ordinary_steps(text[at:end]).copy()
+            part[-1] = part[:begin].sum(dtype=np.int64) + 1 - part[:-1].sum(dtype=np.int64)
+            parts.append(part)
+            at = end
+        rest = self._ordinary_steps(text[at:])
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    def _ordinary_steps(self, text: str) -> np.ndarray:
+        starts, kinds = pretoken_starts(text) or self._library_starts(text)
         out = np.frombuffer(b"".join(map(self.steps_of.__getitem__, cut(text, starts))), dtype=np.int8)
         # Cut right after several white spaces, all of them are one pre-token.
         ends = np.flatnonzero((kinds[2:] != SPACE) & (kinds[1:-1] == SPACE) & (kinds[:-2] == SPACE)) + 1
@@ -118,11 +126,10 @@ class PrefixCounter:
                 out[end + 1] += apart - int(whole[-1])
         return out
 
-    def _steps_by_offsets(self, text: str) -> np.ndarray:
-        out = np.zeros(len(text), dtype=np.int8)
-        for _, end in self.tokenizer.encode(text, add_special_tokens=False).offsets:
-            out[end - 1] += 1
-        return out
+    def _library_starts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """What pretoken_starts gives, for characters whose kind only the tokenizer itself knows."""
+        starts = [begin for _, (begin, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return np.array(starts, dtype=np.int64), character_kinds(text)
 
 
 @lru_cache(maxsize=1)

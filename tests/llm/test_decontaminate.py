@@ -67,3 +67,9 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert find_contamination(docs, bench).first()["spans"] == []
     assert find_contamination(docs.limit(0), docs.toDF("item_id", "text")).count() == 0
+
+
+def test_items_without_an_id(spark):
+    bench = spark.createDataFrame([(None, "one two three"), ("b", "one two three"), (None, None)], "item_id string, text string")
+    docs = spark.createDataFrame([(None, "so one two three"), (None, None)], "doc_id long, text string")
+    assert [r["items"] for r in find_contamination(docs, bench, window=3).collect()] == [["", "b"], []]

@@ -28,7 +28,8 @@ def test_counts_equal_the_library(spark, tokenizer_path, odd_texts):
 def test_every_prefix(tokenizer_path, odd_texts):
     library = Tokenizer.from_file(tokenizer_path)
     counter = PrefixCounter(open(tokenizer_path, encoding="utf-8").read())
-    for text in [t for t in odd_texts if t and "<|" not in t and "\U0001F600" not in t]:
+    more = ["hi \U0001F600  \U0001F680\U0001F680 we'll   go \U0001F600's\n\n \U0001F600", "a  <|endoftext|><|endoftext|>  b's <|endof", "x \u180e\u2060 y  \U0001F600 "]
+    for text in [*filter(None, odd_texts), *more]:
         text = text[:60]
         steps = counter.steps(text)
         exact = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
