@@ -3,7 +3,8 @@
 Overlapping windows of a text's word shingles are hashed by MinHash, with one row per band. A
 window that holds a template has a known least similarity to it, and the number of bands follows
 from that, so that a notice is missed with a chance below MISSED_SHARE. What the bands retrieve is
-then verified by exact containment of the template's shingles.
+then verified by exact containment of the template's shingles. The templates meet the windows by
+broadcast, so only windows that hold one are ever shuffled.
 
 Everything here is built-in Spark SQL functions; no Python runs on the executors.
 """
@@ -11,6 +12,7 @@ Everything here is built-in Spark SQL functions; no Python runs on the executors
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +83,11 @@ NAMES = {
     "MIT": ["MIT license"],
     "MPL-2.0": ["Mozilla Public License", "MPL 2.0 license"],
 }
+# Identifiers of the tags that mark a file's license for tools.
+TAGS = ["0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0",
+        "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense", "Zlib"]
+# What license texts and files are headed.
+HEADINGS = {"Apache": ["Apache License"], "BSD": ["BSD License"], "GPL": ["GNU General Public License"], "ISC": ["ISC License"], "MIT": ["MIT License"]}
 BEGINNINGS = ["licensed under", "released under", "distributed under", "available under", "published under", "under the terms of"]
 
 
@@ -91,12 +98,19 @@ def short_notices() -> dict[str, list[str]]:
 
 
 def all_notices() -> dict[str, list[str]]:
-    """Every wording in TEMPLATES and short_notices, by license."""
-    short = short_notices()
-    return {name: [*([TEMPLATES[name]] if name in TEMPLATES else []), *short.get(name, [])] for name in {**TEMPLATES, **short}}
+    """Every wording in TEMPLATES, short_notices, TAGS and HEADINGS, by license."""
+    notices = {name: [notice] for name, notice in TEMPLATES.items()}
+    for more in (short_notices(), {tag: [f"SPDX-License-Identifier: {tag}"] for tag in TAGS}, HEADINGS):
+        for name, own in more.items():
+            notices.setdefault(name, []).extend(own)
+    return notices
 
+
+# Words in a shingle. A notice with fewer words is a single shingle of all its words.
 SHINGLE_WORDS = 5
 MISSED_SHARE = 1e-4
+# Rows of the templates' hashes up to which they are broadcast: some 50 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -108,15 +122,16 @@ def _once(value: Column, make) -> Column:
     return F.get(F.transform(F.array(value), make), 0)
 
 
-def _shingles(words: str, make) -> Column:  # make turns SHINGLE_WORDS columns into one
-    none = F.array().cast("array<bigint>" if make is F.xxhash64 else "array<string>")
-    return _once(F.col(words), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
-        lambda i: make(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))).otherwise(none))
+def _shingle_hashes(words: str, length: int) -> Column:
+    none = F.array().cast("array<bigint>")
+    return _once(F.col(words), lambda w: F.when(F.size(w) >= length, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(w) - length, F.lit(0))),
+        lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(length)]))).otherwise(none))
 
 
-def _joined(*words: Column) -> Column:
-    return F.concat_ws(" ", *words)
+def _shingles(words: str, length: str) -> Column:
+    """The shingles themselves, of as many words as the column `length` says; words has that many at least."""
+    return F.transform(F.sequence(F.lit(1), F.size(words) - F.col(length) + 1), lambda i: F.array_join(F.slice(words, i, F.col(length)), " "))
 
 
 def _least_hashes(hashes: str | Column, bands: int) -> Column:
@@ -124,12 +139,14 @@ def _least_hashes(hashes: str | Column, bands: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda band: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, band))))
 
 
-def _windows(size: int) -> Column:
-    """Windows of twice `size` shingles, each half overlapping the next, so that any `size` in a row are in one."""
-    return _once(F.struct("hashes", "words"), lambda own: F.transform(
-        F.sequence(F.lit(0), F.size(own["hashes"]) - 1, F.lit(size)), lambda at: F.struct(
-            F.lit(size).alias("class"), at.alias("first_word"), F.slice(own["hashes"], at + 1, 2 * size).alias("hashes"),
-            F.slice(own["words"], at + 1, 2 * size + SHINGLE_WORDS - 1).alias("words"))))
+def _windows(length: int, size: int) -> Column:
+    """Windows of twice `size` shingles, each half overlapping the next, so that any `size` in a row are in one.
+    Only windows with a template's shingle count."""
+    windows = _once(F.struct(F.col(f"hashes{length}").alias("hashes"), "words", F.col(f"ours{length}").alias("ours")), lambda own: F.filter(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(own["hashes"]) - 1, F.lit(0)), F.lit(size)), lambda at: F.struct(
+            F.lit(length).alias("length"), F.lit(size).alias("class"), at.alias("first_word"), F.slice(own["hashes"], at + 1, 2 * size).alias("hashes"),
+            F.slice(own["words"], at + 1, 2 * size + length - 1).alias("words"))), lambda window: F.arrays_overlap(window["hashes"], own["ours"])))
+    return F.when(F.size(f"ours{length}") > 0, windows)
 
 
 def bands_for(containment: float) -> int:
@@ -144,38 +161,43 @@ def bands_for(containment: float) -> int:
 def _measured_templates(spark: SparkSession, templates: dict[str, str | list[str]], bands: int) -> DataFrame:
     notices = [(name, notice) for name, own in templates.items() for notice in ([own] if isinstance(own, str) else own)]
     df = spark.createDataFrame(notices, "license string, notice string").withColumn("words", _words(F.col("notice")))
-    df = df.withColumn("hashes", F.array_distinct(_shingles("words", F.xxhash64))).where("size(hashes) > 0")
-    df = df.withColumn("shingles", F.array_distinct(_shingles("words", _joined)))
+    df = df.where("notice rlike '[\\\\p{L}\\\\p{N}]'").withColumn("length", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    by_length = [F.when(F.col("length") == k, _shingle_hashes("words", k)) for k in range(1, SHINGLE_WORDS + 1)]
+    df = df.withColumn("hashes", F.array_distinct(F.coalesce(*by_length))).withColumn("shingles", F.array_distinct(_shingles("words", "length")))
     df = df.withColumn("class", F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes").cast("double")))).cast("int"))
-    return df.select("license", "class", "hashes", "shingles", _least_hashes("hashes", bands).alias("least"))
+    return df.select("license", "length", "class", "hashes", "shingles", _least_hashes("hashes", bands).alias("least"))
 
 
 def scan_licenses(docs: DataFrame, *, templates: dict[str, str | list[str]] | None = None, containment: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, license, containment, first_word) for each id and template of which a window of the text holds at least
     the given share of shingles of five words. first_word is where the first such window begins. A template may have
-    several wordings, of which the best counts; all_notices() if none are given.
+    several wordings, of which the best counts; all_notices() if none are given. One of fewer than five words must be
+    there in full.
 
-    Case and punctuation don't count. Null texts, short ones and templates of fewer than five words match
-    nothing; repeated rows with one id give one row per license. Nothing but matching windows is shuffled.
+    Case and punctuation don't count. Null and empty texts match nothing, nor do templates without a word; repeated
+    rows with one id give one row per license. Nothing but matching windows is shuffled.
     """
-    bands = bands_for(containment)
-    known = _measured_templates(docs.sparkSession, all_notices() if templates is None else templates, bands).collect()  # as many rows as the dictionary has
+    spark, bands = docs.sparkSession, bands_for(containment)
+    known = _measured_templates(spark, all_notices() if templates is None else templates, bands).collect()  # as many rows as the dictionary has
+    lengths = sorted({t["length"] for t in known})
     # Equal least hashes mean a shared shingle, so only texts and windows with one of the templates' shingles can match.
-    ours = F.array(*[F.lit(h) for h in sorted({h for t in known for h in t["hashes"]})]).cast("array<bigint>")
+    ours = {k: F.array(*[F.lit(h) for h in sorted({h for t in known if t["length"] == k for h in t["hashes"]})]).cast("array<bigint>") for k in lengths}
     df = docs.select(docs[id_col].alias("id"), _words(docs[text_col]).alias("words")).where("words is not null")
-    df = df.withColumn("hashes", _shingles("words", F.xxhash64)).where(F.arrays_overlap("hashes", ours))
-    df = df.withColumn("ours", F.array_intersect("hashes", ours))  # few, so that each window is quickly compared with them
-    windows = F.flatten(F.array(*[_windows(size) for size in sorted({t["class"] for t in known})]))
-    if not known:
-        windows = F.expr("cast(array() as array<struct<class int, first_word int, hashes array<bigint>, words array<string>>>)")
-    df = df.select("id", "ours", F.explode(windows).alias("window")).select("id", "ours", "window.*").where(F.arrays_overlap("hashes", "ours"))
-    df = df.select("id", "class", "first_word", "words", F.posexplode(_least_hashes("hashes", bands)).alias("band", "least"))
-    banded = docs.sparkSession.createDataFrame(
-        [(t["license"], t["class"], band, least, t["shingles"]) for t in known for band, least in enumerate(t["least"])],
-        "license string, class int, band int, least long, shingles array<string>")
-    found = df.join(banded, ["class", "band", "least"]).drop("band", "least").dropDuplicates(["id", "class", "first_word", "license", "words", "shingles"])
-    share = F.size(F.array_intersect(_shingles("words", _joined), "shingles")) / F.size("shingles")
+    df = df.withColumns({f"hashes{k}": _shingle_hashes("words", k) for k in lengths})
+    df = df.where(reduce(Column.__or__, [F.arrays_overlap(f"hashes{k}", ours[k]) for k in lengths], F.lit(False)))
+    df = df.withColumns({f"ours{k}": F.array_intersect(f"hashes{k}", ours[k]) for k in lengths})  # few, so that each window is quickly compared with them
+    none = F.expr("cast(array() as array<struct<length int, class int, first_word int, hashes array<bigint>, words array<string>>>)")
+    windows = [F.coalesce(_windows(*kind), none) for kind in sorted({(t["length"], t["class"]) for t in known})]
+    df = df.select("id", F.explode(F.flatten(F.array(none, *windows))).alias("window")).select("id", "window.*")
+    df = df.select("id", "length", "class", "first_word", "words", F.posexplode(_least_hashes("hashes", bands)).alias("band", "least"))
+    banded = spark.createDataFrame([(i, t["length"], t["class"], band, least) for i, t in enumerate(known) for band, least in enumerate(t["least"])],
+                                   "notice int, length int, class int, band int, least long")
+    notices = spark.createDataFrame([(i, t["license"], t["shingles"]) for i, t in enumerate(known)], "notice int, license string, shingles array<string>")
+    if len(known) * bands <= BROADCAST_ROWS:
+        banded, notices = F.broadcast(banded), F.broadcast(notices)
+    found = df.join(banded, ["length", "class", "band", "least"]).select("id", "length", "first_word", "words", "notice").distinct().join(notices, "notice")
+    share = F.size(F.array_intersect(_shingles("words", "length"), "shingles")) / F.size("shingles")
     found = found.withColumn("containment", share).where(F.col("containment") >= containment)
     return found.groupBy("id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")
                                               ).withColumnRenamed("id", id_col)

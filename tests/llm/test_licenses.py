@@ -39,7 +39,14 @@ def test_enough_bands():
 def test_empty_tables_and_no_templates(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id long, text string")
     assert scan_licenses(docs.limit(0)).count() == 0
-    assert scan_licenses(docs, templates={"short": "MIT License"}).count() == 0
+    assert scan_licenses(docs, templates={}).count() == 0
+    assert scan_licenses(docs, templates={"wordless": "...", "other": "BSD License"}).count() == 0
+
+
+def test_short_notices(spark):
+    texts = ["// SPDX-License-Identifier: MIT\nint main() {}", "# SPDX-License-Identifier: GPL-2.0-only", "MIT License\n\nCopyright", "license", "MIT, licensed"]
+    found = {(r["doc_id"], r["license"]) for r in scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert found == {(0, "MIT"), (1, "GPL-2.0"), (2, "MIT")}
 
 
 def test_usual_wordings_of_common_licenses(spark):
