@@ -175,19 +175,22 @@ def fit(statistics: np.ndarray, labels: np.ndarray) -> AdditiveModel:
     return AdditiveModel(base, edges, tables, coarse, pairs)
 
 
-def train(labelled: DataFrame, *, rows: int = TRAINING_ROWS, text_col: str = "text", label_col: str = "quality") -> AdditiveModel:
-    """The model for rows with a text and a label of 0 or 1. If there are more than `rows` labelled rows, about so many
-    are used, chosen by a hash of the text. The driver gets their statistics, not their texts. Null labels don't count."""
-    known = labelled.select(F.coalesce(labelled[text_col], F.lit("")).alias("text"), labelled[label_col].cast("double").alias("label")).where("label is not null")
-    count = known.count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+def train(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality") -> AdditiveModel:
+    """The model for documents with a label of 0 or 1 under their id. If there are more than `rows` labels, about so many
+    are used, chosen by a hash of the id. They are few enough to be broadcast, so that no text is shuffled, and the
+    driver gets the texts' statistics only. Null ids and labels don't count."""
+    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("double").alias("label")).where("id is not null and label is not null")
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = known.where(chance * known.count() < rows)
+    texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = text_statistics(raw_bytes(batch.column("text")))
             yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.list_(pa.float64())), batch.column("label")], names=["statistics", "label"])
 
-    sample = known.where(chance * count < rows).transform(map_texts, measure, "statistics array<double>, label double").toArrow()
+    sample = texts.join(F.broadcast(chosen), "id").select("text", "label").transform(map_texts, measure, "statistics array<double>, label double").toArrow()
     statistics = np.array(sample["statistics"].to_pylist(), dtype=np.float64).reshape(sample.num_rows, len(STATISTICS))
     order = np.lexsort(statistics.T)  # the same model however Spark deals the rows out
     return fit(statistics[order], sample["label"].to_numpy()[order])

@@ -102,6 +102,6 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs = documents(spark, tables)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out).select("doc_id", "quality")
-    found = quality_model.score_quality(docs, quality_model.train(docs.join(labels, "doc_id")))
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out)
+    found = quality_model.score_quality(docs, quality_model.train(docs, labels))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

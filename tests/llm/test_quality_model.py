@@ -33,15 +33,16 @@ def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     held_out = F.col("doc_id") % 4 == 0
-    found = score_quality(docs.where(held_out), train(docs.where(~held_out))).join(docs, "doc_id").select("score", "quality").collect()
+    found = score_quality(docs.where(held_out), train(docs.select("doc_id", "text"), docs.where(~held_out))).join(docs, "doc_id").select("score", "quality").collect()
     assert sum((r["score"] >= 0.3) == (r["quality"] == 1) for r in found) > 0.97 * len(found)
 
 
 def test_odd_rows(spark, odd_texts):
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(odd_texts)] + [(None, "x", "own")], "doc_id long, text string, score string")
-    one_kind = train(spark.createDataFrame([("good text", 1), (None, 1), ("unknown", None)], "text string, quality int"))
+    labels = spark.createDataFrame([(0, 1), (3, 1), (4, None), (None, 0), (99, 0)], "doc_id long, quality int")
+    one_kind = train(docs, labels)
     scores = [r["score"] for r in score_quality(docs, one_kind).collect()]
     assert len(scores) == len(odd_texts) + 1 and all(0 <= s <= 1 for s in scores)
-    nothing = train(spark.createDataFrame([], "text string, quality int"))
+    nothing = train(docs, labels.limit(0))
     assert {r["score"] for r in score_quality(docs, nothing).collect()} == {0.5}
     assert score_quality(docs.limit(0), nothing).count() == 0
