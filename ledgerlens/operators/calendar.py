@@ -7,6 +7,8 @@ many transactions there are.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,3 +122,31 @@ def active_customers(sketches: DataFrame, window_days: int = 30) -> DataFrame:
     merged = reached.groupBy("day").agg(F.sum("payments").alias("payments"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"))
     return calendar.join(merged, "day", "left").select("day", _count(F.col("payments")).alias("payments"),
                                                        F.coalesce(F.col("customers").cast("double"), F.lit(0.0)).alias("customers"))
+
+
+# A payment that takes longer than this to settle counts as one that never does.
+LONGEST_LAG = 30
+
+
+def cash_forecast(pairs: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+    """Money from open ledger payments expected on each of the days from as_of on, next to what came.
+
+    How long payments take is learned from those booked 31 to 62 days before as_of. An open payment that has waited
+    for some days settles on a later day as often as such payments did that had waited just as long.
+    """
+    paid, start = pairs.where(is_payment()), F.lit(as_of)
+    lag = F.greatest(F.datediff("settlement_date", "platform_date"), F.lit(0))
+    past = paid.where(F.datediff(start, "platform_date").between(31, 62)).groupBy(F.when(F.col("settlement_date").isNotNull() & (lag <= LONGEST_LAG), lag)
+                                                                                   .otherwise(LONGEST_LAG + 1).alias("lag")).agg(F.count("*").alias("n"))
+    lags = pairs.sparkSession.range(LONGEST_LAG + 2).select(F.col("id").cast("int").alias("lag")).join(past, "lag", "left").fillna(0, ["n"])
+    # one row per lag, so a single task can add them up; the last one stands for never
+    at_least = lags.select(F.col("lag").alias("age"), F.sum("n").over(Window.orderBy(F.col("lag").desc())).alias("waiting"))
+    waiting = paid.where((F.col("platform_date") < start) & (F.col("settlement_date").isNull() | (F.col("settlement_date") >= start)))
+    by_age = waiting.groupBy(F.datediff(start, "platform_date").alias("age")).agg(F.sum("gross_amount").cast("double").alias("gross"))
+    shares = by_age.join(at_least, "age").select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k")).withColumn("lag", F.col("age") + F.col("k"))
+    expected = shares.join(lags.where(F.col("lag") <= LONGEST_LAG), "lag").where("waiting > 0").groupBy(F.date_add(start, F.col("k")).alias("day")).agg(
+        F.sum(F.col("gross") * F.col("n") / F.col("waiting")).alias("expected_gross"))
+    came = waiting.groupBy(F.col("settlement_date").alias("day")).agg(F.sum("gross_amount").alias("actual_gross"))
+    calendar = pairs.sparkSession.range(days).select(F.date_add(start, F.col("id").cast("int")).alias("day"))
+    return calendar.join(expected, "day", "left").join(came, "day", "left").select(
+        "day", F.coalesce("expected_gross", F.lit(0.0)).alias("expected_gross"), _money(F.col("actual_gross")).alias("actual_gross"))

@@ -89,7 +89,26 @@ SELECT level, side, month, type, count(*) AS row_count, sum(gross_amount) AS gro
 FROM levels GROUP BY ALL
 """
 
+CASH_FORECAST = MATCHING + """
+, paid AS (
+  SELECT platform_date, settlement_date, gross_amount, DATE '2025-02-01' - platform_date AS age,
+         CASE WHEN settlement_date - platform_date <= 30 THEN greatest(settlement_date - platform_date, 0) END AS lag
+  FROM pairs WHERE lower(type) = 'payment'
+), past AS (SELECT lag FROM paid WHERE age BETWEEN 31 AND 62),
+waiting AS (SELECT * FROM paid WHERE age > 0 AND (settlement_date IS NULL OR settlement_date >= DATE '2025-02-01')),
+days AS (SELECT CAST(unnest(range(30)) AS INTEGER) AS k), ages AS (SELECT DISTINCT age FROM waiting),
+shares AS (
+  SELECT age, k, coalesce((SELECT count(*) FROM past WHERE lag = age + k) / nullif((SELECT count(*) FROM past WHERE lag IS NULL OR lag >= age), 0), 0) AS share
+  FROM ages, days
+)
+SELECT DATE '2025-02-01' + k AS day,
+       coalesce((SELECT sum(CAST(w.gross_amount AS DOUBLE) * s.share) FROM waiting w JOIN shares s ON w.age = s.age WHERE s.k = days.k), 0) AS expected_gross,
+       coalesce((SELECT sum(gross_amount) FROM waiting WHERE settlement_date = DATE '2025-02-01' + days.k), 0) AS actual_gross
+FROM days
+"""
+
 STATEMENTS = {
+    "cash_forecast": CASH_FORECAST,
     "refund_origins": REFUND_ORIGINS,
     "net_settlements": NET_SETTLEMENTS,
     "money_in_transit": MONEY_IN_TRANSIT,

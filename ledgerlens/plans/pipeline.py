@@ -243,10 +243,15 @@ def run_and_store(landed: LandedTables, cfg: ReconConfig, store: RunStore,
     The previous run stays the latest until this one has written everything.
     """
     rec = Reconciliation(landed, cfg, store.start_run(), detectors=detectors)
+    return store_run(rec, EXTENDED if detectors else STANDARD if cfg.primary_only else FULL, tables)
+
+
+def store_run(rec: Reconciliation, kind: str, tables: str | None = None) -> Reconciliation:
+    """Write every output of a run that has a writer, and publish it."""
     rec.file_status
     rec.quarantine
     rec.pairs
     rec.findings
     rec.summary
-    rec.writer.commit(EXTENDED if detectors else STANDARD if cfg.primary_only else FULL, tables)
+    rec.writer.commit(kind, tables)
     return rec

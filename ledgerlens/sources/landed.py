@@ -22,6 +22,12 @@ class LandedTables:
     bank_lines: DataFrame
 
 
+def read_reuploaded(spark: SparkSession, tables_dir: str) -> LandedTables:
+    """Open the tables of files that were uploaded again; their file_id is that of the upload."""
+    base = tables_dir.rstrip("/")
+    return LandedTables(*[spark.read.parquet(f"{base}/reuploaded_{t}.parquet") for t in ("files", "ledger_lines", "bank_lines")])
+
+
 def read_landed(spark: SparkSession, tables_dir: str) -> LandedTables:
     """Open the three landed tables of a folder. Nothing is scanned yet."""
     use_utc(spark)

@@ -19,8 +19,9 @@ from ledgerlens.session import configured_checkpoint_dir
 
 STORE_CONF = "spark.ledgerlens.store.dir"
 _COMMIT_SCHEMA = "run_id string, run_timestamp string, kind string, tables string"
-# Kinds of runs: findings after the primary-type filter, all of them, or those of users' own detectors too.
-STANDARD, FULL, EXTENDED = "standard", "full", "extended"
+# Kinds of runs: findings after the primary-type filter, all of them, those of users' own detectors
+# too, or all of them with files in their latest version.
+STANDARD, FULL, EXTENDED, REUPLOADED = "standard", "full", "extended", "reuploaded"
 
 
 class NoStoredRun(RuntimeError):

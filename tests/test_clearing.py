@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from ledgerlens.plans import clearing as clearing_jobs
 from ledgerlens.plans import jobs
 from tests.compare import spark_rows
 from tests.conftest import data_dir
+from tests.landing import bank, ledger, write_landed
 
 DAY = dt.datetime(2025, 1, 1, 9, tzinfo=dt.timezone.utc)
 
@@ -135,3 +139,28 @@ def test_empty_tables(spark):
     for found in (clearing.suggest_settlement_matches(bank, ledger), clearing.net_settlements(bank, ledger), clearing.mistyped_references(bank, ledger),
                   clearing.refund_origins(ledger), calendar.active_customers(calendar.daily_customer_sketches(ledger))):
         assert found.count() == 0
+
+
+def test_latest_accepted_version_of_a_file_counts(spark):
+    folder = write_landed(tempfile.mkdtemp(prefix="run-", dir="/tmp"), {
+        1: [ledger("a-1", "10.00", "0.29", "2025-01-03", "2025-01-04"), ledger("a-2", "oops", "0.29", "2025-01-03", "2025-01-04")]},
+        {2: [bank("s-1", "a-1", "11.00", "0.29", "2025-01-04"), bank("s-2", "a-9", "5.00", "0.10", "2025-01-04")], 3: []})
+    again = write_landed(tempfile.mkdtemp(prefix="run-", dir="/tmp"), {
+        11: [ledger("a-1", "10.00", "0.29", "2025-01-03", "2025-01-04")], 12: [ledger("", "10.00", "0.29", "2025-01-03", "2025-01-04")]},
+        {13: [bank("s-1", "a-1", "12.00", "0.29", "2025-01-04")], 99: [bank("s-5", "ghost", "-1.00", "0.00", "2025-01-04", type_="refund")]})
+
+    def findings(replaced: dict[int, int]) -> set[tuple]:
+        uploads = pq.read_table(f"{again}/landed_files.parquet")
+        own = [replaced.get(i) for i in uploads["file_id"].to_pylist()]
+        uploads = uploads.append_column("replaces_file_id", pa.array(own, pa.int64())).filter(pa.array([i is not None for i in own]))
+        pq.write_table(uploads.select(["file_id", "replaces_file_id", "received_at", "header"]), f"{folder}/reuploaded_files.parquet")
+        for table in ("ledger_lines", "bank_lines"):
+            pq.write_table(pq.read_table(f"{again}/{table}.parquet"), f"{folder}/reuploaded_{table}.parquet")
+        rows = clearing_jobs.reconcile_reuploads(spark, folder).collect()
+        assert [r["seq"] for r in sorted(rows, key=lambda r: r["seq"])] == list(range(1, len(rows) + 1))
+        return {(r["transaction_id"], r["discrepancy_type"], r["bank_amount"]) for r in rows}
+
+    unknown = lambda tid, amount: (tid, "UNMATCHED_SETTLEMENT", Decimal(amount))
+    assert findings({}) == {unknown("a-1", "11.00"), unknown("a-9", "5.00")}  # file 1 is rejected
+    assert findings({11: 1, 12: 1}) == {("a-1", "AMOUNT_MISMATCH", Decimal("11.00")), unknown("a-9", "5.00")}  # upload 12 is rejected too
+    assert findings({11: 1, 13: 2, 99: 77}) == {("a-1", "AMOUNT_MISMATCH", Decimal("12.00"))}  # a line fewer, and an upload for no known file
