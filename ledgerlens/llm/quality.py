@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import kept, without_keys
@@ -27,8 +27,12 @@ FEATURES = {
 CORE_SHARE = 0.55
 REJECTED_SHARE = 1e-6
 
-# Fewer documents than this don't give estimates of their own.
-LEAST_GROUP = 200
+# As many documents of its language are added in effect to those of a source, so small sources lean on their language.
+# The spread within a language leans on that of all languages alike, its centre doesn't: words differ in length.
+PRIOR_DOCUMENTS = 50
+
+# Distances are counted in bins, this many to each doubling.
+BINS = 64
 
 # Refinements of each estimate. A fixed number, so the work per document is the same for any corpus.
 STEPS = 6
@@ -89,22 +93,31 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return _repeated_words(df).drop("words")
 
 
-def _estimates(core: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group the centre m0.. and the lower triangle l00.. of the covariance's Cholesky factor, and its log determinant."""
-    names, floors = [*FEATURES], [floor for _, floor in FEATURES.values()]
-    size = range(len(names))
-    # The core's covariance is smaller than that of all regular points by a known factor.
-    factor = CORE_SHARE / chi_square(chi_square_quantile(CORE_SHARE, len(names)), len(names) + 2)
-    df = core.groupBy(*keys).agg(
-        *[F.avg(names[i]).alias(f"m{i}") for i in size],
-        *[(factor * F.covar_pop(names[i], names[j])).alias(f"c{i}{j}") for i in size for j in range(i + 1)])
+def _names(letter: str) -> list[str]:
+    """Columns of a centre (m) or of the lower triangle of a covariance (c)."""
+    size = range(len(FEATURES))
+    return [f"m{i}" for i in size] if letter == "m" else [f"c{i}{j}" for i in size for j in range(i + 1)]
+
+
+def _factored(df: DataFrame) -> DataFrame:
+    """Add the lower triangle l00.. of the covariance's Cholesky factor, and the log determinant."""
+    floors, size = [floor for _, floor in FEATURES.values()], range(len(FEATURES))
     for j in size:
         inner = lambda i, j=j: reduce(Column.__add__, [F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)], F.lit(0.0))
         df = df.withColumn(f"l{j}{j}", F.sqrt(F.greatest(F.col(f"c{j}{j}") - inner(j), F.lit(0.0)) + floors[j] ** 2))
-        for i in range(j + 1, len(names)):
+        for i in range(j + 1, len(FEATURES)):
             df = df.withColumn(f"l{i}{j}", (F.col(f"c{i}{j}") - inner(i)) / F.col(f"l{j}{j}"))
-    determinant = reduce(Column.__add__, [2 * F.log(f"l{i}{i}") for i in size])
-    return df.withColumn("determinant", determinant).drop(*[c for c in df.columns if c[0] == "c"])
+    return df.withColumn("determinant", reduce(Column.__add__, [2 * F.log(f"l{i}{i}") for i in size]))
+
+
+def _estimates(core: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group its size n, the centre m0.., the covariance c00.. and what _factored adds."""
+    names = [*FEATURES]
+    # The core's covariance is smaller than that of all regular points by a known factor.
+    factor = CORE_SHARE / chi_square(chi_square_quantile(CORE_SHARE, len(names)), len(names) + 2)
+    return _factored(core.groupBy(*keys).agg(
+        F.count("*").alias("n"), *[F.avg(name).alias(m) for name, m in zip(names, _names("m"))],
+        *[(factor * F.covar_pop(names[int(c[1])], names[int(c[2])])).alias(c) for c in _names("c")]))
 
 
 def _distance(df: DataFrame) -> DataFrame:
@@ -118,10 +131,15 @@ def _distance(df: DataFrame) -> DataFrame:
 def _core(measured: DataFrame, keys: list[str]) -> DataFrame:
     """The CORE_SHARE of each group with the smallest distances.
 
-    The limits are written first, so their size is known and points need not be shuffled by group to meet them.
+    Distances are counted in bins, and these counts combine before they are shuffled, so a large group meets in no
+    task. The limits are written first: their size is known, and points need not be shuffled by group to meet them.
     """
-    limit = measured.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-    return measured.join(kept(limit, "limits"), keys).where("distance <= limit")
+    measured = measured.withColumn("bin", F.ceil(BINS * F.log2(F.greatest("distance", F.lit(1e-9)))))
+    group = Window.partitionBy(*keys)
+    counts = measured.groupBy(*keys, "bin").agg(F.count("*").alias("n")).select(
+        *keys, "bin", F.sum("n").over(group.orderBy("bin")).alias("so_far"), F.sum("n").over(group).alias("total"))
+    limit = counts.where(F.col("so_far") >= CORE_SHARE * F.col("total")).groupBy(*keys).agg(F.min("bin").alias("limit"))
+    return measured.join(kept(limit, "limits"), keys).where("bin <= limit")
 
 
 def least_determinant_estimates(points: DataFrame) -> DataFrame:
@@ -148,15 +166,41 @@ def least_determinant_estimates(points: DataFrame) -> DataFrame:
     return found
 
 
+def leaning_estimates(found: DataFrame) -> tuple[DataFrame, int]:
+    """Estimates per source from those of groups [language, source] and [language], and the number of documents behind them all.
+
+    Each estimate is drawn towards that of the larger group, the less the more documents it has.
+    """
+    drawn = lambda name, to: ((F.col("n") * F.col(name) + PRIOR_DOCUMENTS * to) / (F.col("n") + PRIOR_DOCUMENTS)).alias(name)
+    languages = found.where(F.size("group") == 1)
+    every = languages.agg(F.sum("n").alias("n"), *[(F.sum(F.col("n") * F.col(c)) / F.sum("n")).alias(c) for c in _names("c")]).first()
+    of_language = languages.select(F.col("group")[0].alias("lang"), *[F.col(m).alias(f"{m}_lang") for m in _names("m")],
+                                   *[drawn(c, F.lit(every[c])).alias(f"{c}_lang") for c in _names("c")])
+    sources = found.where(F.size("group") == 2).withColumn("lang", F.col("group")[0]).join(of_language, "lang")
+    return _factored(sources.select("lang", F.col("group")[1].alias("source"), *[
+        drawn(x, F.col(f"{x}_lang")) for x in _names("m") + _names("c")])), every["n"] or 0
+
+
+def chance_of(distance: Column, documents: int) -> Column:
+    """Chance that a regular text is at least this far off, if centre and covariance come from so many documents.
+
+    This is the tail of the F distribution, with an even number of features; for many documents, that of chi-square.
+    """
+    half, rest = len(FEATURES) // 2, (documents - len(FEATURES)) / 2
+    z = distance * (documents / (documents**2 - 1))
+    terms = [math.prod((rest + i) / (i + 1) for i in range(k)) * (z / (1 + z)) ** k for k in range(half)]
+    return F.exp(-rest * F.log1p(z)) * reduce(Column.__add__, terms)
+
+
 def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                      source_col: str = "source") -> DataFrame:
     """(id, version, lang, source, the five statistics, base_failed, distance, kept) per row of docs.
 
     base_failed: fewer than 50 words, or over half of them in repeated runs of three. The others are measured against
     the robust centre and covariance of their language and source, and rejected if regular texts are that far off
-    with a chance below REJECTED_SHARE. Null languages and sources count as empty ones. Sources with too few
-    documents are measured against all of their language, and small languages against each other, not against large
-    ones, whose words differ in length; if even these are too few, nothing is measured and the documents are kept. Repeated rows are judged alike. version is a hash of the text.
+    with a chance below REJECTED_SHARE. Null languages and sources count as empty ones. The fewer documents a source
+    has, the more its estimates lean on its language. Corpora of a few documents tell too little: theirs are kept.
+    Repeated rows are judged alike. version is a hash of the text.
     """
     df = with_statistics(docs, text_col)
     name = lambda c: F.coalesce(F.col("row")[c].cast("string"), F.lit(""))
@@ -164,25 +208,16 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     df = kept(df.select(F.col("row")[id_col].alias("id"), F.hash(F.col("row")[text_col]).alias("version"), name(lang_col).alias("lang"),
                         name(source_col).alias("source"), *statistics, failed.alias("base_failed")), "statistics")
-    cells = kept(df.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")), "cells")
-    languages = cells.groupBy("lang").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
-    language = F.to_json(F.array("lang"))
-    group = F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.array("lang", "source"))).when(
-        F.col("total") >= LEAST_GROUP, language).otherwise("all")
-    # Small sources are measured against all documents of their language, so those of large sources count there too.
-    also = F.when((F.col("total") >= LEAST_GROUP) & (F.col("least") < LEAST_GROUP), language)
-    groups = kept(cells.join(languages, "lang").select("lang", "source", group.alias("group"), also.alias("also")), "groups")
-    points = df.where("not base_failed").join(groups, ["lang", "source"]).select(
-        F.explode(F.array_distinct(F.array_compact(F.array("group", "also")))).alias("group"), *[make().alias(c) for c, (make, _) in FEATURES.items()])
-    points = kept(points, "points")
-    enough = points.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_GROUP).select("group")
-    estimates = least_determinant_estimates(points.join(kept(enough, "enough"), "group"))
-    freedom = len(FEATURES)
-    measured = df.join(groups.drop("also"), ["lang", "source"], "left").join(estimates, "group", "left").select(
-        *df.columns, *[make().alias(c) for c, (make, _) in FEATURES.items()], *[c for c in estimates.columns if c != "group"])
+    features = [make().alias(c) for c, (make, _) in FEATURES.items()]
+    groups = F.explode(F.array(F.array("lang", "source"), F.array("lang"))).alias("group")
+    points = kept(df.where("not base_failed").select(groups, *features), "points")
+    estimates, documents = leaning_estimates(least_determinant_estimates(points))
+    measured = _distance(df.select("*", *features).join(kept(estimates, "source-estimates"), ["lang", "source"], "left"))
     distance = F.when(~F.col("base_failed"), F.col("distance"))
-    regular = F.coalesce(distance <= chi_square_quantile(1 - REJECTED_SHARE, freedom), F.lit(True))
-    return _distance(measured).select(*df.columns, distance.alias("distance"), (~F.col("base_failed") & regular).alias("kept"))
+    regular = F.lit(True)
+    if documents > len(FEATURES):
+        regular = F.coalesce(chance_of(distance, documents) >= REJECTED_SHARE, regular)
+    return measured.select(*df.columns, distance.alias("distance"), (~F.col("base_failed") & regular).alias("kept"))
 
 
 def keep_regular(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

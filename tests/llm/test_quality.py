@@ -8,8 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from ledgerlens.llm import quality
-from ledgerlens.llm.quality import chi_square, chi_square_quantile, keep_regular, quality_verdicts, with_statistics
+from ledgerlens.llm.quality import chance_of, chi_square, chi_square_quantile, keep_regular, quality_verdicts, with_statistics
 
 
 def plain(text):
@@ -33,8 +32,7 @@ def made_up(chance, junk):
     return " ".join(word() + ("***" if junk and chance.random() < 0.7 else "") for _ in range(chance.randrange(60, 200)))
 
 
-def test_planted_outliers_are_rejected(spark, monkeypatch):
-    monkeypatch.setattr(quality, "LEAST_GROUP", 20)
+def test_planted_outliers_are_rejected(spark):
     chance = random.Random(3)
     rows = [(i, made_up(chance, i % 10 == 0), chance.choice(["en", None]), chance.choice(["big", "big", "big", "rare" + str(i)])) for i in range(300)]
     rows += [(900, None, "en", "big"), (901, "too short", None, None), (902, "again and again " * 40, "en", "big"), (1, rows[1][1], rows[1][2], rows[1][3])]
@@ -62,6 +60,15 @@ def test_small_sources_are_measured_against_their_language(spark):
     assert {r["id"] for r in quality_verdicts(docs).collect() if not r["kept"]} == {3, 7}
 
 
+def test_small_corpora_and_languages_are_measured(spark):
+    chance = random.Random(6)
+    short = lambda text: " ".join(word[:2] for word in text.split())
+    rows = [(i, made_up(chance, i in (5, 50)), "en", f"s{i % 7}") for i in range(90)]
+    rows += [(i, short(made_up(chance, False)), "xx", "s1") for i in range(100, 106)] + [(110, short(made_up(chance, False)) + " ***" * 60, "xx", "s2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["id"] for r in quality_verdicts(docs).collect() if not r["kept"]} == {5, 50, 110}
+
+
 def test_small_and_empty_tables_keep_what_passes_the_base_rules(spark):
     docs = spark.createDataFrame([(i, made_up(random.Random(i), i == 0), "en", "s") for i in range(5)], "doc_id long, text string, lang string, source string")
     assert all(r["kept"] for r in quality_verdicts(docs).collect())
@@ -72,3 +79,13 @@ def test_chi_square():
     sample = (np.random.default_rng(1).normal(size=(100_000, 4)) ** 2).sum(axis=1)
     assert abs((sample <= chi_square_quantile(0.75, 4)).mean() - 0.75) < 0.01
     assert abs(chi_square(chi_square_quantile(0.999, 6), 6) - 0.999) < 1e-9
+
+
+def test_chance_of_a_distance(spark):
+    """Against drawn samples: how far a new point is from the centre of ten others, by their own covariance."""
+    draw = np.random.default_rng(2).normal(size=(20_000, 11, 4))
+    known, new = draw[:, :10], draw[:, 10] - draw[:, :10].mean(axis=1)
+    inverse = np.linalg.inv(np.stack([np.cov(x.T) for x in known]))
+    far = np.einsum("ni,nij,nj->n", new, inverse, new)
+    chances = spark.createDataFrame([(float(np.quantile(far, q)), 1 - q) for q in (0.5, 0.9, 0.99)], "d double, expected double")
+    assert all(abs(r["found"] - r["expected"]) < 0.02 for r in chances.select("expected", chance_of(chances["d"], 10).alias("found")).collect())
