@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.shared import kept
+from ledgerlens.llm.shared import kept, with_possible
 
 END = "\r\n"
 VERSION = "WARC/1.1"
@@ -56,39 +56,57 @@ def _body(html: Column) -> Column:
     return F.when(F.contains(html, F.lit(VERSION)), chunked).otherwise(plain)
 
 
-def _urn(kind: str, page: Column) -> Column:
-    return F.concat(F.lit(f"<urn:page:{kind}:"), page.cast("string"), F.lit(">"))
+def _urn(kind: str, name: Column) -> Column:
+    return F.concat(F.lit(f"<urn:page:{kind}:"), name, F.lit(">"))
+
+
+def _named(page: DataFrame) -> DataFrame:
+    """Add `name`, which no two rows share: the page's id, after a digest and the copy's number where ids come again.
+
+    Copies combine before they are shuffled, so an id of very many rows meets in no task.
+    """
+    again = kept(page.groupBy("page").agg(F.count("*").alias("n")).where("n > 1").select("page"), "repeated-ids")
+    own = F.coalesce(F.col("page").cast("string"), F.lit(""))
+    if again.isEmpty():
+        return page.withColumn("name", own)
+    page = with_possible(page, again, ["page"], "possible")
+    copies = page.where("possible").groupBy("page", "url", "html").agg(F.count("*").alias("n"))
+    copies = copies.select("page", "url", "html", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    digest = F.sha1(F.to_json(F.struct("url", "html")))
+    return page.where("not possible").select("page", "url", "html", own.alias("name")).unionByName(
+        copies.select("page", "url", "html", F.concat_ws(":", digest, "copy", own).alias("name")))
 
 
 def write_archives(pages: DataFrame, path: str, *, min_payload_bytes: int = 0, id_col: str = "page_id",
                    url_col: str = "url", html_col: str = "html") -> None:
-    """Write a transaction per page to gzipped archives under path.
+    """Write a transaction per row of pages to gzipped archives under path.
 
     Of pages with equal payloads of at least min_payload_bytes, the one with the largest id becomes the
-    response and the others revisit it. A null html is an empty payload; a null url has no target URI.
-    Equal payloads are found by digest. The pages themselves are only shuffled if very many share payloads, and
+    response and the others revisit it. A null html is an empty payload; a null url has no target URI; a null id
+    is left out of the metadata and counts as the smallest. Repeated rows and ids are captures of their own.
+    Equal payloads are found by digest. The pages themselves are only shuffled if very many share payloads or ids, and
     then the copies of one payload can be dealt to several tasks.
-    Ids are expected to be unique and not null.
     """
-    page = pages.select(pages[id_col].alias("page"), F.regexp_replace(F.regexp_replace(pages[url_col], r"\s", "%20"), r"WARC/1\.1", "WARC%2F1.1").alias("url"),
-                        F.coalesce(pages[html_col], F.lit("")).alias("html"))
-    page = page.withColumn("key", F.when(F.octet_length("html") >= min_payload_bytes, F.sha2("html", 256))
-                           .otherwise(F.concat(F.lit("page "), F.col("page"))))
-    shared = page.groupBy("key").agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    page = _named(pages.select(
+        pages[id_col].alias("page"), F.regexp_replace(F.regexp_replace(pages[url_col], r"\s", "%20"), r"WARC/1\.1", "WARC%2F1.1").alias("url"),
+        F.coalesce(pages[html_col], F.lit("")).alias("html")))
+    page = page.withColumn("key", F.when(F.octet_length("html") >= min_payload_bytes, F.sha2("html", 256)))
+    shared = page.where("key is not null").groupBy("key").agg(
+        F.max(F.struct("page", "name"))["name"].alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     page = page.join(kept(shared, "shared-payloads"), "key", "left").withColumn("digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html"))))
-    html, own, url = F.col("html"), _urn("response", F.col("page")), F.col("url")
-    revisit = F.coalesce(F.col("page") != F.col("original"), F.lit(False))
+    html, own, url = F.col("html"), _urn("response", F.col("name")), F.col("url")
+    revisit = F.coalesce(F.col("name") != F.col("original"), F.lit(False))
     request = F.concat(F.lit("GET "), F.coalesce(url, F.lit("/")), F.lit(f" HTTP/1.1{END}{END}"))
     body = F.when(revisit, F.lit(f"HTTP/1.1 200 OK{END}{END}")).otherwise(_body(html))
     records = F.array(
-        _record(F.lit("request"), _urn("request", F.col("page")), F.lit("application/http; msgtype=request"), request,
+        _record(F.lit("request"), _urn("request", F.col("name")), F.lit("application/http; msgtype=request"), request,
                 WARC_Concurrent_To=own, WARC_Target_URI=url),
         _record(F.when(revisit, "revisit").otherwise("response"), own, F.lit("application/http; msgtype=response"), body,
                 WARC_Target_URI=url, WARC_Payload_Digest=F.col("digest"),
                 WARC_Refers_To=F.when(revisit, _urn("response", F.col("original"))),
                 WARC_Profile=F.when(revisit, F.lit(SAME_PAYLOAD))),
-        _record(F.lit("metadata"), _urn("metadata", F.col("page")), F.lit("application/warc-fields"),
-                F.concat(F.lit("page-id: "), F.col("page"), F.lit(END)), WARC_Concurrent_To=own, WARC_Target_URI=url))
+        _record(F.lit("metadata"), _urn("metadata", F.col("name")), F.lit("application/warc-fields"),
+                F.coalesce(F.concat(F.lit("page-id: "), F.col("page"), F.lit(END)), F.lit("")), WARC_Concurrent_To=own, WARC_Target_URI=url))
     (page.select(F.explode(records).alias("value"))
      .write.option("lineSep", END + END).option("compression", "gzip").text(path))
 
@@ -161,9 +179,9 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
 def payload_facts(captures: DataFrame) -> DataFrame:
     """(record_id, page, type, refers_to, payload_bytes, payload_digest) per capture; for a revisit, those of the
-    payload it refers to. page is the page-id of the metadata record."""
+    payload it refers to. page is the page-id of the metadata record, if it has one."""
     facts = kept(captures.select(
-        "record_id", F.regexp_extract("metadata.block", r"page-id: *([^\r\n]+)", 1).alias("page"), "type", "refers_to",
+        "record_id", F.nullif(F.regexp_extract("metadata.block", r"page-id: *([^\r\n]+)", 1), F.lit("")).alias("page"), "type", "refers_to",
         "payload_bytes", "payload_digest"), "captures")
     own = facts.where("type = 'response'")
     original = own.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")

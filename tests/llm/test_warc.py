@@ -44,3 +44,17 @@ def test_empty_table(spark):
     path = new_path(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert payload_facts(read_captures(spark, path)).count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, "u", "a"), (1, "u", "a"), (1, "v", "a"), (1, "u", "b"), (None, None, None), (None, None, None), (None, "u", "a"), (2, "u", "c")]  # made up
+    path = new_path(spark, "archives")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    captures = read_captures(spark, path)
+    facts = payload_facts(captures).collect()
+    digest = lambda html: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+    assert sorted((r["page"] or "", r["payload_digest"]) for r in facts) == sorted((str(i or ""), digest(html)) for i, _, html in rows)
+    assert len({r["record_id"] for r in facts}) == len(rows)
+    assert sorted(r["payload_digest"] for r in facts if r["type"] == "response") == sorted(map(digest, ["a", "b", "c", ""]))
+    assert {r["page"] for r in facts if r["type"] == "response" and r["payload_digest"] == digest("a")} == {"1"}
+    assert captures.count() == len(rows)
