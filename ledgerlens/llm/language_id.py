@@ -72,8 +72,24 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return lengths.ravel()
 
 
+def occurring(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code lengths of the contexts that occur, and where each context's begin.
+
+    A context that doesn't occur has the code lengths of the next shorter one, so one row does for all that share it.
+    """
+    contexts = np.arange(SYMBOLS**ORDER, dtype=np.int32)
+    seen = np.zeros(len(contexts), dtype=bool)
+    seen[keys >> BITS] = True
+    shorter = contexts & (SYMBOLS ** (ORDER - 1) - 1)
+    shared = np.zeros(SYMBOLS ** (ORDER - 1), dtype=np.int32)
+    shared[shorter[~seen]] = contexts[~seen]
+    stored, row = np.unique(np.where(seen, contexts, shared[shorter]), return_inverse=True)
+    return lengths.reshape(-1, SYMBOLS)[stored].ravel(), (row * SYMBOLS).astype(np.int32)
+
+
 class FrozenTrees:
-    """The counts of all languages; each process works out the code lengths once."""
+    """The counts of all languages; each process works out the code lengths once. They take 1 MB per language, and
+    128 bytes for each of its contexts."""
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages, self.counts = sorted(counts), counts
@@ -82,18 +98,15 @@ class FrozenTrees:
         return {"languages": self.languages, "counts": self.counts}
 
     @cached_property
-    def lengths(self) -> np.ndarray:
-        table = np.empty((SYMBOLS ** (ORDER + 1), len(self.languages)), dtype=np.uint16)
-        for i, language in enumerate(self.languages):
-            table[:, i] = code_lengths(*self.counts[language])
-        return table
+    def lengths(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [occurring(self.counts[language][0], code_lengths(*self.counts[language])) for language in self.languages]
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """Code length of each text under each language."""
         keys, first = contexts(texts)
-        used = self.lengths[keys]
-        sums = np.stack([np.add.reduceat(used[:, i], first[:-1], dtype=np.int64) for i in range(used.shape[1])], axis=1)
-        return sums / UNIT
+        context, symbol = keys >> np.uint32(BITS), (keys & np.uint32(SYMBOLS - 1)).astype(np.int32)
+        sums = [np.add.reduceat(lengths[begin[context] + symbol], first[:-1], dtype=np.int64) for lengths, begin in self.lengths]
+        return np.stack(sums, axis=1) / UNIT
 
 
 def train(labelled: DataFrame, *, documents: int = TRAINING_DOCUMENTS, text_col: str = "text", lang_col: str = "lang") -> FrozenTrees:

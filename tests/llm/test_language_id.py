@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_id
-from ledgerlens.llm.language_id import ORDER, SYMBOLS, UNIT, code_lengths, contexts, identify_languages, train
+from ledgerlens.llm.language_id import ORDER, SYMBOLS, UNIT, code_lengths, contexts, identify_languages, occurring, train
 
 
 def full_distribution(history, size, counts):
@@ -36,6 +36,14 @@ def test_code_lengths_equal_a_plain_walk():
         assert abs(table[int(key) >> 6, int(key) & 63] - expected) < 1e-3
 
 
+def test_contexts_that_occur_stand_for_all():
+    keys, n = np.unique(contexts([b"banana bandana cabana", bytes(range(256)) * 3])[0], return_counts=True)
+    table = code_lengths(keys, n)
+    lengths, begin = occurring(keys, table)
+    assert np.array_equal(lengths[begin[:, None] + np.arange(SYMBOLS)].ravel(), table)
+    assert len(lengths) < len(table) / 50
+
+
 def test_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 3 == 0
