@@ -8,6 +8,7 @@ word. Wherever a whole window of an item ends, the words of that window are hit.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.shared import map_texts, raw_bytes, slices
 
 # Item words in one automaton. A larger benchmark is dealt into several, which documents pass in turn.
-AUTOMATON_WORDS = 2_000_000
+# A full one takes about 100 MB in a Python worker, and 450 MB in the driver while it is built.
+AUTOMATON_WORDS = 500_000
 
 # ASCII letters become lower case, digits and all bytes of other characters stay, the rest separates words.
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -30,20 +32,24 @@ def normal_words(text: bytes) -> list[bytes]:
 
 
 class SuffixAutomaton:
-    """Every stretch of words of every item, with the windows that are looked for."""
+    """Every stretch of words of every item, with the windows that are looked for.
+
+    Most states have one next word, and most windows one item. These stand in arrays, the others in dictionaries.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
         self.number: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.windows: dict[int, dict[int, set[str]]] = defaultdict(lambda: defaultdict(set))
+        windows: dict[int, set[tuple[int, int]]] = defaultdict(set)
         texts = [(item, [self.number.setdefault(w, len(self.number)) for w in normal_words(text)])
                  for item, text in items]
         for _, words in texts:
             last = 0
             for word in words:
                 last = self._append(last, word)
-        for item, words in texts:
+        self.items = [item for item, _ in texts]
+        for item, (_, words) in enumerate(texts):
             state, size = 0, min(window, len(words))
             for at, word in enumerate(words):
                 state = self.next[state][word]
@@ -51,12 +57,19 @@ class SuffixAutomaton:
                     holder = state
                     while self.length[self.link[holder]] >= size:
                         holder = self.link[holder]
-                    self.windows[holder][size].add(item)
+                    windows[holder].add((size, item))
         # The nearest state up the suffix links at which a window ends, the state itself included.
-        self.nearest = [0] * len(self.next)
+        self.nearest = array("i", bytes(4 * len(self.next)))
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            self.nearest[state] = state if state in self.windows else self.nearest[self.link[state]]
-        self.windows = {k: dict(v) for k, v in self.windows.items()}
+            self.nearest[state] = state if state in windows else self.nearest[self.link[state]]
+        self.link, self.length = array("i", self.link), array("i", self.length)
+        single = [next(iter(steps.items())) if len(steps) == 1 else (-1, 0) for steps in self.next]
+        self.word, self.to = array("i", [word for word, _ in single]), array("i", [to for _, to in single])
+        self.next = {state: steps for state, steps in enumerate(self.next) if len(steps) > 1}
+        self.size, self.owner = array("i", bytes(4 * len(single))), array("i", bytes(4 * len(single)))
+        for state, ends in windows.items():
+            self.size[state], self.owner[state] = min(ends)
+        self.windows = {state: sorted(ends)[1:] for state, ends in windows.items() if len(ends) > 1}
 
     def _copy(self, state: int, length: int) -> int:
         self.next.append(dict(self.next[state]))
@@ -99,23 +112,23 @@ class SuffixAutomaton:
         """Stretches [first word, end] covered by windows, in order, and the items they belong to."""
         spans: list[list[int]] = []
         items: set[str] = set()
-        steps, link, length, nearest, number = self.next, self.link, self.length, self.nearest, self.number.get
+        link, length, nearest, word, to = self.link, self.length, self.nearest, self.word, self.to
         state = matched = 0
-        for at, found in enumerate(map(number, words), 1):
+        for at, found in enumerate(map(self.number.get, words), 1):
             if found is None:
                 state = matched = 0
                 continue
-            while state and found not in steps[state]:
+            while not (after := to[state] if word[state] == found else self.next.get(state, {}).get(found, 0)) and state:
                 state = link[state]
                 matched = length[state]
-            if found in steps[state]:
-                state = steps[state][found]
+            if after:
+                state = after
                 matched += 1
                 holder = nearest[state]
                 while holder:
-                    for size, owners in self.windows[holder].items():
+                    for size, item in [(self.size[holder], self.owner[holder]), *self.windows.get(holder, ())]:
                         if size <= matched:
-                            items |= owners
+                            items.add(self.items[item])
                             begin = at - size
                             while spans and spans[-1][1] >= begin:
                                 begin = min(begin, spans.pop()[0])
