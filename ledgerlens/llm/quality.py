@@ -34,6 +34,9 @@ PRIOR_DOCUMENTS = 50
 # Distances are counted in bins, this many to each doubling.
 BINS = 64
 
+# Estimates of up to this many groups, some 30 MB, are broadcast.
+BROADCAST_GROUPS = 100_000
+
 # Refinements of each estimate. A fixed number, so the work per document is the same for any corpus.
 STEPS = 6
 
@@ -93,6 +96,15 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return _repeated_words(df).drop("words")
 
 
+def _per_group(df: DataFrame, name: str) -> DataFrame:
+    """df, which has a row per group, written and broadcast to joins if its rows are few enough.
+
+    Left to estimates of its size, Spark may deal the points by group instead, a large one to a single task.
+    """
+    table = kept(df, name)
+    return F.broadcast(table) if table.count() <= BROADCAST_GROUPS else table
+
+
 def _names(letter: str) -> list[str]:
     """Columns of a centre (m) or of the lower triangle of a covariance (c)."""
     size = range(len(FEATURES))
@@ -139,7 +151,7 @@ def _core(measured: DataFrame, keys: list[str]) -> DataFrame:
     counts = measured.groupBy(*keys, "bin").agg(F.count("*").alias("n")).select(
         *keys, "bin", F.sum("n").over(group.orderBy("bin")).alias("so_far"), F.sum("n").over(group).alias("total"))
     limit = counts.where(F.col("so_far") >= CORE_SHARE * F.col("total")).groupBy(*keys).agg(F.min("bin").alias("limit"))
-    return measured.join(kept(limit, "limits"), keys).where("bin <= limit")
+    return measured.join(_per_group(limit, "limits"), keys).where("bin <= limit")
 
 
 def least_determinant_estimates(points: DataFrame) -> DataFrame:
@@ -151,18 +163,18 @@ def least_determinant_estimates(points: DataFrame) -> DataFrame:
     """
     names = [*FEATURES]
     medians = points.groupBy("group").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"mid_{c}") for c in names])
-    off = points.join(kept(medians, "medians"), "group")
+    off = points.join(_per_group(medians, "medians"), "group")
     spread = off.groupBy("group").agg(*[F.percentile_approx(F.abs(F.col(c) - F.col(f"mid_{c}")), 0.5, 1000).alias(f"mad_{c}") for c in names])
     scaled = [F.abs(F.col(c) - F.col(f"mid_{c}")) / (1.4826 * F.col(f"mad_{c}") + floor) for c, (_, floor) in FEATURES.items()]
     starts = F.array(reduce(Column.__add__, [x * x for x in scaled]), F.greatest(*scaled))
-    first = off.join(kept(spread, "spreads"), "group").select("group", *names, F.posexplode(starts).alias("start", "distance"))
+    first = off.join(_per_group(spread, "spreads"), "group").select("group", *names, F.posexplode(starts).alias("start", "distance"))
     both = ["group", "start"]
-    found = kept(_estimates(_core(first, both), both), "estimates")
-    found = kept(_estimates(_core(_distance(points.join(found, "group")), both), both), "estimates")
+    found = _per_group(_estimates(_core(first, both), both), "estimates")
+    found = _per_group(_estimates(_core(_distance(points.join(found, "group")), both), both), "estimates")
     best = found.groupBy("group").agg(F.min_by("start", "determinant").alias("start"))
-    found = kept(found.join(best, both).drop("start"), "estimates")
+    found = _per_group(found.join(best, both).drop("start"), "estimates")
     for _ in range(STEPS):
-        found = kept(_estimates(_core(_distance(points.join(found, "group")), ["group"]), ["group"]), "estimates")
+        found = _per_group(_estimates(_core(_distance(points.join(found, "group")), ["group"]), ["group"]), "estimates")
     return found
 
 
@@ -212,7 +224,7 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     groups = F.explode(F.array(F.array("lang", "source"), F.array("lang"))).alias("group")
     points = kept(df.where("not base_failed").select(groups, *features), "points")
     estimates, documents = leaning_estimates(least_determinant_estimates(points))
-    measured = _distance(df.select("*", *features).join(kept(estimates, "source-estimates"), ["lang", "source"], "left"))
+    measured = _distance(df.select("*", *features).join(_per_group(estimates, "source-estimates"), ["lang", "source"], "left"))
     distance = F.when(~F.col("base_failed"), F.col("distance"))
     regular = F.lit(True)
     if documents > len(FEATURES):
