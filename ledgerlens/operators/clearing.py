@@ -137,6 +137,21 @@ def _index_keys(word: Column, ledger: bool) -> Column:
         F.transform(places, lambda i: key(i + 2, shorter(i)))))
 
 
+def near_ids(strange: DataFrame, known: DataFrame) -> DataFrame:
+    """(bank_transaction_id, transaction_id, edits) of strange and known ids that are equal but for case or one edit apart.
+
+    An id has some twenty index keys, so keys are shuffled as hashes and never broadcast: their number can't be told from
+    the size of the ids. Ids that share a hash are compared.
+    """
+    def indexed(ids: DataFrame, name: str, ledger: bool) -> DataFrame:
+        keys = F.transform(_index_keys(F.lower("transaction_id"), ledger), lambda key: F.xxhash64(key))
+        return ids.withColumn("key", F.explode(F.array_distinct(keys))).withColumnRenamed("transaction_id", name)
+
+    pairs = indexed(strange, "bank_transaction_id", False).hint("merge").join(indexed(known, "transaction_id", True), "key")
+    edits = F.levenshtein(F.lower("bank_transaction_id"), F.lower("transaction_id"))
+    return pairs.select("bank_transaction_id", "transaction_id", edits.alias("edits")).where("edits <= 1")
+
+
 def mistyped_references(bank: DataFrame, platform: DataFrame) -> DataFrame:
     """Bank payments whose transaction_id the ledger doesn't have, with each unsettled ledger payment's id that is
     equal but for case (edits 0) or one inserted, removed or replaced character (edits 1).
@@ -148,14 +163,9 @@ def mistyped_references(bank: DataFrame, platform: DataFrame) -> DataFrame:
     strange = payments.select("transaction_id").distinct().join(known, "transaction_id", "left_anti")
     open_ids = platform.where(is_payment()).select("transaction_id").distinct().join(
         payments.select("transaction_id").distinct(), "transaction_id", "left_anti")
-
-    def indexed(ids: DataFrame, name: str, ledger: bool) -> DataFrame:
-        return ids.withColumn("key", F.explode(_index_keys(F.lower("transaction_id"), ledger))).withColumnRenamed("transaction_id", name)
-
-    pairs = indexed(strange, "bank_transaction_id", False).join(indexed(open_ids, "transaction_id", True), "key")
-    same = F.lower("bank_transaction_id") == F.lower("transaction_id")
-    near = pairs.select("bank_transaction_id", F.struct("transaction_id", F.when(same, 0).otherwise(1).alias("edits")).alias("owner"))
-    owners = near.groupBy("bank_transaction_id").agg(F.collect_set("owner").alias("owners"))
+    owners = near_ids(strange, open_ids).groupBy("bank_transaction_id").agg(F.collect_set(F.struct("transaction_id", "edits")).alias("owners"))
+    checkpoint_root(bank.sparkSession)
+    owners = owners.checkpoint()
     rows = payments.select("file_id", "line_no", "settlement_id", F.col("transaction_id").alias("bank_transaction_id"), "gross_amount")
     return split_join(rows, owners, "bank_transaction_id", "inner").select(
         "file_id", "line_no", "settlement_id", "bank_transaction_id", F.explode("owners").alias("owner"), "gross_amount").select(

@@ -78,6 +78,14 @@ def test_mistyped_references_equal_comparing_all_ids(spark):
     assert {r[-1] for r in expected} == {0, 1}
 
 
+def test_index_keys_of_ids_are_not_broadcast(spark):
+    strange, known = (spark.range(500).select(F.format_string(name, "id").alias("transaction_id")).repartition(2) for name in ("abcdefgh-%04d-", "ABCDEFGH-%04d"))
+    found = clearing.near_ids(strange, known)
+    assert {(r["bank_transaction_id"], r["transaction_id"], r["edits"]) for r in found.collect()} == {(f"abcdefgh-{i:04d}-", f"ABCDEFGH-{i:04d}", 1) for i in range(500)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_last_payment_before_a_refund_on_equal_instants(spark):
     later = DAY + dt.timedelta(days=40)
     ledger = [(1, 1, "a", "payment", DAY, Decimal(10), "x"), (1, 2, "a", "payment", DAY, Decimal(20), "x"), (1, 3, "a", "refund", DAY, Decimal(-15), "x"),
