@@ -1,8 +1,8 @@
 """Alerts for ledger payments that the bank leaves unsettled too long.
 
-One stream keeps, per transaction_id, the ledger payments still within their time and the bank files that hold a
-payment for it, in Spark's own state. A timer goes off when a payment's time is up, whether or not a line of it
-arrives then, and writes an alert. From then on, payments from further bank files are written as well: they withdraw
+One stream keeps, in Spark's own state, the ledger payments still within their time and for every transaction_id the
+bank files that hold a payment for it. Ids share a state by their hash, so that pandas handles thousands of them at once.
+A timer goes off when a payment's time is up, whether or not a line of it arrives then, and writes an alert. From then on, payments from further bank files are written as well: they withdraw
 the alert. A second stream notes which files broke a rule. overdue_payments() reads both and leaves out what rejected
 files said, so a file rejected late takes its payments, or its settlements, back.
 
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,32 +32,54 @@ from ledgerlens.streaming.reconcile_stream import landed_line_stream
 _PAYMENT = ("file_id long, line_no long, transaction_id string, customer_id string, gross_amount decimal(18,2), "
             "expected long, due long")
 _EVENTS = "transaction_id string, payment string, bank_file long"
-_STATE = "due array<long>, payments array<string>, bank_files array<long>, alerted boolean"
 _FAULTS = "side string, file_id long"
+# Groups of transaction ids that share a state. A state directory keeps the number that it began with.
+ID_GROUPS = 1024
+# Tables of one group: payments within their time, bank files that pay an id, ids with an alert. Each is an Arrow stream.
+_STATE = "waiting binary, paid binary, alerted binary"
+_STATE_TABLES = tuple(pa.schema(fields) for fields in (
+    [("transaction_id", pa.string()), ("payment", pa.string()), ("number", pa.int64())],
+    [("transaction_id", pa.string()), ("number", pa.int64())],
+    [("transaction_id", pa.string())]))
+
+
+def _packed(rows: pd.DataFrame, schema: pa.Schema) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_all().to_pandas()
 
 
 def follow(key: tuple, batches: Iterator[pd.DataFrame], state: Any) -> Iterator[pd.DataFrame]:
-    """New lines of one transaction_id, or its timer: what to alert, and which bank files now hold a payment for it."""
-    due, payments, files, alerted = state.get if state.exists else ([], [], [], False)
-    waiting, files, fresh = dict(zip(payments, due, strict=True)), {*files}, set()
+    """New lines of a group of ids, or its timer: what to alert, and which bank files now hold a payment for an alerted id.
+
+    number is the end of a ledger payment's time, and the file of a bank payment, which has no payment text.
+    """
+    tables = [_unpacked(bytes(t)) for t in state.get] if state.exists else [s.empty_table().to_pandas() for s in _STATE_TABLES]
+    waiting, paid, alerted = tables
+    before = len(paid)
     if not state.hasTimedOut:
         for rows in batches:
-            own = rows[rows["payment"].notna()]
-            waiting |= dict(zip(own["payment"], own["due"].astype("int64").tolist(), strict=True))
-            fresh |= {int(f) for f in rows["bank_file"].dropna().unique()} - files
-    files |= fresh
+            own = rows["payment"].notna()
+            waiting = pd.concat([waiting, rows.loc[own, waiting.columns]]).drop_duplicates("payment")
+            paid = pd.concat([paid, rows.loc[~own, paid.columns]]).drop_duplicates()
     clock = state.getCurrentWatermarkMs()
-    late = [payment for payment, at in waiting.items() if at // 1000 < clock]
-    for payment in late:
-        del waiting[payment]
+    up = waiting["number"] // 1000 < clock
+    late, waiting = waiting[up], waiting[~up]
     # before the first alert nobody needs to know who paid
-    told = sorted(fresh if alerted else files) if alerted or late else []
-    state.update((list(waiting.values()), list(waiting), sorted(files), bool(alerted or late)))
-    if waiting:
-        state.setTimeoutTimestamp(max(min(waiting.values()) // 1000, clock + 1))
-    if late or told:
-        yield pd.DataFrame({"transaction_id": key[0], "payment": [*late, *[None] * len(told)],
-                            "bank_file": pd.array([None] * len(late) + told, dtype="Int64")})
+    known = paid["transaction_id"].isin(alerted["transaction_id"])
+    told = pd.concat([paid[before:][known[before:]], paid[~known & paid["transaction_id"].isin(late["transaction_id"])]])
+    alerted = pd.concat([alerted, late[["transaction_id"]]]).drop_duplicates()
+    state.update(tuple(_packed(t, s) for t, s in zip((waiting, paid, alerted), _STATE_TABLES, strict=True)))
+    if len(waiting):
+        state.setTimeoutTimestamp(max(int(waiting["number"].min()) // 1000, clock + 1))
+    if len(late) or len(told):
+        yield pd.concat([late[["transaction_id", "payment"]].assign(bank_file=pd.array([None] * len(late), dtype="Int64")),
+                         pd.DataFrame({"transaction_id": told["transaction_id"], "payment": None, "bank_file": told["number"].astype("Int64")})])
 
 
 def _events(lines: DataFrame, grace_days: int) -> DataFrame:
@@ -66,13 +89,12 @@ def _events(lines: DataFrame, grace_days: int) -> DataFrame:
     payment = F.to_json(F.struct("file_id", "line_no", "transaction_id", "customer_id", "gross_amount",
                                  F.unix_micros("expected_settlement_date").alias("expected"), due.alias("due")))
     bank = checked_bank_lines(lines.where(F.col("side") == BANK), free_text=False, copies=True).where(is_payment() & F.col("line_rule").isNull())
-    no_time, no_number = F.lit(None).cast("timestamp"), F.lit(None).cast("long")
-    events = ledger.select("transaction_id", payment.alias("payment"), due.alias("due"), no_number.alias("bank_file"), no_time.alias("at"))
-    events = events.unionByName(bank.select("transaction_id", F.lit(None).cast("string").alias("payment"), no_number.alias("due"),
-                                            F.col("file_id").alias("bank_file"), no_time.alias("at")))
-    ticks = lines.select(F.lit(None).cast("string").alias("transaction_id"), F.lit(None).cast("string").alias("payment"), no_number.alias("due"),
-                         no_number.alias("bank_file"), F.col("ingested_at").alias("at"))
-    return events.unionByName(ticks).withWatermark("at", "0 seconds").where("at is null")
+    no_text, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+    events = ledger.select("transaction_id", payment.alias("payment"), due.alias("number"), no_time.alias("at"))
+    events = events.unionByName(bank.select("transaction_id", no_text.alias("payment"), F.col("file_id").alias("number"), no_time.alias("at")))
+    ticks = lines.select(no_text.alias("transaction_id"), no_text.alias("payment"), F.lit(0).cast("long").alias("number"), F.col("ingested_at").alias("at"))
+    events = events.unionByName(ticks).withWatermark("at", "0 seconds").where("at is null")
+    return events.withColumn("id_group", F.pmod(F.xxhash64("transaction_id"), F.lit(ID_GROUPS)))
 
 
 def watch_payments(spark: SparkSession, landing_dir: str, state_dir: str, grace_days: int = 3, files_per_trigger: int = 1,
@@ -83,7 +105,7 @@ def watch_payments(spark: SparkSession, landing_dir: str, state_dir: str, grace_
     """
     use_utc(spark)
     lines = landed_line_stream(spark, landing_dir, files_per_trigger)
-    alerts = _events(lines, grace_days).groupBy("transaction_id").applyInPandasWithState(
+    alerts = _events(lines, grace_days).groupBy("id_group").applyInPandasWithState(
         follow, _EVENTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     faults = [check(lines.where(F.col("side") == side), wide=False, copies=True).where("line_rule is not null").select(F.lit(side).alias("side"), "file_id")
               for side, check in ((PLATFORM, checked_platform_lines), (BANK, checked_bank_lines))]
