@@ -23,3 +23,12 @@ def test_split_join_matches_plain_join(spark, how):
     got = Counter(tuple(r) for r in split_join(big, small, "k", how).collect())
     want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
     assert got == want
+
+
+def test_several_small_tables_join_at_once(spark):
+    big = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 50), ("b", 51)], "k string, n int")
+    first = spark.createDataFrame([("hot", 1), ("a", 2)], "k string, x int")
+    second = spark.createDataFrame([("hot", 3), ("b", 4)], "k string, y int")
+    hot = spark.createDataFrame([("hot",)], "k string")
+    got = split_join(big, [first, second], "k", "left", hot).select("k", "n", "x", "y").collect()
+    assert Counter(map(tuple, got)) == Counter([("hot", i, 1, 3) for i in range(50)] + [("a", 50, 2, None), ("b", 51, None, 4)])
