@@ -52,3 +52,10 @@ def test_partitioning_does_not_change_findings(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert Counter(a) == Counter(b) and len(a) > 0
+
+
+def test_shared_stages_are_files_that_readers_take_columns_from(spark):
+    rec = Reconciliation(read_landed(spark, data_dir("sf0.001")))
+    assert rec.checked_bank.inputFiles()
+    plan = rec.checked_bank.select("file_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<file_id:bigint>" in plan
