@@ -59,3 +59,11 @@ def test_shared_stages_are_files_that_readers_take_columns_from(spark):
     assert rec.checked_bank.inputFiles()
     plan = rec.checked_bank.select("file_id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_id:bigint>" in plan
+
+
+def test_bank_rows_without_a_finding_are_not_kept_for_the_detectors(spark):
+    rec = Reconciliation(read_landed(spark, data_dir("sf0.001")))
+    found = [rec.timing_settled, rec.duplicates, rec.unmatched_bank]
+    lines = {tuple(r) for df in found for r in df.select("file_id", "line_no").collect()}
+    kept = [tuple(r) for r in rec.bank_facts.select("file_id", "line_no").collect()]
+    assert set(kept) == lines and len(kept) == len(lines) < rec.bank.count()

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import hot_keys, split_join
+from ledgerlens.operators.skew import hot_keys, split_join, with_key_facts
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -32,3 +32,11 @@ def test_several_small_tables_join_at_once(spark):
     hot = spark.createDataFrame([("hot",)], "k string")
     got = split_join(big, [first, second], "k", "left", hot).select("k", "n", "x", "y").collect()
     assert Counter(map(tuple, got)) == Counter([("hot", i, 1, 3) for i in range(50)] + [("a", 50, 2, None), ("b", 51, None, 4)])
+
+
+def test_key_facts_match_plain_aggregates(spark):
+    rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 50), ("a", 51), ("b", None)], "k string, n int")
+    hot = spark.createDataFrame([("hot",)], "k string")
+    got = with_key_facts(rows, "k", {"least": F.min("n"), "rows": F.count("*")}, hot).collect()
+    assert Counter(map(tuple, got)) == Counter(
+        [("hot", i, 0, 50) for i in range(50)] + [("a", 50, 50, 2), ("a", 51, 50, 2), ("b", None, None, 1)])
