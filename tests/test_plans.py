@@ -67,3 +67,12 @@ def test_bank_rows_without_a_finding_are_not_kept_for_the_detectors(spark):
     lines = {tuple(r) for df in found for r in df.select("file_id", "line_no").collect()}
     kept = [tuple(r) for r in rec.bank_facts.select("file_id", "line_no").collect()]
     assert set(kept) == lines and len(kept) == len(lines) < rec.bank.count()
+
+
+def test_saved_pairs_are_those_of_the_run(spark):
+    folder = data_dir("sf0.001")
+    jobs.reconcile(spark, folder)
+    pairs = match_pairs(_lazy(spark).pairs)
+    saved = jobs.saved_pairs(spark)
+    assert saved.columns == pairs.columns
+    assert Counter(spark_rows(saved)) == Counter(spark_rows(pairs))
